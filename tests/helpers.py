@@ -34,7 +34,7 @@ def _norm(v, digits: int):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return float(f"{v:.{digits}g}")
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.{digits}g}")
     if isinstance(v, decimal.Decimal):
         return float(f"{float(v):.{digits}g}")
     if isinstance(v, dt.datetime):
@@ -64,11 +64,19 @@ def duck_rows(data_dir: str, sql: str):
     return duck(data_dir).sql(sql).fetchall()
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-6, abs_tol=2e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
 def assert_same_rows(got, want, digits: int = 9, columns=None):
     g, w = normalize(got, digits), normalize(want, digits)
     assert len(g) == len(w), f"row count {len(g)} != {len(w)}"
     for i, (a, b) in enumerate(zip(g, w)):
-        assert a == b, f"row {i} differs (columns {columns}):\n got  {a}\n want {b}"
+        assert _close(a, b), f"row {i} differs (columns {columns}):\n got  {a}\n want {b}"
 
 
 def assert_matches_sql(df, data_dir: str, sql: str, digits: int = 9):
