@@ -21,3 +21,9 @@ def data_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture(scope="session")
+def mid_dir():
+    """Model-quality checks need enough held-out rows to be meaningful."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
