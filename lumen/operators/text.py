@@ -309,3 +309,10 @@ def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles
         "_r", F.row_number().over(Window.partitionBy(*id_cols).orderBy(F.desc("score"), F.asc("lang"))))
     return ranked.where("_r = 1").select(*id_cols, F.col("lang").alias("predicted_lang"), "score")
 
+
+
+def normalize_words(tokens_df: DataFrame, forms: DataFrame, token: str = "token",
+                    form_col: str = "form", lemma_col: str = "lemma") -> DataFrame:
+    """Map tokens to lemma forms from a supplied dictionary table; unknown tokens map to themselves."""
+    d = forms.select(F.col(form_col).alias(token), F.col(lemma_col).alias("_lemma")).dropDuplicates([token])
+    return tokens_df.join(d, token, "left").withColumn(lemma_col, F.coalesce("_lemma", F.col(token))).drop("_lemma")
