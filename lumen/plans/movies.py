@@ -48,3 +48,25 @@ RATING_EMPIRICAL_CDF_SQL = """
 WITH c AS (SELECT rating, COUNT(*) AS ratings FROM movie_ratings GROUP BY rating)
 SELECT rating, ratings::BIGINT AS ratings, SUM(ratings) OVER (ORDER BY rating) / SUM(ratings) OVER () AS share FROM c
 """
+
+
+def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: float = 0.01) -> DataFrame:
+    """Matrix-factorization recommender: latest rating per (user, movie), a 70/30 split by a hash
+    of the pair, ALS fit, and predictions for test pairs whose user and movie were both trained."""
+    from pyspark.ml.recommendation import ALS
+    from lumen.ml.features import train_test
+
+    r = load(spark, data_dir, "movie_ratings")
+    latest = r.groupBy("user_id", "movie_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
+    train, test = train_test(latest, 0.7, ["user_id", "movie_id"])
+    train = train.cache()
+    model = ALS(maxIter=iters, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
+                coldStartStrategy="drop", seed=42).fit(train)
+    users = train.select("user_id").distinct()
+    items = train.select("movie_id").distinct()
+    warm = test.join(users, "user_id", "left_semi").join(items, "movie_id", "left_semi")
+    cold = test.count() - warm.count()
+    scored = model.transform(warm)
+    titles = load(spark, data_dir, "movies").select("movie_id", "title")
+    return scored.join(titles, "movie_id", "left").select(
+        "user_id", "movie_id", "title", "rating", F.col("prediction").cast("double"), F.lit(cold).cast("bigint").alias("cold_start"))
