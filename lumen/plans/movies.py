@@ -50,9 +50,20 @@ SELECT rating, ratings::BIGINT AS ratings, SUM(ratings) OVER (ORDER BY rating) /
 """
 
 
-def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: float = 0.01) -> DataFrame:
-    """Matrix-factorization recommender: latest rating per (user, movie), a 70/30 split by a hash
-    of the pair, ALS fit, and predictions for test pairs whose user and movie were both trained."""
+def rating_baselines(train: DataFrame, damping: float = 10.0):
+    """Global mean and damped movie and user offsets (the usual baseline of a biased factorization)."""
+    mu = train.agg(F.avg("rating")).first()[0]
+    items = train.groupBy("movie_id").agg(
+        (F.sum(F.col("rating") - F.lit(mu)) / (F.count(F.lit(1)) + damping)).alias("b_item"))
+    users = train.join(items, "movie_id").groupBy("user_id").agg(
+        (F.sum(F.col("rating") - F.lit(mu) - F.col("b_item")) / (F.count(F.lit(1)) + damping)).alias("b_user"))
+    return mu, users, items
+
+
+def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:
+    """Biased matrix factorization: latest rating per (user, movie), a 70/30 split by a hash of the
+    pair, damped user and movie baselines, and ALS on the residuals. Predictions for test pairs whose
+    user and movie were both trained, clipped to the 0.5-5 rating scale, with titles attached."""
     from pyspark.ml.recommendation import ALS
     from lumen.ml.features import train_test
 
@@ -60,13 +71,16 @@ def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: f
     latest = r.groupBy("user_id", "movie_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
     train, test = train_test(latest, 0.7, ["user_id", "movie_id"])
     train = train.cache()
-    model = ALS(maxIter=iters, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="rating",
-                coldStartStrategy="drop", seed=42).fit(train)
-    users = train.select("user_id").distinct()
-    items = train.select("movie_id").distinct()
-    warm = test.join(users, "user_id", "left_semi").join(items, "movie_id", "left_semi")
+    mu, users, items = rating_baselines(train)
+    resid = train.join(users, "user_id").join(items, "movie_id").withColumn(
+        "residual", F.col("rating") - F.lit(mu) - F.col("b_user") - F.col("b_item"))
+    model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="residual",
+                coldStartStrategy="drop", seed=42).fit(resid)
+    warm = test.join(users, "user_id").join(items, "movie_id")
     cold = test.count() - warm.count()
     scored = model.transform(warm)
+    pred = F.least(F.lit(5.0), F.greatest(F.lit(0.5), F.lit(mu) + F.col("b_user") + F.col("b_item") + F.col("prediction")))
     titles = load(spark, data_dir, "movies").select("movie_id", "title")
     return scored.join(titles, "movie_id", "left").select(
-        "user_id", "movie_id", "title", "rating", F.col("prediction").cast("double"), F.lit(cold).cast("bigint").alias("cold_start"))
+        "user_id", "movie_id", "title", "rating", pred.cast("double").alias("prediction"),
+        F.lit(cold).cast("bigint").alias("cold_start"))
