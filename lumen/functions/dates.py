@@ -60,3 +60,15 @@ def epoch_millis(c: str | Column) -> Column:
 
 def days_between(later: str | Column, earlier: str | Column) -> Column:
     return F.datediff(_col(later), _col(earlier))
+
+
+def to_zone(c: str | Column, zone: str) -> Column:
+    """A UTC timestamp shown as wall-clock time in a named zone (daylight saving applied)."""
+    return F.from_utc_timestamp(_col(c), zone)
+
+
+def date_parts(c: str | Column) -> dict[str, Column]:
+    """Weekday name, hour, date, year, quarter label and ISO text of a timestamp."""
+    c = _col(c)
+    return {"weekday": weekday_long(c), "hour": F.hour(c), "date": F.to_date(c), "year": F.year(c),
+            "quarter": quarter_label(c), "text": F.date_format(c, "yyyy-MM-dd HH:mm:ss")}

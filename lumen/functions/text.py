@@ -99,3 +99,19 @@ def ngram_strings(tokens: Column, n: int = 3) -> Column:
 def code_point_length(c: str | Column) -> Column:
     """Length in Unicode code points (Spark's ``char_length``)."""
     return F.char_length(_col(c))
+
+
+def pairs_to_map(keys: Column, values: Column) -> Column:
+    """A map from parallel key and value arrays; when a key repeats, its last value wins."""
+    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
+    last = F.aggregate(entries, F.create_map().cast("map<string,string>"),
+                       lambda acc, e: F.map_concat(F.map_filter(acc, lambda k, v: k != e["k"]),
+                                                   F.create_map(e["k"].cast("string"), e["v"].cast("string"))))
+    return last
+
+
+def string_basics(c: str | Column) -> dict[str, Column]:
+    """Common string expressions on one column: length, case, trimmed, zero-based find of a blank."""
+    c = _col(c)
+    return {"length": F.char_length(c), "lower": F.lower(c), "upper": F.upper(c), "title": F.initcap(c),
+            "trimmed": F.trim(c), "first_blank": F.instr(c, " ") - 1}

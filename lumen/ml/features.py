@@ -62,3 +62,27 @@ def index_and_one_hot(col: str, drop_last: bool = False, handle_invalid: str = "
     """Stages that index a category by descending frequency and expand it to one indicator per level."""
     return [StringIndexer(inputCol=col, outputCol=f"{col}_idx", stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
             OneHotEncoder(inputCols=[f"{col}_idx"], outputCols=[f"{col}_vec"], dropLast=drop_last, handleInvalid=handle_invalid)]
+
+
+def sample_rows(df: DataFrame, fraction: float, key: Sequence[str] | None = None, seed: int = 42) -> DataFrame:
+    """A repeatable random subset: rows whose key hash falls below the fraction."""
+    return df.where(hash_bucket(list(key or df.columns), seed) < int(round(fraction * BUCKETS)))
+
+
+def standard_scale(df: DataFrame, col: str, out: str = "scaled") -> DataFrame:
+    """Zero mean and unit (sample) variance per vector slot, fitted on ``df``."""
+    from pyspark.ml.feature import StandardScaler
+    return StandardScaler(inputCol=col, outputCol=out, withMean=True, withStd=True).fit(df).transform(df)
+
+
+def minmax_scale(train: DataFrame, test: DataFrame, col: str, out: str = "scaled"):
+    """Scale both frames to [0, 1] with the training range."""
+    from pyspark.ml.feature import MinMaxScaler
+    m = MinMaxScaler(inputCol=col, outputCol=out).fit(train)
+    return m.transform(train), m.transform(test)
+
+
+def index_strings(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
+    """Category to an index by descending frequency."""
+    return StringIndexer(inputCol=col, outputCol=out or f"{col}_idx", stringOrderType="frequencyDesc",
+                         handleInvalid="keep").fit(df).transform(df)

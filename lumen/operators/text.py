@@ -95,7 +95,9 @@ def tf_idf(docs: DataFrame, id_col: str, text: str) -> DataFrame:
 
 def ngram_counts(docs: DataFrame, id_col: str, text: str, n: int = 3) -> DataFrame:
     """Occurrences and distinct documents of every consecutive token n-gram."""
-    grams = docs.select(id_col, F.explode(ngram_strings(letter_tokens(text), n)).alias("ngram"))
+    # tokens become a column first, so the n-gram lambda reads the array instead of re-tokenizing per element
+    toks = docs.select(id_col, letter_tokens(text).alias("_tokens"))
+    grams = toks.select(id_col, F.explode(ngram_strings(F.col("_tokens"), n)).alias("ngram"))
     per_doc = grams.groupBy("ngram", id_col).agg(F.count(F.lit(1)).alias("_c"))
     return per_doc.groupBy("ngram").agg(F.sum("_c").alias("occurrences"), F.count(F.lit(1)).alias("reviews"))
 
@@ -273,16 +275,21 @@ def spelling_suggestions(words: DataFrame, rare_max: int = 1, frequent_min: int
 
 # ---------------------------------------------------------------- language identification
 
-def char_ngrams(text: Column, n: int = 3) -> Column:
-    """Character n-grams of the lower-cased text padded with one space on each side."""
-    t = F.concat(F.lit(" "), F.lower(F.regexp_replace(text, r"\s+", " ")), F.lit(" "))
+def padded_text(text: Column) -> Column:
+    """Lower-cased text with whitespace runs squashed and one space added on each side."""
+    return F.concat(F.lit(" "), F.lower(F.regexp_replace(text, r"\s+", " ")), F.lit(" "))
+
+
+def char_ngrams(t: Column, n: int = 3) -> Column:
+    """Character n-grams of an already padded text column (see ``padded_text``)."""
     return F.transform(F.sequence(F.lit(1), F.greatest(F.char_length(t) - n + 1, F.lit(1))),
                        lambda i: F.substring(t, i, n))
 
 
 def language_profiles(labelled: DataFrame, text: str, lang: str, n: int = 3) -> DataFrame:
     """Smoothed log-probability of each character n-gram per language (multinomial model)."""
-    g = labelled.select(F.col(lang).alias("lang"), F.explode(char_ngrams(F.col(text), n)).alias("gram"))
+    padded = labelled.select(F.col(lang).alias("lang"), padded_text(F.col(text)).alias("_t"))
+    g = padded.select("lang", F.explode(char_ngrams(F.col("_t"), n)).alias("gram"))
     counts = g.groupBy("lang", "gram").agg(F.count(F.lit(1)).alias("c"))
     v = counts.select("gram").distinct().count()
     tot = counts.groupBy("lang").agg(F.sum("c").alias("total"))
@@ -295,7 +302,8 @@ def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles
     """Most likely language per document; unseen n-grams take each language's smoothing floor."""
     floors = {r["lang"]: r["unseen"] for r in profiles.groupBy("lang").agg(F.first("unseen").alias("unseen")).collect()}
     langs = sorted(floors)
-    grams = docs.select(*id_cols, F.explode(char_ngrams(F.col(text), n)).alias("gram"))
+    padded = docs.select(*id_cols, padded_text(F.col(text)).alias("_t"))
+    grams = padded.select(*id_cols, F.explode(char_ngrams(F.col("_t"), n)).alias("gram"))
     grams = grams.groupBy(*id_cols, "gram").agg(F.count(F.lit(1)).alias("k"))
     total = grams.groupBy(*id_cols).agg(F.sum("k").alias("n_grams"))
     seen = grams.join(profiles, "gram").groupBy(*id_cols, "lang").agg(

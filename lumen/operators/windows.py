@@ -74,14 +74,16 @@ def fill_missing_dates(df: DataFrame, keys: Sequence[str], date: str, value: str
                        start=None, end=None, fill=0) -> DataFrame:
     """Reindex each key onto a full daily calendar; missing days get ``fill``.
 
-    The calendar spans the overall earliest to latest date unless given.
+    The calendar spans the overall earliest to latest date unless given (a
+    one-row summary); each key's days are generated with ``explode``.
     """
-    bounds = df.agg(F.min(date).alias("lo"), F.max(date).alias("hi"))
-    lo = F.lit(start).cast("date") if start is not None else F.col("lo")
-    hi = F.lit(end).cast("date") if end is not None else F.col("hi")
-    cal = bounds.select(F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 DAY"))).alias(date))
+    lo, hi = start, end
+    if lo is None or hi is None:
+        b = df.agg(F.min(date), F.max(date)).first()
+        lo, hi = lo if lo is not None else b[0], hi if hi is not None else b[1]
     keys_df = df.select(*keys).distinct()
-    grid = keys_df.crossJoin(F.broadcast(cal))
+    days = F.sequence(F.lit(lo).cast("date"), F.lit(hi).cast("date"), F.expr("INTERVAL 1 DAY"))
+    grid = keys_df.select(*keys, F.explode(days).alias(date))
     return (grid.join(df, [*keys, date], "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(fill))))
 

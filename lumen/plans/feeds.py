@@ -293,7 +293,7 @@ def publish_lines(spark: SparkSession, data_dir: str, output: str | None = None)
     records = lines.select(F.col("feed").alias("topic"), "file_name",
                            F.col("line_no").cast("string").alias("key"), F.col("line").alias("value"))
     out = output or scratch_path(spark, "published")
-    records.write.mode("overwrite").partitionBy("topic").parquet(out)
+    records.write.mode("errorifexists").partitionBy("topic").parquet(out)
     return spark.read.parquet(out).select("topic", "file_name", "key", "value")
 
 

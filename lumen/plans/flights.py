@@ -154,7 +154,8 @@ WITH v AS (SELECT carrier, arr_delay::DOUBLE AS d FROM flights WHERE arr_delay I
 r AS (SELECT MIN(d) AS lo, MAX(d) AS hi, (MAX(d) - MIN(d)) / 10 AS w FROM v),
 b AS (SELECT i AS bin, r.lo + i * r.w AS lo, CASE WHEN i = 9 THEN r.hi ELSE r.lo + (i + 1) * r.w END AS hi
       FROM range(10) t(i), r),
-c AS (SELECT carrier, LEAST(FLOOR((d - r.lo) / r.w), 9)::INTEGER AS bin, COUNT(*) AS n FROM v, r GROUP BY 1, 2)
+c AS (SELECT carrier, len(list_filter(list_transform(range(1, 10), lambda i: r.lo + i * r.w), lambda x: d >= x))::INTEGER AS bin,
+             COUNT(*) AS n FROM v, r GROUP BY 1, 2)
 SELECT g.carrier, b.bin::INTEGER AS bin, b.lo, b.hi, COALESCE(c.n, 0)::BIGINT AS flights
 FROM (SELECT DISTINCT carrier FROM v) g CROSS JOIN b LEFT JOIN c ON c.carrier = g.carrier AND c.bin = b.bin
 """
@@ -382,3 +383,23 @@ t AS (SELECT MIN(a) AS cut FROM (SELECT ABS(error) AS a FROM b ORDER BY a DESC L
 SELECT day_of_month, day_of_week, carrier, origin_airport_id, dest_airport_id, dep_delay, arr_delay, error
 FROM b, t WHERE ABS(error) >= t.cut
 """
+
+
+def route_delay_quantiles(spark: SparkSession, data_dir: str, min_flights: int = 100) -> DataFrame:
+    """Exact median and 90th percentile of arrival delay per route with at least ``min_flights``
+    flights with a known delay, to rank routes by how unreliable their arrivals are.
+
+    Quantiles interpolate between order statistics (position p*(n-1)) and are computed from counts
+    per distinct delay, so a busy route costs one row per distinct delay, not one per flight.
+    """
+    q = stats.exact_quantiles(flights(spark, data_dir), ["origin_airport_id", "dest_airport_id"], "arr_delay",
+                              [0.5, 0.9], ["median_delay", "p90_delay"])
+    return q.where(F.col("n") >= min_flights).select(
+        "origin_airport_id", "dest_airport_id", F.col("n").alias("flights"), "median_delay", "p90_delay")
+
+
+ROUTE_DELAY_QUANTILES_SQL = """
+SELECT origin_airport_id, dest_airport_id, COUNT(arr_delay)::BIGINT AS flights,
+       quantile_cont(arr_delay, 0.5) AS median_delay, quantile_cont(arr_delay, 0.9) AS p90_delay
+FROM flights WHERE arr_delay IS NOT NULL GROUP BY 1, 2 HAVING COUNT(arr_delay) >= 100
+"""

@@ -268,7 +268,7 @@ def venue_review_export(spark: SparkSession, data_dir: str, output: str | None =
     out = output or scratch_path(spark, "review_export")
     r = reviews(spark, data_dir).select(*EXPORT_COLUMNS)
     spread = F.pmod(F.xxhash64("review_id"), F.lit(8))
-    (r.repartition("venue_name", spread).write.mode("overwrite").partitionBy("venue_name")
+    (r.repartition("venue_name", spread).write.mode("errorifexists").partitionBy("venue_name")
      .options(**CSV_OPTIONS).csv(out))
     schema = "review_id bigint, review_date string, rating string, title string, review string, venue_name string"
     back = spark.read.schema(schema).options(**CSV_OPTIONS).option("basePath", out).csv(out)
@@ -392,3 +392,21 @@ def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def spelling_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each word seen once, the nearest word seen at least five times within two edits."""
     return tx.spelling_suggestions(review_vocabulary(spark, data_dir), rare_max=1, frequent_min=5)
+
+
+def review_rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviews per venue and star rating (NULL when the rating is missing or unreadable), with each
+    count's share of the venue's reviews, to show the rating mix beside lexicon sentiment."""
+    r = reviews(spark, data_dir).select("venue_name", rating_of_five("rating").alias("stars"))
+    cells = r.groupBy("venue_name", "stars").agg(F.count(F.lit(1)).alias("reviews"))
+    totals = cells.groupBy("venue_name").agg(F.sum("reviews").alias("_t"))
+    return cells.join(totals, "venue_name").select(
+        "venue_name", "stars", "reviews", (F.col("reviews") * 100.0 / F.col("_t")).alias("share_pct"))
+
+
+REVIEW_RATING_DISTRIBUTION_SQL = """
+WITH r AS (SELECT venue_name, TRY_CAST(NULLIF(regexp_extract(rating, '^\\s*([0-9]+) of 5', 1), '') AS INTEGER) AS stars
+           FROM venue_reviews),
+c AS (SELECT venue_name, stars, COUNT(*) AS reviews FROM r GROUP BY 1, 2)
+SELECT venue_name, stars, reviews::BIGINT AS reviews, 100.0 * reviews / SUM(reviews) OVER (PARTITION BY venue_name) AS share_pct FROM c
+"""

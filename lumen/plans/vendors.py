@@ -101,7 +101,7 @@ def vendor_audit_report(spark: SparkSession, data_dir: str, output: str | None =
     out = output or scratch_path(spark, "vendor_audit")
     cols = ["vendor_id", "vendor_name", "created_date", "inactive_date"]
     for rule, rows in audit_rules(vendors(spark, data_dir)).items():
-        rows.select(*cols).write.mode("overwrite").parquet(f"{out}/{rule}")
+        rows.select(*cols).write.mode("errorifexists").parquet(f"{out}/{rule}")
     parts = [spark.read.parquet(f"{out}/{rule}").select(F.lit(rule).alias("audit"), *cols)
              for rule in audit_rules(vendors(spark, data_dir))]
     result = parts[0]

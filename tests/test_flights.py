@@ -27,6 +27,7 @@ CASES = [
     (fl.delay_band_confusion_matrix, fl.DELAY_BAND_CONFUSION_MATRIX_SQL),
     (fl.delay_regression_metrics, fl.DELAY_REGRESSION_METRICS_SQL),
     (fl.delay_worst_errors, fl.DELAY_WORST_ERRORS_SQL),
+    (fl.route_delay_quantiles, fl.ROUTE_DELAY_QUANTILES_SQL),
 ]
 
 

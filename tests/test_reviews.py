@@ -22,6 +22,7 @@ CASES = [
     (rv.venue_review_export, rv.VENUE_REVIEW_EXPORT_SQL),
     (rv.text_naive_bayes_update, rv.TEXT_NAIVE_BAYES_UPDATE_SQL),
     (rv.informative_words, rv.INFORMATIVE_WORDS_SQL),
+    (rv.review_rating_distribution, rv.REVIEW_RATING_DISTRIBUTION_SQL),
 ]
 
 

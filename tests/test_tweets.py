@@ -10,6 +10,8 @@ CASES = [
     (tw.sensor_hourly_activity, tw.SENSOR_HOURLY_ACTIVITY_SQL),
     (tw.sensor_centered_average, tw.SENSOR_CENTERED_AVERAGE_SQL),
     (tw.sensor_pair_summary, tw.SENSOR_PAIR_SUMMARY_SQL),
+    (tw.clean_social_text, tw.CLEAN_SOCIAL_TEXT_SQL),
+    (tw.dedupe_reposts, tw.DEDUPE_REPOSTS_SQL),
 ]
 
 
