@@ -8,8 +8,6 @@ aggregates over the scored test rows (see ``lumen.ml.evaluation``).
 
 from __future__ import annotations
 
-import statistics
-
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import MinMaxScaler, PolynomialExpansion, SQLTransformer, StringIndexer, VectorAssembler
@@ -19,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.ml import evaluation as ev
-from lumen.ml.features import index_and_one_hot, split_rows, stratified_folds, train_test
+from lumen.ml import tuning
+from lumen.ml.features import index_and_one_hot, split_rows, train_test
 from lumen.plans.flights import FLIGHT_COLUMNS, clean_flights
 from lumen.session import scratch_path
 
@@ -64,7 +63,7 @@ def flight_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of late arrival; held-out confusion counts, precision, recall and AUC."""
     train, test = split(spark, data_dir)
     model = logistic_pipeline().fit(train)
-    model.write().overwrite().save(scratch_path(spark, "flight_classifier"))
+    model.write().save(scratch_path(spark, "flight_classifier"))
     scored = prob1(model.transform(test))
     m = ev.binary_metrics(scored, "label", "prediction").first()
     auc = ev.auc_value(scored, "label", "probability_1")
@@ -125,19 +124,29 @@ def flight_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- tuning
 
+def auc_score(model, rows: DataFrame) -> float:
+    """Area under the ROC curve of a fitted model's probability of late arrival on ``rows``."""
+    return auc_of(model.transform(rows))
+
+
+def accuracy_score(model, rows: DataFrame) -> float:
+    return ev.accuracy(model.transform(rows), "label", "prediction").first()["accuracy"]
+
+
 def flight_tuning_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Grid of regularization, iterations and threshold chosen on one 80/20 validation split."""
+    """Grid of regularization, iterations and threshold chosen on one 80/20 validation split.
+
+    The threshold does not change the fit or the AUC, so each (regularization, iterations)
+    pair is fitted once and its score is shared by both thresholds.
+    """
     train, test = split(spark, data_dir)
-    fit_rows, valid = train_test(train, 0.8, FLIGHT_COLUMNS, seed=11)
-    fit_rows = fit_rows.cache()
+    fits = [(r, i) for r in (0.3, 0.1, 0.01) for i in (10, 5)]
+    scores, _ = tuning.grid_search_holdout(train, fits, lambda g: logistic_pipeline(*g), auc_score, 0.8, FLIGHT_COLUMNS)
+    auc = dict(scores)
     grid = [(r, i, t) for r in (0.3, 0.1, 0.01) for i in (10, 5) for t in (0.35, 0.30)]
-    aucs = {}
-    for r, i, t in grid:
-        if (r, i) not in aucs:
-            aucs[(r, i)] = float(auc_of(logistic_pipeline(r, i).fit(fit_rows).transform(valid)))
-    best = max(grid, key=lambda g: (aucs[(g[0], g[1])], -grid.index(g)))
-    test_auc = float(auc_of(logistic_pipeline(best[0], best[1], threshold=best[2]).fit(train).transform(test)))
-    rows = [(r, i, t, aucs[(r, i)], (r, i, t) == best, test_auc) for r, i, t in grid]
+    best = max(grid, key=lambda g: (auc[(g[0], g[1])], -grid.index(g)))
+    test_auc = float(auc_score(logistic_pipeline(best[0], best[1], threshold=best[2]).fit(train), test))
+    rows = [(r, i, t, auc[(r, i)], (r, i, t) == best, test_auc) for r, i, t in grid]
     return spark.createDataFrame(rows, "reg_param double, max_iter int, threshold double, validation_auc double, "
                                        "chosen boolean, test_auc double")
 
@@ -145,47 +154,30 @@ def flight_tuning_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2) -> DataFrame:
     """Logistic grid chosen by stratified k-fold AUC on the training rows, then tested."""
     train, test = split(spark, data_dir)
-    f = stratified_folds(train, "label", folds, FLIGHT_COLUMNS).cache()
     grid = [(r, i) for r in (0.3, 0.01) for i in (10, 5)]
-    means = {}
-    for r, i in grid:
-        scores = [auc_of(logistic_pipeline(r, i).fit(f.where(F.col("fold") != k)).transform(f.where(F.col("fold") == k)))
-                  for k in range(folds)]
-        means[(r, i)] = float(sum(scores) / folds)
-    best = max(grid, key=lambda g: (means[g], -grid.index(g)))
-    test_auc = float(auc_of(logistic_pipeline(*best).fit(train).transform(test)))
-    return spark.createDataFrame([(r, i, means[(r, i)], (r, i) == best, test_auc) for r, i in grid],
+    means, best = tuning.grid_search_cv(train, "label", grid, lambda g: logistic_pipeline(*g), auc_score, folds,
+                                        FLIGHT_COLUMNS)
+    test_auc = float(auc_score(logistic_pipeline(*best).fit(train), test))
+    return spark.createDataFrame([(r, i, m, (r, i) == best, test_auc) for (r, i), m in means],
                                  "reg_param double, max_iter int, mean_auc double, chosen boolean, test_auc double")
 
 
 def flight_validation_curve(spark: SparkSession, data_dir: str, folds: int = 3) -> DataFrame:
     """Mean and deviation of train and test AUC over stratified folds, by tree depth 1 to 6."""
-    f = stratified_folds(labelled(spark, data_dir), "label", folds, FLIGHT_COLUMNS).cache()
     asm = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    rows = []
-    for depth in range(1, 7):
-        tr, te = [], []
-        for k in range(folds):
-            fit_on, held = f.where(F.col("fold") != k), f.where(F.col("fold") == k)
-            model = Pipeline(stages=[asm, DecisionTreeClassifier(featuresCol="features", labelCol="label",
-                                                                 maxDepth=depth, seed=42)]).fit(fit_on)
-            tr.append(auc_of(model.transform(fit_on)))
-            te.append(auc_of(model.transform(held)))
-        rows.append((depth, statistics.mean(tr), statistics.stdev(tr), statistics.mean(te), statistics.stdev(te)))
+
+    def make(depth):
+        return Pipeline(stages=[asm, DecisionTreeClassifier(featuresCol="features", labelCol="label",
+                                                            maxDepth=depth, seed=42)])
+
+    rows = tuning.validation_curve(labelled(spark, data_dir), "label", range(1, 7), make, auc_score, folds, FLIGHT_COLUMNS)
     return spark.createDataFrame(rows, "depth int, train_mean double, train_sd double, test_mean double, test_sd double")
 
 
 def flight_split_sensitivity(spark: SparkSession, data_dir: str, fractions=(0.1, 0.3, 0.5, 0.7), repeats: int = 5) -> DataFrame:
     """Mean and deviation of test accuracy by training fraction over repeated seeded splits."""
-    data = labelled(spark, data_dir).cache()
-    rows = []
-    for frac in fractions:
-        accs = []
-        for seed in range(repeats):
-            tr, te = train_test(data, frac, FLIGHT_COLUMNS, seed=100 + seed)
-            scored = logistic_pipeline().fit(tr).transform(te)
-            accs.append(ev.accuracy(scored, "label", "prediction").first()["accuracy"])
-        rows.append((float(frac), statistics.mean(accs), statistics.stdev(accs)))
+    rows = tuning.split_sensitivity(labelled(spark, data_dir), fractions, repeats, lambda p: logistic_pipeline(), None,
+                                    accuracy_score, FLIGHT_COLUMNS)
     return spark.createDataFrame(rows, "fraction double, mean_accuracy double, sd_accuracy double")
 
 
@@ -208,7 +200,7 @@ def fitted_tree(spark: SparkSession, data_dir: str):
     train, test = train_test(clean_flights(spark, data_dir), 0.7, FLIGHT_COLUMNS)
     model = tree_pipeline().fit(train.cache())
     path = scratch_path(spark, "flight_tree")
-    model.write().overwrite().save(path)
+    model.write().save(path)
     return PipelineModel.load(path), test
 
 
