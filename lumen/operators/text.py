@@ -299,15 +299,19 @@ def language_profiles(labelled: DataFrame, text: str, lang: str, n: int = 3) ->
 
 
 def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles: DataFrame, n: int = 3) -> DataFrame:
-    """Most likely language per document; unseen n-grams take each language's smoothing floor."""
+    """Most likely language per document; unseen n-grams take each language's smoothing floor.
+
+    Each n-gram occurrence joins the profile table (broadcast after a size check) and scores
+    are summed per (document, language); the number of n-grams per document follows from its
+    length, so occurrences are never grouped per (document, n-gram).
+    """
     floors = {r["lang"]: r["unseen"] for r in profiles.groupBy("lang").agg(F.first("unseen").alias("unseen")).collect()}
     langs = sorted(floors)
     padded = docs.select(*id_cols, padded_text(F.col(text)).alias("_t"))
+    total = padded.select(*id_cols, F.greatest(F.char_length("_t") - n + 1, F.lit(1)).alias("n_grams"))
     grams = padded.select(*id_cols, F.explode(char_ngrams(F.col("_t"), n)).alias("gram"))
-    grams = grams.groupBy(*id_cols, "gram").agg(F.count(F.lit(1)).alias("k"))
-    total = grams.groupBy(*id_cols).agg(F.sum("k").alias("n_grams"))
-    seen = grams.join(profiles, "gram").groupBy(*id_cols, "lang").agg(
-        F.sum(F.col("k") * F.col("logp")).alias("s_seen"), F.sum(F.col("k")).alias("k_seen"))
+    seen = grams.join(small_side(profiles.select("gram", "lang", "logp")), "gram").groupBy(*id_cols, "lang").agg(
+        F.sum("logp").alias("s_seen"), F.count(F.lit(1)).alias("k_seen"))
     floor = F.create_map(*[x for lg in langs for x in (F.lit(lg), F.lit(floors[lg]))])
     cand = (total.select(*id_cols, "n_grams", F.explode(F.array(*[F.lit(lg) for lg in langs])).alias("lang"))
             .withColumn("unseen", floor[F.col("lang")])
@@ -318,7 +322,6 @@ def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles
     return ranked.where("_r = 1").select(*id_cols, F.col("lang").alias("predicted_lang"), "score")
 
 
-
 def normalize_words(tokens_df: DataFrame, forms: DataFrame, token: str = "token",
                     form_col: str = "form", lemma_col: str = "lemma") -> DataFrame:
     """Map tokens to lemma forms from a supplied dictionary table; unknown tokens map to themselves."""
