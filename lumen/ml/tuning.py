@@ -27,7 +27,8 @@ Score = Callable[[object, DataFrame], float]
 PARALLEL_FITS = 4
 
 
-def _run_all(tasks: Sequence[Callable[[], float]], parallelism: int = PARALLEL_FITS) -> list[float]:
+def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int = PARALLEL_FITS) -> list:
+    """Run independent Spark actions from a few driver threads; results keep the task order."""
     if parallelism <= 1 or len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
@@ -38,7 +39,7 @@ def cross_val_scores(df: DataFrame, label: str, make: Make, params, score: Score
                      key: Sequence[str] | None = None) -> list[float]:
     """One score per fold; folds are stratified by the label."""
     f = stratified_folds(df, label, folds, key).cache()
-    out = _run_all([(lambda k=k: float(score(make(params).fit(f.where(F.col("fold") != k)), f.where(F.col("fold") == k))))
+    out = run_concurrently([(lambda k=k: float(score(make(params).fit(f.where(F.col("fold") != k)), f.where(F.col("fold") == k))))
                      for k in range(folds)])
     f.unpersist()
     return out
@@ -50,7 +51,7 @@ def grid_search_cv(df: DataFrame, label: str, grid: Sequence, make: Make, score:
     f = stratified_folds(df, label, folds, key).cache()
     tasks = [(lambda p=params, k=k: float(score(make(p).fit(f.where(F.col("fold") != k)), f.where(F.col("fold") == k))))
              for params in grid for k in range(folds)]
-    scores = _run_all(tasks)
+    scores = run_concurrently(tasks)
     means = [(params, sum(scores[i * folds:(i + 1) * folds]) / folds) for i, params in enumerate(grid)]
     f.unpersist()
     best = max(range(len(means)), key=lambda i: (means[i][1], -i))
@@ -62,7 +63,7 @@ def grid_search_holdout(train: DataFrame, grid: Sequence, make: Make, score: Sco
     """Score of every grid point on one repeatable validation split of the training rows."""
     fit_rows, valid = train_test(train, ratio, key, seed=seed)
     fit_rows = fit_rows.cache()
-    scores = _run_all([(lambda p=params: float(score(make(p).fit(fit_rows), valid))) for params in grid])
+    scores = run_concurrently([(lambda p=params: float(score(make(p).fit(fit_rows), valid))) for params in grid])
     results = list(zip(grid, scores))
     fit_rows.unpersist()
     best = max(range(len(results)), key=lambda i: (results[i][1], -i))
@@ -80,7 +81,7 @@ def validation_curve(df: DataFrame, label: str, values: Sequence, make: Make, sc
         model = make(v).fit(fit_on)
         return float(score(model, fit_on)), float(score(model, held))
 
-    pairs = _run_all([(lambda v=v, k=k: one(v, k)) for v in values for k in range(folds)])
+    pairs = run_concurrently([(lambda v=v, k=k: one(v, k)) for v in values for k in range(folds)])
     rows = []
     for i, v in enumerate(values):
         tr = [p[0] for p in pairs[i * folds:(i + 1) * folds]]
@@ -100,7 +101,7 @@ def split_sensitivity(df: DataFrame, fractions: Sequence[float], repeats: int, m
         return float(score(make(params).fit(tr), te))
 
     fractions = list(fractions)
-    scores = _run_all([(lambda fr=fr, r=r: one(fr, r)) for fr in fractions for r in range(repeats)])
+    scores = run_concurrently([(lambda fr=fr, r=r: one(fr, r)) for fr in fractions for r in range(repeats)])
     rows = [(float(fr), statistics.mean(scores[i * repeats:(i + 1) * repeats]),
              statistics.stdev(scores[i * repeats:(i + 1) * repeats])) for i, fr in enumerate(fractions)]
     data.unpersist()
