@@ -86,3 +86,9 @@ def index_strings(df: DataFrame, col: str, out: str | None = None) -> DataFrame:
     """Category to an index by descending frequency."""
     return StringIndexer(inputCol=col, outputCol=out or f"{col}_idx", stringOrderType="frequencyDesc",
                          handleInvalid="keep").fit(df).transform(df)
+
+
+def index_vector(df: DataFrame, col: str, out: str = "indexed", max_categories: int = 20) -> DataFrame:
+    """Mark vector slots with at most ``max_categories`` distinct values as categorical and re-index them."""
+    from pyspark.ml.feature import VectorIndexer
+    return VectorIndexer(inputCol=col, outputCol=out, maxCategories=max_categories, handleInvalid="keep").fit(df).transform(df)

@@ -120,3 +120,13 @@ def test_hash_splits_and_folds_are_repeatable(spark):
     f = stratified_folds(df, "y", 2, ["id"]).groupBy("y", "fold").count().collect()
     by = {(r.y, r.fold): r["count"] for r in f}
     assert abs(by[(0, 0)] - by[(0, 1)]) <= 1 and abs(by[(1, 0)] - by[(1, 1)]) <= 1
+
+
+def test_baseline_predictor_strategies(spark):
+    from lumen.ml.models import baseline_predictor
+    train = spark.createDataFrame([(i, 1 if i % 4 else 0) for i in range(400)], "id long, y int")
+    test = spark.createDataFrame([(i,) for i in range(1000, 3000)], "id long")
+    assert {r.prediction for r in baseline_predictor(train, test, "y").collect()} == {1}
+    assert abs(baseline_predictor(train, test, "y", "mean").first().prediction - 0.75) < 1e-12
+    draws = [r.prediction for r in baseline_predictor(train, test, "y", "stratified", key="id").collect()]
+    assert abs(sum(draws) / len(draws) - 0.75) < 0.05
