@@ -90,19 +90,16 @@ def stream_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- windowed counts
 
 def stream_window_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rolling record count of the tweet topic: 60-second windows sliding by 5 seconds."""
-    r = records(spark, data_dir, ["tweets"])
-    agg = r.groupBy(F.window("ts", "60 seconds", "5 seconds").alias("w")).agg(F.count(F.lit(1)).alias("records"))
-    agg = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "records")
-    return sinks.run_update(agg, StreamRun(spark, "stream_window_record_counts"), ["window_start"])
-
+    """Rolling record count of the tweet topic: 60-second windows sliding by 5 seconds.
 
-def author_window_counts(stream: DataFrame) -> DataFrame:
-    """Tweets per author in 60-second windows sliding by 5 seconds (a stream aggregate)."""
-    t = stream.where(F.col("author").isNotNull())
-    agg = t.groupBy(F.window("ts", "60 seconds", "5 seconds").alias("w"), "author").agg(
-        F.count(F.lit(1)).alias("tweets"))
-    return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "author", "tweets")
+    The stream keeps one count per 5-second interval; each window is the sum of its twelve
+    intervals, which equals counting the window directly with a twelfth of the state.
+    """
+    r = records(spark, data_dir, ["tweets"])
+    iv = interval_aggregate(r, 5, [], [F.count(F.lit(1)).alias("records")], StreamRun(spark, "stream_window_record_counts"))
+    w = slide_from_intervals(iv, 5, 60, "records")
+    return w.select("window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(60))).alias("window_end"),
+                    F.col("records").cast("bigint"))
 
 
 def rank_authors(counts: DataFrame) -> DataFrame:
@@ -113,9 +110,17 @@ def rank_authors(counts: DataFrame) -> DataFrame:
 
 
 def run_author_window_counts(stream: DataFrame, run: StreamRun) -> DataFrame:
-    """Run (or resume) the windowed author counts and return the ranked result so far."""
-    counts = sinks.run_update(author_window_counts(stream), run, ["window_start", "author"])
-    return rank_authors(counts).select("window_start", "window_end", "author", "tweets", "rank")
+    """Run (or resume) tweets per author in 60-second windows sliding by 5 seconds, ranked.
+
+    The stream keeps per-author counts of 5-second intervals (bounded by the watermark);
+    each window sums its twelve intervals when the result is read.
+    """
+    t = stream.where(F.col("author").isNotNull())
+    iv = interval_aggregate(t, 5, ["author"], [F.count(F.lit(1)).alias("tweets")], run)
+    w = slide_from_intervals(iv, 5, 60, "tweets", ["author"])
+    w = w.select("window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(60))).alias("window_end"),
+                 "author", F.col("tweets").cast("bigint"))
+    return rank_authors(w).select("window_start", "window_end", "author", "tweets", "rank")
 
 
 def tweet_author_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
