@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +28,42 @@ def _emit(word, rows):
         "total": [r[2] for r in rows], "expired": [r[3] for r in rows]})
 
 
+def fold_occurrences(ts: np.ndarray, idle_us: int, total: int, last_us, seq: int):
+    """Fold one key's sorted occurrence times (microseconds) into its state, vectorised.
+
+    Returns the emitted rows as arrays (seq, time, total, expired) and the new state. An
+    occurrence at least ``idle_us`` after the previous one first emits the expiry of the run
+    before it, stamped previous + idle with that run's total, then starts a new run at 1.
+    """
+    n = len(ts)
+    prev = np.concatenate([[last_us if last_us is not None else ts[0]], ts[:-1]])
+    breaks = (ts - prev) >= idle_us
+    if last_us is None:
+        breaks[0] = False
+    run = np.cumsum(breaks)
+    starts = np.flatnonzero(np.concatenate([[True], breaks[1:]]) if n else np.array([], dtype=bool))
+    run_start = np.zeros(n, dtype=np.int64)
+    if n:
+        first_of_run = np.zeros(n, dtype=np.int64)
+        first_of_run[starts] = starts
+        run_start = np.maximum.accumulate(first_of_run)
+    carried = np.where((run == 0) & (last_us is not None), total, 0)
+    totals = carried + (np.arange(n) - run_start) + 1
+    occ_seq = seq + np.arange(1, n + 1) + run
+    prev_total = np.concatenate([[total], totals[:-1]])
+    exp_idx = np.flatnonzero(breaks)
+    e_seq = occ_seq[exp_idx] - 1
+    e_time = prev[exp_idx] + idle_us
+    e_total = prev_total[exp_idx]
+    out_seq = np.concatenate([occ_seq, e_seq])
+    out_time = np.concatenate([ts, e_time])
+    out_total = np.concatenate([totals, e_total])
+    out_exp = np.concatenate([np.zeros(n, dtype=bool), np.ones(len(exp_idx), dtype=bool)])
+    order = np.argsort(out_seq, kind="stable")
+    new_state = (int(totals[-1]), int(ts[-1]), int(occ_seq[-1])) if n else (total, last_us, seq)
+    return (out_seq[order], out_time[order], out_total[order], out_exp[order]), new_state
+
+
 def make_counter(idle_us: int):
     """The state function: fold sorted occurrences, emitting one row per occurrence and per expiry.
 
@@ -45,22 +82,15 @@ def make_counter(idle_us: int):
         frames = [b for b in batches]
         occ = pd.concat(frames) if frames else pd.DataFrame(columns=["ts_us", "partition", "offset"])
         occ = occ.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
-        out = []
-        for t in occ["ts_us"].tolist():
-            t = int(t)
-            if last_us is not None and t - last_us >= idle_us:
-                seq += 1
-                out.append((seq, last_us + idle_us, total, True))
-                total = 0
-            total += 1
-            seq += 1
-            out.append((seq, t, total, False))
-            last_us = t
+        if len(occ) == 0:
+            return
+        (o_seq, o_time, o_total, o_exp), (total, last_us, seq) = fold_occurrences(
+            occ["ts_us"].to_numpy(dtype=np.int64), idle_us, total, last_us, seq)
         state.update((total, last_us, seq))
         deadline_ms = -(-(last_us + idle_us) // 1000)
         state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        if out:
-            yield _emit(word, out)
+        yield pd.DataFrame({"word": word, "seq": o_seq, "event_time": pd.to_datetime(o_time, unit="us"),
+                            "total": o_total, "expired": o_exp})
 
     return fold
 

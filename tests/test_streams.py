@@ -60,3 +60,36 @@ def test_running_count_small_case(spark):
     assert a == [(1, 1, False), (2, 2, False), (3, 2, True), (4, 1, False), (5, 1, True)]
     exp = [r.event_time for r in out if r.word == "a" and r.expired]
     assert exp == [t0 + dt.timedelta(seconds=40), t0 + dt.timedelta(seconds=80)]
+
+
+def test_vectorised_fold_matches_a_plain_loop():
+    import random
+
+    import numpy as np
+
+    from lumen.streaming.state import fold_occurrences
+
+    def loop(ts, idle, total, last, seq):
+        out = []
+        for t in ts:
+            if last is not None and t - last >= idle:
+                seq += 1
+                out.append((seq, last + idle, total, True))
+                total = 0
+            total += 1
+            seq += 1
+            out.append((seq, t, total, False))
+            last = t
+        return out, (total, last, seq)
+
+    rng = random.Random(1)
+    for _ in range(2000):
+        n = rng.randint(1, 12)
+        ts = np.array(sorted(rng.randint(0, 200) for _ in range(n)), dtype=np.int64)
+        has_state = rng.random() < 0.5
+        last = int(ts[0]) - rng.randint(0, 60) if has_state else None
+        total = rng.randint(1, 5) if has_state else 0
+        seq = rng.randint(0, 9) if has_state else 0
+        (a, b, c, d), state = fold_occurrences(ts, 30, total, last, seq)
+        want, want_state = loop(ts.tolist(), 30, total, last, seq)
+        assert list(zip(a.tolist(), b.tolist(), c.tolist(), d.tolist())) == want and state == want_state
