@@ -403,3 +403,21 @@ SELECT origin_airport_id, dest_airport_id, COUNT(arr_delay)::BIGINT AS flights,
        quantile_cont(arr_delay, 0.5) AS median_delay, quantile_cont(arr_delay, 0.9) AS p90_delay
 FROM flights WHERE arr_delay IS NOT NULL GROUP BY 1, 2 HAVING COUNT(arr_delay) >= 100
 """
+
+
+DELAY_BAND_REPORT_SQL = """
+WITH b AS (SELECT CASE WHEN arr_delay < 0 THEN 'early' WHEN arr_delay <= 15 THEN 'on_time' ELSE 'late' END AS a,
+                  CASE WHEN dep_delay < 0 THEN 'early' WHEN dep_delay <= 15 THEN 'on_time' ELSE 'late' END AS p
+           FROM flights WHERE dep_delay IS NOT NULL AND arr_delay IS NOT NULL),
+bands AS (SELECT unnest(['early', 'on_time', 'late']) AS band),
+c AS (SELECT band, COUNT(*) FILTER (WHERE a = band AND p = band) AS tp, COUNT(*) FILTER (WHERE p = band) AS pp,
+             COUNT(*) FILTER (WHERE a = band) AS ap FROM bands, b GROUP BY band),
+m AS (SELECT band, CASE WHEN pp > 0 THEN tp / pp ELSE 0 END AS precision, CASE WHEN ap > 0 THEN tp / ap ELSE 0 END AS recall,
+             ap AS support FROM c),
+f AS (SELECT band, precision, recall,
+             CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0 END AS f1, support FROM m),
+t AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE a = p) AS ok FROM b)
+SELECT band, precision, recall, f1, support::BIGINT AS support FROM f
+UNION ALL SELECT 'micro', ok / n, ok / n, ok / n, n::BIGINT FROM t
+UNION ALL SELECT 'macro', AVG(precision), AVG(recall), AVG(f1), (SELECT n FROM t)::BIGINT FROM f
+"""

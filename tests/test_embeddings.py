@@ -124,3 +124,12 @@ def test_recommender(spark, mid_dir):
     assert rows and all(np.isfinite(r.prediction) for r in rows)
     rmse = float(np.sqrt(np.mean([(r.rating - r.prediction) ** 2 for r in rows])))
     assert rmse <= 2.0
+
+
+@pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
+def test_embedding_jobs_match_sql(spark, request, which):
+    from tests.helpers import assert_matches_sql
+    d = request.getfixturevalue(which)
+    for job, sql in [(em.embedding_class_weights, em.EMBEDDING_CLASS_WEIGHTS_SQL), (em.embedding_baseline, em.EMBEDDING_BASELINE_SQL),
+                     (em.embedding_knn_classify, em.EMBEDDING_KNN_CLASSIFY_SQL), (em.embedding_knn_regress, em.EMBEDDING_KNN_REGRESS_SQL)]:
+        assert_matches_sql(job(spark, d), d, sql)

@@ -28,6 +28,7 @@ CASES = [
     (fl.delay_regression_metrics, fl.DELAY_REGRESSION_METRICS_SQL),
     (fl.delay_worst_errors, fl.DELAY_WORST_ERRORS_SQL),
     (fl.route_delay_quantiles, fl.ROUTE_DELAY_QUANTILES_SQL),
+    (fl.delay_band_report, fl.DELAY_BAND_REPORT_SQL),
 ]
 
 
