@@ -68,3 +68,12 @@ def test_cells_round_trip_and_upsert(spark):
     merged = cs.cells_upsert(cells, puts)
     got = cs.cells_to_rows(merged, {"name": "personal:name", "city": "personal:city"})
     assert _rows(got, ["row_key", "name", "city"]) == [("e1", "ann", "rome"), ("e2", "bob", "oslo")]
+
+
+def test_checkpoint_root_reads_the_session_setting(spark):
+    from lumen.session import CHECKPOINT_CONF, checkpoint_root, scratch_path
+    before = checkpoint_root(spark)
+    assert spark.conf.get(CHECKPOINT_CONF) == before
+    a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
+    assert a != b and a.startswith(before.rstrip("/")) and b.startswith(before.rstrip("/"))
+    assert checkpoint_root(spark) == before
