@@ -10,12 +10,14 @@ fresh local folder.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def build_session(master: str = "local[*]", app_name: str = "lumen",
@@ -54,14 +56,17 @@ def prepare(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and staged output.
 
-    Reads ``spark.checkpoint.dir`` from the session. When unset, a new local
-    folder is created and registered, which is only suitable for local runs.
+    Reads ``spark.checkpoint.dir`` from the session. When unset, a local run gets
+    a new local folder. On a cluster that is an error: executors would write to
+    their own disks, and nobody else could read it.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or None
     if not root:
         root = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = root.get() if root.isDefined() else None
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="lumen-")
         spark.conf.set(CHECKPOINT_CONF, root)
         spark.sparkContext.setCheckpointDir(root)
@@ -78,11 +83,17 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into reliable shared storage and return the re-read plan.
 
     Used by iterative jobs so that plans stay short and a lost executor only
-    recomputes from the last written step.
+    recomputes from the last written step. Once the step is written nothing reads
+    its shuffle files again, so Spark is told to remove them at the end of the write.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    df.write.mode("errorifexists").parquet(path)
+    cleanup = spark.conf.get(CLEANUP_CONF)
+    spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        df.write.mode("errorifexists").parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_CONF, cleanup)
     return spark.read.parquet(path)
 
 
