@@ -85,10 +85,10 @@ def _frequency(token: str = "token") -> Column:
 
 def _shared_ngrams(docs: DataFrame, text_col: str, sketches: DataFrame, words: int) -> DataFrame:
     """``node, n, shared``: for each document that may have a partner, its n-grams that others of them hold too, rare ones first."""
-    nodes = sketches.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("first").alias("first"), F.first("common").alias("common"))
-    live = (nodes.select("node", "common", F.explode("first").alias("token")).withColumn("df", _frequency()).where("df > 1")
-            .groupBy("node").agg(F.count(F.lit(1)).alias("hits"), F.first("common").alias("common")).where("hits >= common"))
-    keys = sketches.select(F.col("row").alias("node"), "text_key").join(live.select("node"), "node")
+    nodes = sketches.where("n > 0").groupBy("digest").agg(F.min("row").alias("node"), F.first("first").alias("first"))
+    hits = (nodes.select("node", F.explode("first").alias("token")).withColumn("df", _frequency()).where("df > 1")
+            .groupBy("node").agg(F.count(F.lit(1)).alias("hits")))
+    keys = cut_lineage(sketches.select(F.col("row").alias("node"), "text_key", "common").join(hits, "node").where("hits >= common").select("node", "text_key"))
     texts = docs.select(F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("text_key"), docs[text_col].alias("text")).groupBy("text_key").agg(F.first("text").alias("text"))
 
     def hashed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
