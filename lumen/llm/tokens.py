@@ -28,6 +28,7 @@ STORED_WORDS = 600_000
 #: Characters of text that are held as words at a time.
 SLICE_CHARS = 2_000_000
 WORDS_PER_CALL = 64
+PUNCTUATION = ".,;:!?"
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -76,18 +77,36 @@ class ByteLevelCodec:
         self.bytes_of = [bytes(to_byte[c] for c in s) if all(c in to_byte for c in s) else s.encode() for s in spelled]
         self.after_space = np.array([b[:1] == b" " for b in self.bytes_of])
         self.words: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, words: set[str]) -> None:
-        """Store the ids of each word as it reads after a space."""
-        fresh = [w for w in words if w and not w[0].isspace() and not w[-1].isspace()]
-        groups = [fresh[i:i + WORDS_PER_CALL] for i in range(0, len(fresh), WORDS_PER_CALL)]
+    def _after_space(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Each word's ids as it reads after a space. Only a word's first token begins with one."""
+        groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
         for group, packed in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
             starts = np.flatnonzero(self.after_space[np.frombuffer(packed, "<u4")]) * 4
             cuts = [*starts.tolist(), len(packed)]
-            self.words.update((w, packed[a:b]) for w, a, b in zip(group, cuts[:-1], cuts[1:], strict=True))
+            yield from ((w, packed[a:b]) for w, a, b in zip(group, cuts[:-1], cuts[1:], strict=True))
+
+    def _learn(self, words: set[str]) -> None:
+        """Store the ids of new words. Punctuation at a word's end is always apart from its letters, so only the rest is encoded."""
+        ended, plain = [], set()
+        for word in words:
+            if not word or word[0].isspace() or word[-1].isspace():
+                continue
+            stem = word.rstrip(PUNCTUATION)
+            if stem and len(stem) < len(word) and stem[-1].isalnum():
+                ended.append((word, stem))
+                if stem not in self.words:
+                    plain.add(stem)
+            else:
+                plain.add(word)
+        self.words.update(self._after_space(list(plain)))
+        tails = list({word[len(stem):] for word, stem in ended} - self.tails.keys())
+        self.tails.update(zip(tails, self._whole(tails)))
+        self.words.update((word, self.words[stem] + self.tails[word[len(stem):]]) for word, stem in ended)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[bytes] = []
@@ -98,6 +117,7 @@ class ByteLevelCodec:
             new = needed.difference(self.words)
             if len(self.words) + len(new) > STORED_WORDS:
                 self.words.clear()
+                self.tails.clear()
                 new = needed
             self._learn(new)
             for text, words, head in zip(part, split, heads):

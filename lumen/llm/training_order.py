@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,19 +53,19 @@ def token_sequences(docs: DataFrame, text_col: str = "text", length: int = 1024,
     """The documents' ids in one stream per input partition, cut every ``length`` ids: ``packed, n_tokens, ids_crc32``.
 
     ``end_id`` follows each document and fills up a partition's last sequence.
-    Ids take two bytes, little-endian, and are deflated in ``packed`` for the
+    Ids take two bytes, little-endian, and are compressed in ``packed`` for the
     way to their shard. ``n_tokens`` does not count the filling.
     """
     data, width = read_vocabulary(vocabulary, folder), 2 * length
     end = np.array([end_id], "<u2").tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, rest = codec(data), b""
+        coder, packer, rest = codec(data), zstandard.ZstdCompressor(3, write_content_size=True), b""
 
         def rows(stream: bytes) -> pd.DataFrame:
             records = [stream[i:i + width] for i in range(0, len(stream), width)]
             filled = [r + end * ((width - len(r)) // 2) for r in records]
-            return pd.DataFrame({"packed": [zlib.compress(r, 1) for r in filled], "n_tokens": [len(r) // 2 for r in records],
+            return pd.DataFrame({"packed": [packer.compress(r) for r in filled], "n_tokens": [len(r) // 2 for r in records],
                                  "ids_crc32": [zlib.crc32(r) for r in filled]})
 
         for frame in frames:
@@ -100,13 +101,15 @@ def write_in_order(sequences: DataFrame, path: str, length: int = 1024, key: int
     def slot(numbers: pd.Series) -> pd.Series:
         return pd.Series(permuted(numbers.to_numpy(), n, key))
 
-    placed = (stored.withColumn("part", part).join(starts, "part")
+    # one short row per written partition, so the sequences themselves stay where they are
+    placed = (stored.withColumn("part", part).join(F.broadcast(starts), "part")
               .withColumn("slot", slot(F.col("before") + F.col("row").bitwiseAND((1 << 33) - 1)))
               .withColumn("shard", F.floor(F.col("slot") / shard_rows).cast("int")))
 
     def inflated(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        unpack = zstandard.ZstdDecompressor().decompress
         for frame in frames:
-            yield pd.DataFrame({"ids": frame["packed"].map(zlib.decompress), "shard": frame["shard"]})
+            yield pd.DataFrame({"ids": frame["packed"].map(unpack), "shard": frame["shard"]})
 
     if n:
         (placed.select("packed", "shard", "slot").repartitionByRange(-(-n // shard_rows), "shard").sortWithinPartitions("shard", "slot")
