@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumen.operators.windows import add_row_index
+from lumen.operators.graph import connected_components
 from lumen.session import cut_lineage
 
 BLOCK_ROWS = 2000
@@ -110,27 +111,6 @@ def _components(n: int, adj: np.ndarray, ids: np.ndarray) -> np.ndarray:
         labels = new
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Component label (smallest node id) of every node, by iterated minimum-label joins.
-
-    Each round's labels are written to shared storage so lineage stays short.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    both = cut_lineage(both)
-    labels = cut_lineage(nodes.select(F.col("vec_id").alias("node"), F.col("vec_id").alias("label")))
-    for _ in range(max_rounds):
-        pulled = both.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy(F.col("src").alias("node")).agg(
-            F.min("label").alias("nl"))
-        new = labels.join(pulled, "node", "left").select(
-            "node", F.least("label", F.coalesce("nl", F.col("label"))).alias("label"))
-        new = cut_lineage(new)
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
 def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2, vec: str = "vec",
                      block_rows: int = BLOCK_ROWS) -> DataFrame:
     """DBSCAN: core points have at least ``min_samples`` points (themselves included) within ``eps``;
@@ -173,7 +153,9 @@ def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2,
         return pd.DataFrame({"src": ids[keep], "dst": labels[keep]})
 
     edges = block_join(core, core, "vec", forest, "src long, dst long", nb, nb)
-    comp = connected_components(edges, core)
+    linked = cut_lineage(connected_components(edges))
+    comp = core.join(linked, F.col("vec_id") == F.col("node"), "left").select(
+        F.col("vec_id").alias("node"), F.coalesce("component", "vec_id").alias("label"))
     roots = comp.select("label").distinct()
     numbered = add_row_index(roots, [F.col("label")], "cluster")
     core_cluster = comp.join(numbered, "label").select(F.col("node").alias("vec_id"), F.col("cluster").cast("int"))

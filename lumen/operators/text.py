@@ -237,12 +237,12 @@ def informative_words(counts: DataFrame, k: int = 5) -> DataFrame:
 def deletion_variants(word: Column, max_deletes: int = 2) -> Column:
     """The word and every string obtained by deleting up to two characters."""
     one = F.transform(F.sequence(F.lit(1), F.char_length(word)),
-                      lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.lit(1 << 20))))
+                      lambda i: F.concat(F.substring(word, F.lit(1), i - 1), F.substring(word, i + 1, F.char_length(word))))
     if max_deletes == 1:
         return F.array_distinct(F.concat(F.array(word), one))
     two = F.flatten(F.transform(one, lambda w: F.transform(
         F.sequence(F.lit(1), F.greatest(F.char_length(w), F.lit(1))),
-        lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.lit(1 << 20))))))
+        lambda i: F.concat(F.substring(w, F.lit(1), i - 1), F.substring(w, i + 1, F.char_length(w))))))
     return F.array_distinct(F.concat(F.array(word), one, two))
 
 

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.session import cut_lineage
+
 
 def _w(keys: Sequence[str], order_by: Sequence[Column | str]):
     return Window.partitionBy(*keys).orderBy(*order_by)
@@ -91,15 +93,16 @@ def fill_missing_dates(df: DataFrame, keys: Sequence[str], date: str, value: str
 def add_row_index(df: DataFrame, order_by: Sequence, out: str = "row_index") -> DataFrame:
     """Zero-based position under a total order, computed without a single-partition window.
 
-    Rows are range-partitioned by the order, numbered within each partition,
-    and shifted by the sizes of the partitions before them (a small table of
-    per-partition counts).
+    Rows are range-partitioned by the order and written once with a row id that
+    names the partition and the place in it. The sizes of the partitions come from
+    that same copy, so the two can never disagree, whatever boundaries were drawn.
     """
-    parts = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    with_pid = parts.withColumn("_pid", F.spark_partition_id())
-    local = with_pid.withColumn("_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order_by)) - 1)
-    sizes = with_pid.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
-    offsets = sizes.select("_pid", (F.sum("_cnt").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias("_off"))
-    return (local.join(F.broadcast(offsets), "_pid")
-            .withColumn(out, F.coalesce("_off", F.lit(0)) + F.col("_local"))
-            .drop("_pid", "_local", "_off"))
+    placed = cut_lineage(df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
+                         .withColumn("_row", F.monotonically_increasing_id()))
+    # the id holds the partition above bit 33 and counts the partition's rows below
+    part = F.shiftright("_row", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    return (placed.withColumn("_part", part).join(F.broadcast(starts), "_part")
+            .withColumn(out, F.col("_before") + F.col("_row").bitwiseAND((1 << 33) - 1)).drop("_part", "_row", "_before"))

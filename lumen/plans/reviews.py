@@ -355,6 +355,10 @@ def tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_tweets(spark, data_dir).where(F.col("text").isNotNull())
 
 
+#: CountVectorizer keeps its most frequent terms; this many is all that reach the document frequency.
+EVERY_TERM = (1 << 31) - 1
+
+
 def tfidf_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF features (vocabulary and IDF fitted on training reviews only) and an elastic-net
     logistic model, applied to held-out reviews and to the tweet texts."""
@@ -362,7 +366,7 @@ def tfidf_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     train, test = hash_split(data, "review_id", 0.7)
     pipe = Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\p{L}+", gaps=False, toLowercase=True),
-        CountVectorizer(inputCol="words", outputCol="tf", minDF=5.0, vocabSize=1 << 17),
+        CountVectorizer(inputCol="words", outputCol="tf", minDF=5.0, vocabSize=EVERY_TERM),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", regParam=0.02, elasticNetParam=0.3)])
     model = pipe.fit(train.cache())
