@@ -3,7 +3,8 @@
 Every metric is an aggregate over the scored rows, so a deterministic score
 column gives an exact answer and no metric collects predictions to the driver.
 Curve metrics first reduce rows to counts per distinct score (a partial
-aggregate) and then take prefix sums over distinct scores only.
+aggregate) and then add these up range by range, since a model may give nearly
+every row a score of its own.
 """
 
 from __future__ import annotations
@@ -13,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.operators.windows import running_totals
+
 
 def _div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
@@ -52,11 +55,9 @@ def score_counts(scored: DataFrame, label: str, score: str) -> DataFrame:
     """Per distinct score: positives, negatives, and how many of each score at or above it."""
     by = scored.groupBy(F.col(score).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg"))
-    w = Window.orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy()
-    return by.select("threshold", "pos", "neg",
-                     F.sum("pos").over(w).alias("tp"), F.sum("neg").over(w).alias("fp"),
-                     F.sum("pos").over(tot).alias("positives"), F.sum("neg").over(tot).alias("negatives"))
+    c = running_totals(by, [F.desc("threshold")], {"tp": "pos", "fp": "neg"})
+    positives, negatives = c.agg(F.sum("pos"), F.sum("neg")).first()
+    return c.withColumns({"positives": F.lit(positives).cast("bigint"), "negatives": F.lit(negatives).cast("bigint")})
 
 
 def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
@@ -69,10 +70,10 @@ def roc_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
 def precision_recall_curve(scored: DataFrame, label: str, score: str) -> DataFrame:
     """Precision and recall per distinct threshold, marking the threshold nearest zero."""
     c = score_counts(scored, label, score)
-    near = Window.orderBy(F.abs(F.col("threshold")), F.col("threshold"))
+    nearest = c.agg(F.min(F.struct(F.abs("threshold").alias("distance"), "threshold")).alias("n")).select("n.threshold").first()[0]
     return c.select("threshold", _div(F.col("tp"), F.col("tp") + F.col("fp")).alias("precision"),
                     _div(F.col("tp"), F.col("positives")).alias("recall"),
-                    (F.row_number().over(near) == 1).alias("nearest_zero"))
+                    F.col("threshold").eqNullSafe(F.lit(nearest)).alias("nearest_zero"))
 
 
 def roc_auc(scored: DataFrame, label: str, score: str) -> DataFrame:

@@ -1,9 +1,7 @@
 """Join operators.
 
-No join hints are given for sides whose size grows with the data; adaptive
-execution switches a join to broadcast at runtime when the measured size of
-one side is under ``spark.sql.adaptive.autoBroadcastJoinThreshold``, and
-splits skewed partitions of sort-merge joins.
+A side is broadcast only after its rows were counted (``small_side``). Beyond the
+limit Spark joins by shuffling, and adaptive execution splits skewed partitions.
 """
 
 from __future__ import annotations
@@ -13,21 +11,23 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumen.session import cut_lineage
 
-def inner_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "inner")
+BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def left_join(left: DataFrame, right: DataFrame, on) -> DataFrame:
-    return left.join(right, on, "left")
+def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a dimension for broadcast only after checking its row count against ``limit``."""
+    return F.broadcast(df) if df.count() <= limit else df
 
 
-def outer_join(left: DataFrame, right: DataFrame, on, how: str = "full") -> DataFrame:
-    return left.join(right, on, how)
+def group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Aggregates per group, ready to be joined back on the detail rows.
 
-
-def semi_join(df: DataFrame, keys: DataFrame, on) -> DataFrame:
-    return df.join(keys, on, "left_semi")
+    They are stored once, counted, and broadcast when they are few. The detail
+    rows then stay where they are, however many of them share a key.
+    """
+    return small_side(cut_lineage(df.groupBy(*keys).agg(*aggs)))
 
 
 def role_join(fact: DataFrame, dim: DataFrame, dim_key: str,
@@ -47,12 +47,8 @@ def role_join(fact: DataFrame, dim: DataFrame, dim_key: str,
 
 
 def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Put group aggregates back on every detail row.
-
-    The aggregate is partial (map-side), so a hot key costs one row per
-    partition on the shuffle; the per-group table then joins back on the key.
-    """
-    stats = df.groupBy(*keys).agg(*aggs)
+    """Put group aggregates back on every detail row; NULL keys form a group of their own."""
+    stats = group_stats(df, keys, aggs)
     return df.join(stats, [df[k].eqNullSafe(stats[k]) for k in keys], "left").drop(*[stats[k] for k in keys])
 
 

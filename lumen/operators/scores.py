@@ -13,6 +13,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lumen.operators.joins import group_stats
+
 
 def _z(x: Column, mean: Column, sd: Column) -> Column:
     return F.try_divide(x - mean, sd)
@@ -20,7 +22,7 @@ def _z(x: Column, mean: Column, sd: Column) -> Column:
 
 def weighted_rate_impact(df: DataFrame, group: str, specs: Mapping[str, tuple[str, str]]) -> DataFrame:
     """``out = (rate - the group's unweighted mean rate) * volume`` for each ``out: (rate, volume)``."""
-    means = df.groupBy(group).agg(*[F.avg(rate).alias(f"_m_{out}") for out, (rate, _) in specs.items()])
+    means = group_stats(df, [group], [F.avg(rate).alias(f"_m_{out}") for out, (rate, _) in specs.items()])
     j = df.join(means, group)
     j = j.withColumns({out: (F.col(rate) - F.col(f"_m_{out}")) * F.col(vol) for out, (rate, vol) in specs.items()})
     return j.drop(*[f"_m_{out}" for out in specs])
@@ -38,7 +40,7 @@ def group_zscores(df: DataFrame, group: str, specs: Mapping[str, str], negate: S
     for out, col in specs.items():
         aggs += [F.avg(col).alias(f"_m_{out}"), F.stddev_pop(col).alias(f"_s_{out}"),
                  F.min(col).alias(f"_lo_{out}"), F.max(col).alias(f"_hi_{out}")]
-    j = df.join(df.groupBy(group).agg(*aggs), group)
+    j = df.join(group_stats(df, [group], aggs), group)
     zs, norm = {}, {}
     for out, col in specs.items():
         m, s = F.col(f"_m_{out}"), F.col(f"_s_{out}")

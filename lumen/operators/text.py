@@ -15,8 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumen.functions.text import letter_tokens, ngram_strings
-
-BROADCAST_ROW_LIMIT = 1_000_000
+from lumen.operators.joins import small_side
 
 # The short stop-word list used by word-frequency reports, in the order it is usually written.
 SHORT_STOP_WORDS = ["a", "an", "and", "the", "to", "of", "in", "is", "it", "was", "for", "on", "with", "at", "this", "that"]
@@ -28,11 +27,6 @@ SENTENCE_BREAK = r"(?<=[.!?])(?=\s)|(?<=\n)(?=[ \t]*\n)"
 NEGATIONS = ["not", "no", "never", "nor", "cannot"]
 
 
-def small_side(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark a dimension for broadcast only after checking its row count against ``limit``."""
-    return F.broadcast(df) if df.count() <= limit else df
-
-
 def tokens(df: DataFrame, id_cols: Sequence[str], text: str, lower: bool = True, token: str = "token") -> DataFrame:
     """One row per token occurrence (runs of Unicode letters) with its 0-based position."""
     return df.select(*id_cols, F.posexplode(letter_tokens(text, lower)).alias("pos", token))

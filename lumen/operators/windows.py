@@ -1,13 +1,12 @@
 """Window functions and time-series operators.
 
-Every window here is partitioned by a key. A global order (an empirical CDF
-over distinct values, a row index) runs over an already-aggregated, small
-table, never over raw rows.
+Every window over rows is partitioned. A global order (a running total, a row
+index) splits the rows into ranges, and only one row per range is put in order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,17 +58,27 @@ def demean(df: DataFrame, keys: Sequence[str], col: str, out: str = "demeaned")
     return df.join(means, list(keys), "left").withColumn(out, F.col(col) - F.col("_mean")).drop("_mean")
 
 
-def empirical_cdf(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
-    """Cumulative share of rows at or below each distinct value.
+def running_totals(df: DataFrame, order_by: Sequence[Column], sums: Mapping[str, str]) -> DataFrame:
+    """Running totals over the whole table: ``sums`` maps each new column to the column it adds up.
 
-    The prefix sum runs over the distinct-value table, which the partial
-    aggregate has already reduced to one row per value.
+    ``order_by`` must order the rows totally. Rows are stored in ranges of that
+    order, each range is summed on its own, and starts at the sum of those before it.
     """
+    placed = cut_lineage(df.repartitionByRange(*order_by).withColumn("_part", F.spark_partition_id()))
+    parts = placed.groupBy("_part").agg(*[F.sum(c).alias(out) for out, c in sums.items()])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = parts.select("_part", *[F.coalesce(F.sum(out).over(before), F.lit(0)).alias(f"_{out}") for out in sums])
+    inside = Window.partitionBy("_part").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    return placed.join(F.broadcast(starts), "_part").select(
+        *df.columns, *[(F.sum(c).over(inside) + F.col(f"_{out}")).alias(out) for out, c in sums.items()])
+
+
+def empirical_cdf(df: DataFrame, col: str, count_name: str = "count") -> DataFrame:
+    """Cumulative share of rows at or below each distinct value."""
     counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias(count_name))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    total = Window.partitionBy()
-    return counts.select(col, count_name,
-                         (F.sum(count_name).over(w) / F.sum(count_name).over(total)).alias("share"))
+    c = running_totals(counts, [F.col(col)], {"_below": count_name})
+    total = c.agg(F.max("_below")).first()[0]
+    return c.select(col, count_name, (F.col("_below") / F.lit(total)).alias("share"))
 
 
 def fill_missing_dates(df: DataFrame, keys: Sequence[str], date: str, value: str,
