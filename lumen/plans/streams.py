@@ -3,32 +3,31 @@
 Each job subscribes to topics of the log, removes redelivered records with
 watermark-bounded state, applies event-time windows or keyed state, and
 writes through a checkpointed, exactly-once sink (see ``lumen.streaming``).
-The function returns a batch read of the sink's output. A watermark of three
-hours keeps every record: records arrive at most two hours behind their
-neighbours.
+The function returns a batch read of the sink's output. Given the ``run`` of an
+earlier call, it goes on from that run's checkpoint and returns the output of
+both. A watermark of three hours keeps every record: records arrive at most two
+hours behind their neighbours.
 """
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.functions.text import letter_tokens, space_tokens
+from lumen.operators.joins import small_side
 from lumen.operators.ordering import top_k_per_group
-from lumen.operators.text import clean_lexicon, small_side
+from lumen.operators.text import clean_lexicon
 from lumen.plans.tweets import sensor_readings
 from lumen.sources.cells import CELL_COLUMNS
 from lumen.sources.files import write_jdbc
-from lumen.sources.tables import load, table_path
+from lumen.sources.tables import load, table_path, topic
 from lumen.streaming import sinks
 from lumen.streaming.sinks import StreamRun
 from lumen.streaming.sources import dedupe_records, log_stream, parse_tweets
-from lumen.streaming.state import close_open_keys, running_counts
-
-log = logging.getLogger(__name__)
+from lumen.streaming.state import count_runs, number_emissions, open_runs, running_counts
 
 WATERMARK = "3 hours"
 DEFAULT_KEYWORD = "NASA"
@@ -50,28 +49,29 @@ def interval_start(ts: str, seconds: int):
 
 # ---------------------------------------------------------------- record projections
 
-def tweet_stream_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def tweet_stream_parse(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     out = tweets(spark, data_dir).select("partition", "offset", "event_time", "author", "text")
-    return sinks.run_append(out, StreamRun(spark, "tweet_stream_parse"))
+    return sinks.run_append(out, run or StreamRun(spark, "tweet_stream_parse"))
 
 
-def stream_dedupe_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_records(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     out = records(spark, data_dir).select("topic", "partition", "offset", "key", "value", "ts")
-    return sinks.run_append(out, StreamRun(spark, "stream_dedupe_records"))
+    return sinks.run_append(out, run or StreamRun(spark, "stream_dedupe_records"))
 
 
 def stream_format_records(spark: SparkSession, data_dir: str, topics: Sequence[str] = ("tweets", "lines", "sensor"),
-                          preview: int = 5) -> DataFrame:
-    """Every record with a display line ``topic,partition,offset,key,value``; each batch previewed in the log."""
+                          preview: int = 5, run: StreamRun | None = None) -> DataFrame:
+    """Every record with a display line ``topic,partition,offset,key,value``; each batch shows its first lines."""
     r = records(spark, data_dir, list(topics))
     line = F.concat_ws(",", "topic", F.col("partition").cast("string"), F.col("offset").cast("string"),
                        F.coalesce("key", F.lit("")), F.coalesce("value", F.lit("")))
     out = r.select("topic", "partition", "offset", "key", "value", line.alias("line"))
-    run = StreamRun(spark, "stream_format_records")
+    run = run or StreamRun(spark, "stream_format_records")
 
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
-        log.info("batch %d first rows: %s", batch_id, [r.line for r in batch.limit(preview).collect()])
-        batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
+        written = f"{folder}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(written)
+        spark.read.schema(batch.schema).parquet(written).select("line").show(preview, truncate=100)
 
     sinks.run_foreach(out, run, handle)
     if not sinks.path_exists(spark, run.output):
@@ -79,24 +79,24 @@ def stream_format_records(spark: SparkSession, data_dir: str, topics: Sequence[s
     return spark.read.parquet(run.output).select(*out.columns)
 
 
-def stream_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_offset_ranges(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """First offset, exclusive end offset and distinct records per topic and partition."""
     agg = records(spark, data_dir).groupBy("topic", "partition").agg(
         F.min("offset").alias("from_offset"), (F.max("offset") + 1).alias("until_offset"),
         F.count(F.lit(1)).alias("records"))
-    return sinks.run_update(agg, StreamRun(spark, "stream_offset_ranges"), ["topic", "partition"])
+    return sinks.run_update(agg, run or StreamRun(spark, "stream_offset_ranges"), ["topic", "partition"])
 
 
 # ---------------------------------------------------------------- windowed counts
 
-def stream_window_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_window_record_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Rolling record count of the tweet topic: 60-second windows sliding by 5 seconds.
 
     The stream keeps one count per 5-second interval; each window is the sum of its twelve
     intervals, which equals counting the window directly with a twelfth of the state.
     """
     r = records(spark, data_dir, ["tweets"])
-    iv = interval_aggregate(r, 5, [], [F.count(F.lit(1)).alias("records")], StreamRun(spark, "stream_window_record_counts"))
+    iv = interval_aggregate(r, 5, [], [F.count(F.lit(1)).alias("records")], run or StreamRun(spark, "stream_window_record_counts"))
     w = slide_from_intervals(iv, 5, 60, "records")
     return w.select("window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(60))).alias("window_end"),
                     F.col("records").cast("bigint"))
@@ -123,26 +123,27 @@ def run_author_window_counts(stream: DataFrame, run: StreamRun) -> DataFrame:
     return rank_authors(w).select("window_start", "window_end", "author", "tweets", "rank")
 
 
-def tweet_author_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_author_window_counts(tweets(spark, data_dir), StreamRun(spark, "tweet_author_window_counts"))
+def tweet_author_window_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
+    return run_author_window_counts(tweets(spark, data_dir), run or StreamRun(spark, "tweet_author_window_counts"))
 
 
-def stream_top_authors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+def stream_top_authors(spark: SparkSession, data_dir: str, k: int = 5, run: StreamRun | None = None) -> DataFrame:
     """The k most active authors of every 5-second interval, ties by author."""
     t = tweets(spark, data_dir).where(F.col("author").isNotNull())
     agg = t.groupBy(F.window("ts", "5 seconds").start.alias("interval_start"), "author").agg(
         F.count(F.lit(1)).alias("tweets"))
-    counts = sinks.run_update(agg, StreamRun(spark, "stream_top_authors"), ["interval_start", "author"])
+    counts = sinks.run_update(agg, run or StreamRun(spark, "stream_top_authors"), ["interval_start", "author"])
     best = top_k_per_group(counts, ["interval_start"], [F.desc("tweets"), F.asc("author")], k)
     return best.select("interval_start", "rank", "author", "tweets")
 
 
-def stream_filtered_author_counts(spark: SparkSession, data_dir: str, min_count: int = 2, prefix: str = "rm") -> DataFrame:
+def stream_filtered_author_counts(spark: SparkSession, data_dir: str, min_count: int = 2, prefix: str = "rm",
+                                  run: StreamRun | None = None) -> DataFrame:
     """Per 5-second interval, authors seen at least ``min_count`` times or whose name starts with ``prefix``."""
     t = tweets(spark, data_dir).where(F.col("author").isNotNull())
     agg = t.groupBy(F.window("ts", "5 seconds").start.alias("interval_start"), "author").agg(
         F.count(F.lit(1)).alias("tweets"))
-    counts = sinks.run_update(agg, StreamRun(spark, "stream_filtered_author_counts"), ["interval_start", "author"])
+    counts = sinks.run_update(agg, run or StreamRun(spark, "stream_filtered_author_counts"), ["interval_start", "author"])
     keep = (F.col("tweets") >= min_count) | F.lower("author").startswith(prefix.lower())
     return counts.where(keep).select("interval_start", "author", "tweets")
 
@@ -171,36 +172,37 @@ def slide_from_intervals(intervals: DataFrame, interval_seconds: int, length_sec
     return rows.groupBy("window_start", *keys).agg(F.sum(value).alias(value))
 
 
-def stream_union_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_union_metrics(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """5-second interval counts and 60-second rolling counts (sliding by 5 seconds) as one labelled result.
 
     The stream keeps one state row per 5-second interval; each rolling count
     is the sum of the twelve intervals of its window.
     """
     r = records(spark, data_dir, ["tweets"])
-    iv = interval_aggregate(r, 5, [], [F.count(F.lit(1)).alias("records")], StreamRun(spark, "stream_union_metrics"))
+    iv = interval_aggregate(r, 5, [], [F.count(F.lit(1)).alias("records")], run or StreamRun(spark, "stream_union_metrics"))
     rolling = slide_from_intervals(iv, 5, 60, "records")
     return (iv.select(F.lit("interval").alias("metric"), F.col("interval_start").alias("window_start"), "records")
             .unionByName(rolling.select(F.lit("rolling").alias("metric"), "window_start", "records")))
 
 
-def stream_word_window_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_word_window_counts(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Word frequencies of the text-line topic per 5-second interval."""
     r = records(spark, data_dir, ["lines"])
     words = r.select("ts", F.explode(space_tokens("value")).alias("word"))
     return interval_aggregate(words, 5, ["word"], [F.count(F.lit(1)).alias("occurrences")],
-                              StreamRun(spark, "stream_word_window_counts"))
+                              run or StreamRun(spark, "stream_word_window_counts"))
 
 
-def keyword_window_lines(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD) -> DataFrame:
+def keyword_window_lines(spark: SparkSession, data_dir: str, keyword: str = DEFAULT_KEYWORD,
+                         run: StreamRun | None = None) -> DataFrame:
     """Lines containing ``keyword``, once per 25-second window (sliding 10 s, offset 5 s) holding them."""
     r = records(spark, data_dir, ["lines"]).where(F.col("value").contains(keyword))
     out = r.select(F.window("ts", "25 seconds", "10 seconds", "5 seconds").start.alias("window_start"),
                    "partition", "offset", "value")
-    return sinks.run_append(out, StreamRun(spark, "keyword_window_lines"))
+    return sinks.run_append(out, run or StreamRun(spark, "keyword_window_lines"))
 
 
-def stream_interval_sums(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_interval_sums(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Pressure sums per 5-second interval inside each 10-second window sliding by 5 seconds.
 
     Each window holds two intervals and reports them separately, so the
@@ -208,14 +210,14 @@ def stream_interval_sums(spark: SparkSession, data_dir: str) -> DataFrame:
     windows that contain it.
     """
     s = sensor_readings(records(spark, data_dir, ["sensor"])).where(F.col("psi").isNotNull())
-    iv = interval_aggregate(s, 5, [], [F.sum("psi").alias("psi_sum")], StreamRun(spark, "stream_interval_sums"))
+    iv = interval_aggregate(s, 5, [], [F.sum("psi").alias("psi_sum")], run or StreamRun(spark, "stream_interval_sums"))
     starts = F.array(F.col("interval_start"), F.col("interval_start") - F.make_dt_interval(secs=F.lit(5)))
     return iv.select(F.explode(starts).alias("window_start"), "interval_start", "psi_sum")
 
 
 # ---------------------------------------------------------------- per-batch SQL and keyed state
 
-def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def sensor_daily_stats(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:
     """Readings and mean pressure per sensor and date: each micro-batch is aggregated with SQL on
     its own session and merged into the running result."""
     s = sensor_readings(records(spark, data_dir, ["sensor"]))
@@ -231,21 +233,26 @@ def sensor_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
                                                F.sum("psi_n").alias("n"))
         return g.select("resid", "date", F.col("readings").cast("bigint"), (F.col("s") / F.col("n")).alias("mean_psi"))
 
-    return sinks.run_partials(s, StreamRun(spark, "sensor_daily_stats"), ["resid", "date"], partial, merge)
+    return sinks.run_partials(s, run or StreamRun(spark, "sensor_daily_stats"), ["resid", "date"], partial, merge)
 
 
-def stream_word_running_count(spark: SparkSession, data_dir: str, idle_seconds: int = 30) -> DataFrame:
+def stream_word_running_count(spark: SparkSession, data_dir: str, idle_seconds: int = 30,
+                              run: StreamRun | None = None) -> DataFrame:
     """Running count per word, emitted per occurrence; a word idle for 30 seconds expires first."""
-    r = records(spark, data_dir, ["lines"])
-    occ = r.select(F.explode(space_tokens("value")).alias("word"), "ts", "partition", "offset")
-    emitted = running_counts(occ, "word", "ts", idle_seconds)
-    out = sinks.run_append(emitted, StreamRun(spark, "stream_word_running_count"))
-    return close_open_keys(out, idle_seconds)
+    def words(lines: DataFrame) -> DataFrame:
+        return lines.select(F.explode(space_tokens("value")).alias("word"), "ts")
+
+    run = run or StreamRun(spark, "stream_word_running_count")
+    settled = sinks.run_append(running_counts(words(records(spark, data_dir, ["lines"])), idle_seconds), run)
+    # the last hours of the log are behind no watermark yet: count them on from the open runs
+    recent = topic(spark, data_dir, "lines").where(F.col("ts") >= sinks.settled_until(spark, run))
+    return number_emissions(settled.unionByName(count_runs(words(recent), open_runs(settled), idle_seconds)))
 
 
 # ---------------------------------------------------------------- sinks to other stores
 
-def tweet_archive(spark: SparkSession, data_dir: str, keywords: Sequence[str] = ()) -> DataFrame:
+def tweet_archive(spark: SparkSession, data_dir: str, keywords: Sequence[str] = (),
+                  run: StreamRun | None = None) -> DataFrame:
     """Append tweets whose text contains any keyword (case-insensitive) to an archive folder."""
     t = tweets(spark, data_dir).where(F.col("text").isNotNull())
     if keywords:
@@ -254,10 +261,11 @@ def tweet_archive(spark: SparkSession, data_dir: str, keywords: Sequence[str] =
             cond = cond | F.lower("text").contains(k.lower())
         t = t.where(cond)
     out = t.select("partition", "offset", "event_time", "author", "text")
-    return sinks.run_append(out, StreamRun(spark, "tweet_archive"))
+    return sinks.run_append(out, run or StreamRun(spark, "tweet_archive"))
 
 
-def stream_to_cells(spark: SparkSession, data_dir: str, table_name: str = "tweets") -> DataFrame:
+def stream_to_cells(spark: SparkSession, data_dir: str, table_name: str = "tweets",
+                    run: StreamRun | None = None) -> DataFrame:
     """Each tweet as author and text cells under row key '<partition>:<offset>', version = event time in ms."""
     t = tweets(spark, data_dir)
     key = F.concat_ws(":", F.col("partition").cast("string"), F.col("offset").cast("string"))
@@ -267,7 +275,7 @@ def stream_to_cells(spark: SparkSession, data_dir: str, table_name: str = "tweet
     cells = cells.where(F.col("c.v").isNotNull()).select(
         F.lit(table_name).alias("table_name"), "row_key", F.lit("tweet").alias("family"),
         F.col("c.q").alias("qualifier"), F.col("c.v").alias("value"), "version")
-    run = StreamRun(spark, "stream_to_cells")
+    run = run or StreamRun(spark, "stream_to_cells")
 
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:
         batch.write.mode("overwrite").parquet(f"{folder}/batch_id={batch_id}")
@@ -282,7 +290,8 @@ def stream_to_cells(spark: SparkSession, data_dir: str, table_name: str = "tweet
 
 
 def tweet_sentiment_stream(spark: SparkSession, data_dir: str, jdbc_url: str | None = None,
-                           jdbc_table: str = "scored_tweets", text_output: str | None = None) -> DataFrame:
+                           jdbc_table: str = "scored_tweets", text_output: str | None = None,
+                           run: StreamRun | None = None) -> DataFrame:
     """Score tweets with the lexicon (a stream-static join) and keep a running mean per author.
 
     Every micro-batch of scored tweets is appended to a database table when
@@ -294,7 +303,7 @@ def tweet_sentiment_stream(spark: SparkSession, data_dir: str, jdbc_url: str | N
     hits = toks.join(lex, "token")
     # the event time is part of the key, so the watermark bounds this per-tweet state
     scored = hits.groupBy("partition", "offset", "author", "ts").agg(F.avg("score").alias("score"))
-    run = StreamRun(spark, "tweet_sentiment_stream")
+    run = run or StreamRun(spark, "tweet_sentiment_stream")
     text_out = text_output or f"{run.root}/scored_text"
 
     def handle(batch: DataFrame, batch_id: int, folder: str) -> None:

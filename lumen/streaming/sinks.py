@@ -18,7 +18,6 @@ processing-time trigger.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,8 +25,6 @@ from pyspark.sql import functions as F
 
 from lumen.session import scratch_path
 
-log = logging.getLogger(__name__)
-
 
 class StreamRun:
     """Locations of one stream job: its checkpoint and its output."""
@@ -58,18 +55,14 @@ def run_append(df: DataFrame, run: StreamRun, fmt: str = "parquet", trigger: dic
         w = w.option(k, v)
     _start(w, trigger)
     spark = df.sparkSession
-    return spark.read.format(fmt).options(**options).schema(df.schema).load(run.output) if fmt != "parquet" \
-        else spark.read.parquet(run.output)
+    return spark.read.format(fmt).options(**options).schema(df.schema).load(run.output)
 
 
-def run_update(df: DataFrame, run: StreamRun, keys: Sequence[str], trigger: dict | None = None,
-               preview: int = 0) -> DataFrame:
+def run_update(df: DataFrame, run: StreamRun, keys: Sequence[str], trigger: dict | None = None) -> DataFrame:
     """Update-mode aggregate sink; returns the latest row of every key."""
     out = run.output
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        if preview:
-            log.info("batch %d preview: %s", batch_id, batch.limit(preview).collect())
         batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint).foreachBatch(write_batch)
@@ -80,6 +73,13 @@ def run_update(df: DataFrame, run: StreamRun, keys: Sequence[str], trigger: dict
     return latest_by_key(spark, out, keys, [c for c in df.columns if c not in keys])
 
 
+def settled_until(spark: SparkSession, run: StreamRun):
+    """The watermark of the run's latest batch, as a column value: rows before it are final."""
+    logged = spark.read.text(f"{run.checkpoint}/offsets")
+    ms = logged.agg(F.max(F.get_json_object("value", "$.batchWatermarkMs").cast("bigint"))).first()[0]
+    return F.timestamp_millis(F.lit(ms or 0))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -104,10 +104,8 @@ def run_foreach(df: DataFrame, run: StreamRun, handle: Callable[[DataFrame, int,
 
 def run_partials(df: DataFrame, run: StreamRun, keys: Sequence[str], partial: Callable[[DataFrame], DataFrame],
                  merge: Callable[[DataFrame], DataFrame], trigger: dict | None = None) -> DataFrame:
-    """Aggregate each non-empty micro-batch with ``partial`` and merge all partials with ``merge``."""
+    """Aggregate each micro-batch with ``partial`` and merge all partials with ``merge``."""
     def handle(batch: DataFrame, batch_id: int, out: str) -> None:
-        if batch.isEmpty():
-            return
         partial(batch).write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     run_foreach(df, run, handle, trigger)

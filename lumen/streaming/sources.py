@@ -38,16 +38,18 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 
 def log_stream(spark: SparkSession, path: str, topics: Sequence[str] | None = None,
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_bytes_per_trigger: int = 64 << 30) -> DataFrame:
     """Subscribe to a list of topics of a message log landed as Parquet.
 
+    A backlog is taken in the order in which its files landed, at most
+    ``max_bytes_per_trigger`` a batch (or one file, if that is larger), so the
+    watermark moves on and state is freed while it is worked off.
+
     ``path`` is a folder of record files, or one record file (read through its
     folder with a file-name filter, since the file source watches folders).
     """
     prepare(spark)
-    reader = spark.readStream.schema(LOG_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = spark.readStream.schema(LOG_SCHEMA).option("maxBytesPerTrigger", max_bytes_per_trigger)
     if not _is_dir(spark, path):
         folder, _, name = path.rstrip("/").rpartition("/")
         reader = reader.option("pathGlobFilter", name)

@@ -1,10 +1,13 @@
 """Keyed state for streams: running counts that expire after an idle gap.
 
-``running_counts`` keeps one small state per key (running total, last event
-time, emission count) in the checkpointed state store through
-``applyInPandasWithState``. Each key's rows of a micro-batch are sorted by
-event time and folded into its state; an event-time timeout fires once the
-watermark passes the idle deadline and emits the key's expiry row.
+Records arrive out of order, so an occurrence is counted only once the
+watermark has passed it: from then on nothing older can come. Until then its
+time waits in the key's state, eight bytes each. The state also holds the open
+run (start, latest occurrence, total) and goes away when the run expires.
+
+The stream therefore writes final rows only. ``count_runs`` counts what the
+watermark has not reached yet, and ``number_emissions`` numbers the rows of a
+key from the lengths of its runs, so no counter has to outlive a run.
 """
 
 from __future__ import annotations
@@ -17,132 +20,110 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-OUTPUT_SCHEMA = "word string, seq bigint, event_time timestamp, total bigint, expired boolean"
-STATE_SCHEMA = "total bigint, last_us bigint, seq bigint"
+OUTPUT_SCHEMA = "word string, run_start timestamp, event_time timestamp, total bigint, expired boolean"
+STATE_SCHEMA = "waiting binary, run_start bigint, last bigint, total bigint"
 
 
-def _emit(word, rows):
-    return pd.DataFrame({
-        "word": [word] * len(rows), "seq": [r[0] for r in rows],
-        "event_time": pd.to_datetime([r[1] for r in rows], unit="us"),
-        "total": [r[2] for r in rows], "expired": [r[3] for r in rows]})
+def fold_occurrences(times: np.ndarray, idle_us: int, start: int | None, last: int | None, total: int):
+    """Count sorted times (microseconds) on from the open run; ``total`` 0 means that none is open.
 
-
-def fold_occurrences(ts: np.ndarray, idle_us: int, total: int, last_us, seq: int):
-    """Fold one key's sorted occurrence times (microseconds) into its state, vectorised.
-
-    Returns the emitted rows as arrays (seq, time, total, expired) and the new state. An
-    occurrence at least ``idle_us`` after the previous one first emits the expiry of the run
-    before it, stamped previous + idle with that run's total, then starts a new run at 1.
+    Returns the arrays run start, time, total and expired of the emitted rows, and
+    the run open after them. A time at least ``idle_us`` after the one before it
+    ends that run, which emits its total at its last time + ``idle_us``.
     """
-    n = len(ts)
-    prev = np.concatenate([[last_us if last_us is not None else ts[0]], ts[:-1]])
-    breaks = (ts - prev) >= idle_us
-    if last_us is None:
-        breaks[0] = False
-    run = np.cumsum(breaks)
-    starts = np.flatnonzero(np.concatenate([[True], breaks[1:]]) if n else np.array([], dtype=bool))
-    run_start = np.zeros(n, dtype=np.int64)
-    if n:
-        first_of_run = np.zeros(n, dtype=np.int64)
-        first_of_run[starts] = starts
-        run_start = np.maximum.accumulate(first_of_run)
-    carried = np.where((run == 0) & (last_us is not None), total, 0)
-    totals = carried + (np.arange(n) - run_start) + 1
-    occ_seq = seq + np.arange(1, n + 1) + run
-    prev_total = np.concatenate([[total], totals[:-1]])
-    exp_idx = np.flatnonzero(breaks)
-    e_seq = occ_seq[exp_idx] - 1
-    e_time = prev[exp_idx] + idle_us
-    e_total = prev_total[exp_idx]
-    out_seq = np.concatenate([occ_seq, e_seq])
-    out_time = np.concatenate([ts, e_time])
-    out_total = np.concatenate([totals, e_total])
-    out_exp = np.concatenate([np.zeros(n, dtype=bool), np.ones(len(exp_idx), dtype=bool)])
-    order = np.argsort(out_seq, kind="stable")
-    new_state = (int(totals[-1]), int(ts[-1]), int(occ_seq[-1])) if n else (total, last_us, seq)
-    return (out_seq[order], out_time[order], out_total[order], out_exp[order]), new_state
+    if not total:
+        start = last = times[0]
+    at = np.arange(len(times))
+    previous = np.concatenate([[last], times[:-1]])
+    begins = times - previous >= idle_us
+    first = np.maximum.accumulate(np.where(begins, at, -total))
+    starts = np.where(first < 0, start, times[np.maximum(first, 0)])
+    totals = at - first + 1
+    ended_starts = np.concatenate([[start], starts[:-1]])[begins]
+    ended_totals = np.concatenate([[total], totals[:-1]])[begins]
+    rows = (np.concatenate([starts, ended_starts]), np.concatenate([times, previous[begins] + idle_us]),
+            np.concatenate([totals, ended_totals]), np.repeat([False, True], [len(times), begins.sum()]))
+    return rows, (int(starts[-1]), int(times[-1]), int(totals[-1]))
 
 
 def make_counter(idle_us: int):
-    """The state function: fold sorted occurrences, emitting one row per occurrence and per expiry.
+    """The state function: count what the watermark has passed, keep the rest waiting.
 
-    Times are kept in microseconds; the state-store timeout is set in
-    milliseconds, rounded up so that it never fires before the deadline.
+    A timeout fires when its time in milliseconds is below the watermark. It is set to
+    the earliest moment at which a waiting time or the end of the open run is settled.
     """
 
-    def fold(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        word = key[0]
-        if state.hasTimedOut:
-            total, last_us, seq = state.get
+    def rows(word, starts, times, totals, expired) -> pd.DataFrame:
+        return pd.DataFrame({"word": word, "run_start": pd.to_datetime(starts, unit="us"),
+                             "event_time": pd.to_datetime(times, unit="us"), "total": totals, "expired": expired})
+
+    def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        settled = max(state.getCurrentWatermarkMs(), 0) * 1000
+        waiting, start, last, total = state.get if state.exists else (b"", None, None, 0)
+        arrived = [] if state.hasTimedOut else [b["ts_us"].to_numpy(np.int64) for b in batches]
+        times = np.sort(np.concatenate([np.frombuffer(waiting, np.int64), *arrived]))
+        ready, later = np.split(times, [np.searchsorted(times, settled)])
+        if len(ready):
+            emitted, (start, last, total) = fold_occurrences(ready, idle_us, start, last, total)
+            yield rows(key[0], *emitted)
+        if total and last + idle_us <= settled:
+            yield rows(key[0], [start], [last + idle_us], [total], [True])
+            start, last, total = None, None, 0
+        deadlines = [int(later[0]) // 1000] if len(later) else []
+        if total:
+            deadlines.append(-(-(last + idle_us) // 1000) - 1)
+        if deadlines:
+            state.update((later.tobytes(), start, last, total))
+            state.setTimeoutTimestamp(min(deadlines))
+        elif state.exists:
             state.remove()
-            yield _emit(word, [(seq + 1, last_us + idle_us, total, True)])
-            return
-        total, last_us, seq = state.get if state.exists else (0, None, 0)
-        frames = [b for b in batches]
-        occ = pd.concat(frames) if frames else pd.DataFrame(columns=["ts_us", "partition", "offset"])
-        occ = occ.sort_values(["ts_us", "partition", "offset"], kind="mergesort")
-        if len(occ) == 0:
-            return
-        (o_seq, o_time, o_total, o_exp), (total, last_us, seq) = fold_occurrences(
-            occ["ts_us"].to_numpy(dtype=np.int64), idle_us, total, last_us, seq)
-        state.update((total, last_us, seq))
-        deadline_ms = -(-(last_us + idle_us) // 1000)
-        state.setTimeoutTimestamp(max(deadline_ms, state.getCurrentWatermarkMs() + 1))
-        yield pd.DataFrame({"word": word, "seq": o_seq, "event_time": pd.to_datetime(o_time, unit="us"),
-                            "total": o_total, "expired": o_exp})
-
-    return fold
-
-
-def running_counts(occurrences: DataFrame, key: str = "word", ts: str = "ts", idle_seconds: int = 30,
-                   watermark: str | None = None) -> DataFrame:
-    """Running total per key, emitted per occurrence; a key idle for ``idle_seconds`` expires.
-
-    ``occurrences`` has ``key``, ``ts``, ``partition`` and ``offset`` columns
-    (the last two order ties) and must be a stream (state lives in the
-    checkpoint); ``running_counts_batch`` computes the same rows for a batch
-    frame. Give ``watermark`` when the stream has none yet; a
-    stream that already carries a watermark on ``ts`` (for example from
-    de-duplication) keeps it.
-    """
-    rows = occurrences.select(F.col(key).alias("word"), F.col(ts).alias("ts"), "partition", "offset",
-                              F.unix_micros(F.col(ts)).alias("ts_us"))
-    if rows.isStreaming and watermark:
-        rows = rows.withWatermark("ts", watermark)
-    return rows.groupBy("word").applyInPandasWithState(
-        make_counter(idle_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
+    return count
 
-def close_open_keys(emitted: DataFrame, idle_seconds: int = 30) -> DataFrame:
-    """At the end of input, add the expiry row of every key whose last emission is not an expiry."""
-    last = emitted.groupBy("word").agg(F.max_by(F.struct("seq", "event_time", "total", "expired"), "seq").alias("l"))
-    tail = last.where(~F.col("l.expired")).select(
-        "word", (F.col("l.seq") + 1).alias("seq"),
-        (F.col("l.event_time") + F.make_dt_interval(secs=F.lit(idle_seconds))).alias("event_time"),
-        F.col("l.total").alias("total"), F.lit(True).alias("expired"))
-    return emitted.unionByName(tail)
 
+def running_counts(occurrences: DataFrame, idle_seconds: int = 30) -> DataFrame:
+    """The settled emissions of a stream of ``word, ts`` that carries a watermark on ``ts``."""
+    rows = occurrences.select("word", "ts", F.unix_micros("ts").alias("ts_us"))
+    return rows.groupBy("word").applyInPandasWithState(
+        make_counter(idle_seconds * 1_000_000), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
 
-def running_counts_batch(occurrences: DataFrame, key: str = "word", ts: str = "ts", idle_seconds: int = 30) -> DataFrame:
-    """The same emissions computed with windows, for checking the stateful version.
 
-    A new run of a key starts when the gap to its previous occurrence is at
-    least the idle time; totals are row numbers within a run.
+def open_runs(emitted: DataFrame) -> DataFrame:
+    """The runs among settled emissions that have not expired: ``word, run_start, ts, total``."""
+    runs = emitted.groupBy("word", "run_start").agg(
+        F.max("event_time").alias("ts"), F.max("total").alias("total"), F.bool_or("expired").alias("ended"))
+    return runs.where(~F.col("ended")).drop("ended")
+
+
+def count_runs(occurrences: DataFrame, runs: DataFrame | None = None, idle_seconds: int = 30) -> DataFrame:
+    """All emissions of a bounded table of ``word, ts``, counting on from the open ``runs``; every run ends."""
+    rows = occurrences.select("word", "ts", F.lit(1).cast("bigint").alias("n"), F.lit(None).cast("timestamp").alias("start"))
+    if runs is not None:
+        rows = rows.unionByName(runs.select("word", "ts", F.col("total").alias("n"), F.col("run_start").alias("start")))
+    # an open run comes before an occurrence at the same time
+    by_time = Window.partitionBy("word").orderBy("ts", F.col("start").isNull())
+    gap = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(by_time))
+    rows = rows.withColumn("new", F.coalesce(gap >= idle_seconds * 1_000_000, F.lit(False)).cast("int"))
+    so_far = by_time.rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("run", F.sum("new").over(so_far))
+    in_run = Window.partitionBy("word", "run").orderBy("ts", F.col("start").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.select("word", "run", "start", "ts", F.sum("n").over(in_run).alias("total"),
+                       F.first(F.coalesce("start", "ts")).over(in_run).alias("run_start"))
+    counted = rows.where(F.col("start").isNull()).select("word", "run_start", F.col("ts").alias("event_time"), "total",
+                                                         F.lit(False).alias("expired"))
+    ends = rows.groupBy("word", "run_start").agg(F.max("ts").alias("ts"), F.max("total").alias("total"))
+    return counted.unionByName(ends.select(
+        "word", "run_start", (F.col("ts") + F.make_dt_interval(secs=F.lit(idle_seconds))).alias("event_time"), "total",
+        F.lit(True).alias("expired")))
+
+
+def number_emissions(emitted: DataFrame) -> DataFrame:
+    """``word, seq, event_time, total, expired``: a key's emissions numbered from 1.
+
+    Only one row per run is put in order. Within a run the total is the number.
     """
-    o = occurrences.select(F.col(key).alias("word"), F.col(ts).alias("ts"), "partition", "offset")
-    w = Window.partitionBy("word").orderBy("ts", "partition", "offset")
-    o = o.withColumn("prev", F.lag("ts").over(w))
-    gap = (F.unix_micros("ts") - F.unix_micros("prev")) >= idle_seconds * 1_000_000
-    o = o.withColumn("new_run", F.coalesce(gap, F.lit(False)).cast("int"))
-    o = o.withColumn("run", F.sum("new_run").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    o = o.withColumn("total", F.row_number().over(Window.partitionBy("word", "run").orderBy("ts", "partition", "offset")))
-    occ = o.select("word", "run", F.col("ts").alias("event_time"), F.col("total").cast("bigint"), F.lit(False).alias("expired"),
-                   F.lit(0).alias("kind"), "partition", "offset")
-    ends = o.groupBy("word", "run").agg(F.max("ts").alias("last"), F.max("total").alias("total"))
-    exp = ends.select("word", "run", (F.col("last") + F.make_dt_interval(secs=F.lit(idle_seconds))).alias("event_time"),
-                      F.col("total").cast("bigint"), F.lit(True).alias("expired"), F.lit(1).alias("kind"),
-                      F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"))
-    allrows = occ.unionByName(exp)
-    seq = F.row_number().over(Window.partitionBy("word").orderBy("run", "kind", "event_time", "partition", "offset"))
-    return allrows.select("word", seq.cast("bigint").alias("seq"), "event_time", "total", "expired")
+    runs = emitted.groupBy("word", "run_start").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("word").orderBy("run_start").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.select("word", "run_start", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    seq = F.col("before") + F.col("total") + F.col("expired").cast("int")
+    return emitted.join(runs, ["word", "run_start"]).select("word", seq.alias("seq"), "event_time", "total", "expired")

@@ -1,8 +1,15 @@
+import datetime as dt
+import itertools
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lumen.plans import streams as st
-from lumen.streaming.state import running_counts_batch
+from lumen.sources.tables import load, topic
+from lumen.streaming.sinks import StreamRun
+from lumen.streaming.state import fold_occurrences
 from tests.helpers import assert_matches_sql, assert_same_rows, duck
 
 CASES = [
@@ -38,58 +45,60 @@ def test_keyword_windows_with_a_word_that_occurs(spark, data_dir):
     assert_matches_sql(out, data_dir, st.KEYWORD_WINDOW_LINES_SQL_TEMPLATE.format(keyword=word))
 
 
-def test_running_count_state_matches_windows(spark, data_dir):
-    from lumen.sources.tables import topic
-    from lumen.functions.text import space_tokens
-    got = st.stream_word_running_count(spark, data_dir)
-    r = topic(spark, data_dir, "lines")
-    occ = r.select(F.explode(space_tokens("value")).alias("word"), "ts", "partition", "offset")
-    want = running_counts_batch(occ)
-    assert_same_rows([tuple(x) for x in got.collect()], [tuple(x) for x in want.collect()])
-
-
-def test_running_count_small_case(spark):
-    import datetime as dt
-    t0 = dt.datetime(2024, 3, 1)
-    # made-up word occurrences: 'a' at 0 s, 10 s and 50 s (a 40-second gap), 'b' once
-    rows = [("a", t0, 0, 1), ("a", t0 + dt.timedelta(seconds=10), 0, 2), ("a", t0 + dt.timedelta(seconds=50), 0, 3),
-            ("b", t0 + dt.timedelta(seconds=5), 1, 1)]
-    df = spark.createDataFrame(rows, "word string, ts timestamp, partition int, offset long")
-    out = running_counts_batch(df).orderBy("word", "seq").collect()
-    a = [(r.seq, r.total, r.expired) for r in out if r.word == "a"]
-    assert a == [(1, 1, False), (2, 2, False), (3, 2, True), (4, 1, False), (5, 1, True)]
-    exp = [r.event_time for r in out if r.word == "a" and r.expired]
-    assert exp == [t0 + dt.timedelta(seconds=40), t0 + dt.timedelta(seconds=80)]
-
-
-def test_vectorised_fold_matches_a_plain_loop():
-    import random
-
-    import numpy as np
-
-    from lumen.streaming.state import fold_occurrences
-
-    def loop(ts, idle, total, last, seq):
-        out = []
-        for t in ts:
-            if last is not None and t - last >= idle:
-                seq += 1
-                out.append((seq, last + idle, total, True))
+def count_in_a_loop(occurrences, idle=dt.timedelta(seconds=30)):
+    """(word, seq, time, total, expired) for pairs of word and time, one occurrence after the other."""
+    out = []
+    for word, group in itertools.groupby(sorted(occurrences), key=lambda o: o[0]):
+        seq = total = 0
+        last = None
+        for _, ts in [*group, (word, dt.datetime.max)]:
+            if last is not None and ts - last >= idle:
+                seq, out = seq + 1, [*out, (word, seq + 1, last + idle, total, True)]
                 total = 0
-            total += 1
-            seq += 1
-            out.append((seq, t, total, False))
-            last = t
-        return out, (total, last, seq)
-
+            if ts != dt.datetime.max:
+                seq, total, last = seq + 1, total + 1, ts
+                out.append((word, seq, ts, total, False))
+    return out
+
+
+def in_legs(spark, data_dir, folder, job):
+    """Run ``job`` on a log that lands in three parts, stopping after each; half of the records land 100 minutes late."""
+    log = load(spark, data_dir, "topic_records")
+    landed = F.col("ts") + F.when(F.col("offset") % 2 == 0, F.expr("INTERVAL 100 MINUTES")).otherwise(F.expr("INTERVAL 0 MINUTES"))
+    first, last = log.agg(F.min("ts"), F.max("ts")).first()
+    cuts = [dt.datetime.min.replace(year=1900), first + (last - first) / 3, first + (last - first) * 2 / 3, dt.datetime(9000, 1, 1)]
+    run = StreamRun(spark, "legs", root=f"{folder}/run")
+    for start, end in itertools.pairwise(cuts):
+        part = log.where((landed >= F.lit(start)) & (landed < F.lit(end)))
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/topic_records.parquet")
+        out = job(spark, str(folder), run=run)
+    return out
+
+
+@pytest.mark.parametrize("job,sql", [
+    (st.tweet_stream_parse, st.TWEET_STREAM_PARSE_SQL), (st.tweet_archive, st.TWEET_ARCHIVE_SQL),
+    (st.stream_to_cells, st.STREAM_TO_CELLS_SQL), (st.sensor_daily_stats, st.SENSOR_DAILY_STATS_SQL)],
+    ids=lambda x: getattr(x, "__name__", ""))
+def test_restarted_jobs_neither_lose_nor_repeat_rows(spark, data_dir, tmp_path, job, sql):
+    assert_matches_sql(in_legs(spark, data_dir, tmp_path, job), data_dir, sql, digits=8)
+
+
+@pytest.mark.parametrize("legs", [False, True])
+def test_running_count_equals_a_plain_loop(spark, data_dir, tmp_path, legs):
+    job = st.stream_word_running_count
+    got = in_legs(spark, data_dir, tmp_path, job) if legs else job(spark, data_dir)
+    lines = topic(spark, data_dir, "lines").select("value", "ts").collect()
+    want = count_in_a_loop((w, r.ts) for r in lines for w in (r.value or "").split(" ") if w)
+    assert_same_rows([tuple(r) for r in got.collect()], want)
+
+
+def test_fold_goes_on_from_the_open_run():
     rng = random.Random(1)
-    for _ in range(2000):
-        n = rng.randint(1, 12)
-        ts = np.array(sorted(rng.randint(0, 200) for _ in range(n)), dtype=np.int64)
-        has_state = rng.random() < 0.5
-        last = int(ts[0]) - rng.randint(0, 60) if has_state else None
-        total = rng.randint(1, 5) if has_state else 0
-        seq = rng.randint(0, 9) if has_state else 0
-        (a, b, c, d), state = fold_occurrences(ts, 30, total, last, seq)
-        want, want_state = loop(ts.tolist(), 30, total, last, seq)
-        assert list(zip(a.tolist(), b.tolist(), c.tolist(), d.tolist())) == want and state == want_state
+    for _ in range(500):
+        times = np.array(sorted(rng.randint(0, 300) for _ in range(rng.randint(2, 12))), dtype=np.int64)
+        cut = rng.randint(1, len(times) - 1)
+        whole, end = fold_occurrences(times, 30, None, None, 0)
+        a, run = fold_occurrences(times[:cut], 30, None, None, 0)
+        b, same_end = fold_occurrences(times[cut:], 30, *run)
+        assert end == same_end
+        assert sorted(zip(*whole)) == sorted([*zip(*a), *zip(*b)])
