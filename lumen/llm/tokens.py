@@ -12,7 +12,7 @@ stored ids. Texts with other spacing are encoded whole.
 
 from __future__ import annotations
 
-import hashlib
+import base64
 import os
 from collections.abc import Iterator
 from functools import lru_cache
@@ -29,6 +29,8 @@ STORED_WORDS = 600_000
 SLICE_CHARS = 2_000_000
 WORDS_PER_CALL = 64
 PUNCTUATION = ".,;:!?"
+#: How a rank file's vocabulary splits a text before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -144,6 +146,28 @@ def codec(vocabulary: bytes) -> ByteLevelCodec:
     return ByteLevelCodec(vocabulary)
 
 
+class RankEncoder:
+    """Encodes one text at a time from a rank file, in about half the time of ``ByteLevelCodec``.
+
+    The split pattern cannot match runs of millions of blanks. Texts with such a
+    run are encoded from ``vocabulary``, which has the same ids.
+    """
+
+    def __init__(self, ranks: bytes, vocabulary: bytes):
+        import tiktoken
+
+        pairs = (line.split() for line in ranks.splitlines() if line)
+        self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, special_tokens={},
+                                          mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+        self.vocabulary = vocabulary
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            return np.frombuffer(codec(self.vocabulary).encode([text])[0], "<u4")
+
+
 def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", folder: str | None = None,
                       vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """``doc_id, n_tokens, ids, decoded`` for every row: packed 32-bit ids and the bytes they stand for.

@@ -19,7 +19,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.tokens import codec, read_vocabulary, slices
+from lumen.llm.tokens import RankEncoder, read_vocabulary, slices
 from lumen.session import cut_lineage
 
 ROUNDS = 4
@@ -49,18 +49,19 @@ def permuted(numbers: np.ndarray, n: int, key: int) -> np.ndarray:
 
 
 def token_sequences(docs: DataFrame, text_col: str = "text", length: int = 1024, end_id: int = 50256, folder: str | None = None,
-                    vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
+                    ranks: str = "byte_bpe_50k.tiktoken", vocabulary: str = "byte_bpe_50k.json") -> DataFrame:
     """The documents' ids in one stream per input partition, cut every ``length`` ids: ``packed, n_tokens, ids_crc32``.
 
     ``end_id`` follows each document and fills up a partition's last sequence.
     Ids take two bytes, little-endian, and are compressed in ``packed`` for the
-    way to their shard. ``n_tokens`` does not count the filling.
+    way to their shard. ``n_tokens`` does not count the filling. ``ranks`` and
+    ``vocabulary`` hold the same ids for two libraries, see ``RankEncoder``.
     """
-    data, width = read_vocabulary(vocabulary, folder), 2 * length
+    files, width = (read_vocabulary(ranks, folder), read_vocabulary(vocabulary, folder)), 2 * length
     end = np.array([end_id], "<u2").tobytes()
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        coder, packer, rest = codec(data), zstandard.ZstdCompressor(3, write_content_size=True), b""
+        coder, packer, rest = RankEncoder(*files), zstandard.ZstdCompressor(5, write_content_size=True), b""
 
         def rows(stream: bytes) -> pd.DataFrame:
             records = [stream[i:i + width] for i in range(0, len(stream), width)]
@@ -70,7 +71,7 @@ def token_sequences(docs: DataFrame, text_col: str = "text", length: int = 1024,
 
         for frame in frames:
             for part in slices(frame["text"].tolist()):
-                stream = rest + b"".join(np.frombuffer(ids, "<u4").astype("<u2").tobytes() + end for ids in coder.encode(part))
+                stream = rest + b"".join(coder.encode(text).astype("<u2").tobytes() + end for text in part)
                 whole = len(stream) // width * width
                 rest = stream[whole:]
                 if whole:
@@ -78,7 +79,7 @@ def token_sequences(docs: DataFrame, text_col: str = "text", length: int = 1024,
         if rest:
             yield rows(rest)
 
-    if end_id >= 1 << 16 or codec(data).tokenizer.get_vocab_size() > 1 << 16:
+    if end_id >= 1 << 16 or RankEncoder(*files).encoding.max_token_value >= 1 << 16:
         raise ValueError("the vocabulary does not fit two bytes an id")
     return docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).mapInPandas(cut, "packed binary, n_tokens long, ids_crc32 long")
 
