@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.feature import MinMaxScaler, PolynomialExpansion, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import MinMaxScaler, PolynomialExpansion, SQLTransformer, StringIndexer, VectorAssembler, VectorIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -184,15 +184,18 @@ def flight_split_sensitivity(spark: SparkSession, data_dir: str, fractions=(0.1,
 # ---------------------------------------------------------------- decision tree pipeline
 
 def tree_pipeline() -> Pipeline:
-    """Seven stages: label, carrier index, numeric assembly, min-max scaling, final assembly, tree."""
+    """Seven stages: label, carrier index, numeric assembly, min-max scaling, final assembly, vector indexing, tree.
+
+    The vector indexer tells the tree which features are categories: those with at most 32 values.
+    """
     return Pipeline(stages=[
         SQLTransformer(statement="SELECT *, CAST(arr_delay > 15 AS DOUBLE) AS label FROM __THIS__"),
         StringIndexer(inputCol="carrier", outputCol="carrier_idx", stringOrderType="frequencyDesc", handleInvalid="keep"),
         VectorAssembler(inputCols=NUMERIC, outputCol="numeric"),
         MinMaxScaler(inputCol="numeric", outputCol="numeric_scaled"),
-        VectorAssembler(inputCols=["numeric_scaled", "carrier_idx"], outputCol="features"),
+        VectorAssembler(inputCols=["numeric_scaled", "carrier_idx"], outputCol="assembled"),
+        VectorIndexer(inputCol="assembled", outputCol="features", maxCategories=32, handleInvalid="keep"),
         DecisionTreeClassifier(featuresCol="features", labelCol="label", maxDepth=5, seed=42, maxBins=64),
-        SQLTransformer(statement="SELECT * FROM __THIS__"),
     ])
 
 
@@ -216,7 +219,7 @@ def flight_tree_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranked feature importances of the tree, its tree count and its rules as text."""
     model, _ = fitted_tree(spark, data_dir)
-    tree = model.stages[5]
+    tree = model.stages[-1]
     names = NUMERIC + ["carrier"]
     imp = tree.featureImportances.toArray().tolist()
     order = sorted(range(len(names)), key=lambda i: (-imp[i], names[i]))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lumen.operators.extract import extract
+from lumen.operators.extract import Element, extract, records
 from lumen.sources.tables import load
 
 
@@ -14,7 +14,7 @@ def pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per page: text of its first <title> and first <h1>, NULL when absent."""
-    return extract(pages(spark, data_dir), "fields")
+    return records(pages(spark, data_dir), {"title": Element("title"), "heading": Element("h1")}).drop("seq")
 
 
 def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def page_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_list_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per navigation list item with its text and the absolute URL of its link."""
-    return extract(pages(spark, data_dir), "list_items")
+    items = records(pages(spark, data_dir), {"text": Element("li"), "link": Element("a", take="href")}, each=Element("li", within="nav"))
+    return items.select("page_id", "seq", "text", items.link.alias("url"))
 
 
 def page_clean_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,5 @@
 import html
+import itertools
 import re
 
 import pytest
@@ -38,8 +39,27 @@ def test_stock_quotes_against_regex(spark, odd_dir):
 
 
 def test_stock_changes(spark, data_dir):
-    rows = dc.stock_open_changes(spark, data_dir).collect()
-    assert rows and all(r.difference is None or r.difference == r.open_price - (r.open_price - r.difference) for r in rows)
+    by_stock = {}
+    for r in sorted(dc.stock_quotes(spark, data_dir).collect(), key=lambda r: (r.publish_date, r.stock_id)):
+        by_stock.setdefault(r.stock_name, []).append((r.stock_id, r.open_price))
+    want = {}
+    for quotes in by_stock.values():
+        want[quotes[0][0]] = (None, None)
+        for (_, before), (key, now) in itertools.pairwise(quotes):
+            known = before is not None and now is not None
+            want[key] = (now - before if known else None, pytest.approx(now / before - 1) if known and before else None)
+    got = {r.stock_id: (r.difference, r.pct_change) for r in dc.stock_open_changes(spark, data_dir).collect()}
+    assert got == want
+
+
+def test_rss_media_prefix_is_the_feeds_own(spark, tmp_path):
+    # a made-up feed that binds the media namespace to a prefix of its own and keeps blanks around a date
+    feed = ('<rss xmlns:m="http://search.yahoo.com/mrss/"><channel><item><guid>1</guid><pubDate> today </pubDate>'
+            '<m:content url="http://s.example/1.png"/></item></channel></rss>')
+    spark.createDataFrame([("feeds/a.xml", "rss", feed)], "file_name string, format string, content string").write.parquet(
+        f"{tmp_path}/raw_files.parquet")
+    [item] = dc.rss_items(spark, str(tmp_path)).collect()
+    assert (item.guid, item.pub_date, item.media_url) == ("1", " today ", "http://s.example/1.png")
 
 
 def test_rss_items_against_regex(spark, data_dir):
@@ -76,14 +96,37 @@ def test_html_parsing_odd_markup():
     page = ('<html><head><title> A &amp; B </title><script>var s="<h1>no</h1>";</script></head><body><nav><ul>'
             '<li><a href="/x/y">One</a></li><li><a href="z">Two</a></li></ul></nav><!-- <h1>hidden</h1> -->'
             '<div class="ad">Buy</div><h1>Real <b>head</b></h1><p>Para one<p>Para two</p><footer>foot</footer></body></html>')
-    assert ex.page_fields_rows(1, "http://s.example/a/b", page) == [(1, "http://s.example/a/b", "A & B", "Real head")]
+    root = ex.parse_html(page)
+    assert [ex.Element(tag).value(root, None) for tag in ("title", "h1", "h2")] == ["A & B", "Real head", None]
     links = ex.link_rows(1, "http://s.example/a/b", page)
     assert [(l[2], l[4], l[5]) for l in links] == [("One", "http://s.example/x/y", "y"), ("Two", "http://s.example/a/z", "z")]
-    assert [r[2] for r in ex.list_item_rows(1, "http://s.example/a/", page)] == ["One", "Two"]
+    assert ex.Element("li", within="nav", every=True).value(root, None) == ["One", "Two"]
     assert ex.clean_text_rows(1, "u", page)[0][2] == "Real head Para one Para two"
 
 
+def test_records_with_own_selectors(spark):
+    # a made-up listing: two reviews with ratings, the second without an author, and a link to the next page
+    page = ('<div class="review big" id="r1"><b class="who">Ann</b><dl><dt>Food</dt><dd>4</dd><dt>Room</dt><dd>5</dd></dl></div>'
+            '<div class="review" id="r2"><dl><dt>Food</dt><dd>1</dd></dl></div><a rel="next" href="?page=2">more</a>')
+    df = spark.createDataFrame([(7, "http://s.example/list", page), (8, None, None)], "page_id long, url string, html string")
+    reviews = ex.records(df, {"id": ex.Element(take="id"), "author": ex.Element(where={"class": "who"}),
+                              "keys": ex.Element("dt", every=True), "marks": ex.Element("dd", every=True)},
+                         each=ex.Element("div", where={"class": "review"}))
+    got = reviews.select("page_id", "seq", "id", "author", F.map_from_arrays("keys", "marks")).collect()
+    assert [tuple(r) for r in got] == [(7, 1, "r1", "Ann", {"Food": "4", "Room": "5"}), (7, 2, "r2", None, {"Food": "1"})]
+    following = ex.records(df, {"next": ex.Element("a", where={"rel": "next"}, take="href")})
+    assert [(r.page_id, r.next) for r in following.collect()] == [(7, "http://s.example/list?page=2"), (8, None)]
+
+
+def test_page_links_against_regex(spark, data_dir):
+    got = {}
+    for r in pages.page_links(spark, data_dir).orderBy("page_id", "seq").collect():
+        got.setdefault(r.page_id, []).append(r.href)
+    for key, page in duck(data_dir).sql("SELECT page_id, html FROM pages").fetchall():
+        visible = re.sub(r"(?is)<!--.*?-->|<(script|style)\b.*?</\1>", "", page)
+        assert got.get(key, []) == [html.unescape(h) for h in re.findall(r"""(?i)<a\s[^>]*?href=["']([^"']*)""", visible)]
+
+
 def test_page_jobs_run(spark, data_dir):
-    assert pages.page_links(spark, data_dir).count() > 0
     assert pages.page_list_items(spark, data_dir).where(F.col("url").isNull()).count() == 0
     assert pages.page_clean_text(spark, data_dir).where(F.col("text").contains("<")).count() == 0
