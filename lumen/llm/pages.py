@@ -1,12 +1,13 @@
 """Main text of a web page by the distribution of text over its lines.
 
 Markup is stripped so that each block element becomes one line. The lengths of
-the lines are summed over a sliding window: where the sum surges the article
-begins, and where it dives it ends. Parts that by their element, class or role
-are not article text (menus, footers, adverts, forms, comments) hold no length.
-The short lines at the article's edges carry little length themselves, so the
-region found is widened to the element that encloses it, when the page marks
-one as its article.
+the lines are summed over a sliding window: where the sum first surges the
+article begins, and where it last dives it ends. Whatever lies between, such as
+a list or a dialogue of short lines, belongs to it. Parts that by their element,
+class or role are not article text (menus, footers, adverts, forms, comments)
+hold no length. The short lines at the article's edges carry little length
+themselves, so the region found is widened to the element that the page marks as
+its article, when that element holds most of the region's text.
 """
 
 from __future__ import annotations
@@ -31,6 +32,8 @@ NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"'
 CLUTTER_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav|navigation|navbar
     |menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|share|social|related|recommended|comments?|respond|replies|disqus|pagination|search|login|contentinfo|complementary)(?:$|[\s_-])""", re.I | re.X)
 WINDOW = 3
+#: Characters in a window of lines that are always dense enough for prose, however long other paragraphs are.
+DENSE = 150
 
 
 def is_clutter(name: str, attributes: str) -> bool:
@@ -95,23 +98,31 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     return lines
 
 
+def text_region(lengths: np.ndarray) -> tuple[int, int]:
+    """The lines from the first surge to the last dive, as a half-open range.
+
+    A window is dense from the length of line that half of the page's text
+    reaches, so that many short lines do not lower the limit.
+    """
+    if len(lengths) <= WINDOW:
+        return 0, len(lengths)
+    longest = np.sort(lengths)[::-1]
+    typical = longest[np.searchsorted(np.cumsum(longest), lengths.sum() / 2)]
+    dense = np.flatnonzero(np.convolve(lengths, np.ones(WINDOW), "valid") >= min(typical, DENSE))
+    return int(dense[0]), int(dense[-1]) + WINDOW
+
+
 def main_text(html: str | None) -> str:
     """The page's article, its blocks joined by one space; empty if the page has no text."""
     lines = page_lines(html or "")
     if not lines:
         return ""
-    lengths = np.array([len(text) for text, _ in lines], float)
-    sums = np.convolve(lengths, np.ones(WINDOW), "same") if len(lines) >= WINDOW else np.full(len(lines), lengths.sum())
-    dense = sums >= max(lengths.sum() / len(lines), 1.0)
-    edges = np.flatnonzero(np.diff(np.r_[False, dense, False].astype(int)))
-    surges, dives = edges[::2], edges[1::2]
-    totals = np.r_[0.0, np.cumsum(lengths)]
-    best = int(np.argmax(totals[dives] - totals[surges]))
-    first, last = int(surges[best]), int(dives[best])
-    inside = [number for _, number in lines[first:last]]
-    weight = {n: sum(len(t) for t, m in lines[first:last] if m == n) for n in set(inside) if n}
-    if weight:
-        chosen = max(weight, key=weight.get)
+    first, last = text_region(np.array([len(text) for text, _ in lines], float))
+    weight: dict[int, int] = {}
+    for text, number in lines[first:last]:
+        weight[number] = weight.get(number, 0) + len(text)
+    chosen = max(weight, key=weight.get)
+    if chosen and 2 * weight[chosen] > sum(weight.values()):
         return " ".join(text for text, number in lines if number == chosen)
     return " ".join(text for text, _ in lines[first:last])
 
