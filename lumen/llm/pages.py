@@ -31,6 +31,8 @@ ARTICLE = {"article", "main"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
 CLUTTER_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav|navigation|navbar
     |menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|share|social|related|recommended|comments?|respond|replies|disqus|pagination|search|login|contentinfo|complementary)(?:$|[\s_-])""", re.I | re.X)
+#: The rest of a class like "no-sidebar" or "has-left-menu" tells about the page around the element, not what the element is.
+ABOUT_PAGE = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with)[_-]\S*", re.I)
 WINDOW = 3
 #: Characters in a window of lines that are always dense enough for prose, however long other paragraphs are.
 DENSE = 150
@@ -39,7 +41,8 @@ DENSE = 150
 def is_clutter(name: str, attributes: str) -> bool:
     if name in CLUTTER:
         return True
-    return name not in ARTICLE and name not in ("html", "body") and any(CLUTTER_NAME.search("".join(m)) for m in NAMED.findall(attributes))
+    return name not in ARTICLE and name not in ("html", "body") and any(
+        CLUTTER_NAME.search(ABOUT_PAGE.sub(" ", "".join(m))) for m in NAMED.findall(attributes))
 
 
 def _closings(tags: list[re.Match]) -> dict[int, int]:
@@ -57,14 +60,64 @@ def _closings(tags: list[re.Match]) -> dict[int, int]:
     return closed
 
 
+def _wrappers(html: str, tags: list[re.Match], closed: dict[int, int]) -> set[int]:
+    """Opening tags that look like clutter by their names, or are forms, but hold the page's article.
+
+    Each piece of text counts for the innermost such element around it. The
+    article is where most text of an article element lies, unless more text stands
+    around that place; without article elements, it is where most text lies.
+    """
+    parents, opened, text, marked = [0], [-1], [0], [0]
+    around = [(len(tags), 0)]
+    article_end, article_in, hidden_until, at = -1, 0, -1, 0
+    for i, tag in enumerate(tags):
+        inner = around[-1][1]
+        if i > hidden_until:
+            size = len(html[at:tag.start()].strip())
+            text[inner] += size
+            if i <= article_end and inner == article_in:
+                marked[inner] += size
+        at = tag.end()
+        while i >= around[-1][0]:
+            around.pop()
+        name = (tag[3] or "").lower()
+        if i <= hidden_until or not name or tag[2]:
+            continue
+        if is_clutter(name, tag[4]):
+            if i not in closed or name in CLUTTER - {"form"}:
+                hidden_until = closed.get(i, i + 1 if name not in VOID else i)
+                continue
+            parents.append(around[-1][1])
+            opened.append(i)
+            text.append(0)
+            marked.append(0)
+            around.append((min(closed[i], around[-1][0]), len(opened) - 1))
+        elif name in ARTICLE and i > article_end:
+            article_end, article_in = closed.get(i, len(tags)), around[-1][1]
+    if hidden_until < len(tags):
+        text[0] += len(html[at:].strip())
+    most = max(marked)
+    best = outer = marked.index(most) if most else text.index(max(text))
+    while most and outer:
+        outer = parents[outer]
+        if text[outer] > most:
+            best, most = outer, text[outer]
+    found = set()
+    while best:
+        found.add(opened[best])
+        best = parents[best]
+    return found
+
+
 def page_lines(html: str) -> list[tuple[str, int]]:
     """The text of each block in page order, with the number of the article element around it (0: none).
 
-    Clutter is left out. A clutter element that is never closed ends at the next
+    Clutter is left out, but never an element that holds the page's article. A clutter element that is never closed ends at the next
     tag, except that an unclosed ``header`` or the like cannot hide the rest of the page.
     """
     tags = list(MARKUP.finditer(html))
     closed = _closings(tags)
+    wrappers = _wrappers(html, tags, closed)
     lines, pieces = [], []
     article, article_end, n_articles, hidden_until, at = 0, -1, 0, -1, 0
 
@@ -86,7 +139,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
         if i == article_end:
             article, article_end = 0, -1
         if not tag[2]:
-            if is_clutter(name, tag[4]):
+            if i not in wrappers and is_clutter(name, tag[4]):
                 end_line()
                 hidden_until = closed.get(i, i + 1 if name not in VOID else i)
             elif name in ARTICLE and not article:
