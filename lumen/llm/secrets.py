@@ -17,6 +17,14 @@ from lumen.session import cut_lineage
 
 ASSIGNMENT = r"""(?i:(?:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 
+#: A key file from its first line to its END line. If that is missing, the key ends with its lines of
+#: base64, of which only the last may be short. Line ends can be spelled as in source code or JSON.
+KEY_NAME = r"(?:[A-Z]{2,12} )?PRIVATE KEY(?: BLOCK)?-----"
+LINE_END = r"(?:\s|\\[nr])"
+PRIVATE_KEY = (rf"-----BEGIN {KEY_NAME}(?:(?:[^-]++|-(?!----))*+-----END {KEY_NAME}"
+               rf"|(?:{LINE_END}++[A-Za-z][A-Za-z-]*+:\x20[^\r\n\\]*+)*+(?:{LINE_END}++[A-Za-z0-9+/]{{20,}}+={{0,2}}+)++"
+               rf"(?:(?:\r?\n|\\n)[A-Za-z0-9+/]++={{0,2}}+(?=\x20*+(?:[\r\n\\\"']|\z)))?+|)")
+
 #: Assigned credentials, cloud access keys and long hex strings.
 BASE_RULES = [
     Rule("assign", ASSIGNMENT, test=lambda v: F.length(F.regexp_extract(v, ASSIGNMENT, 1)) >= 12),
@@ -27,8 +35,8 @@ BASE_RULES = [
 MARKED_RULES = [
     Rule("jwt", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{8,}+", "eyJ"),
     Rule("access_token", r"gh[opsur]_[A-Za-z0-9]{36,}+", "gh"),
-    Rule("private_key", r"-----BEGIN (?:[A-Z]{2,12} )?PRIVATE KEY-----", "PRIVATE KEY"),
-    Rule("url_password", r"://[^\s:/@]{1,64}+:[^\s:/@]{3,64}+@", "://"),
+    Rule("private_key", PRIVATE_KEY, "PRIVATE KEY", version=2),
+    Rule("url_password", r"://[^\s:/@]++:[^\s:/@]{3,}+@", "://", version=2),
 ]
 RULES = BASE_RULES + MARKED_RULES
 
