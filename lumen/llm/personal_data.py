@@ -11,6 +11,19 @@ from lumen.llm.spans import Rule, add_spans, digits, masked
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 
+#: Length of an account number by country. It tells where a number with blanks ends and the next word begins.
+ACCOUNT_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+#: Single blanks may stand between the characters. Numbers of other countries, or of another length, are found without blanks.
+ACCOUNT = (r"(?<![A-Z0-9])(?=[A-Z]{2}\x20?[0-9])(?:" + "|".join(rf"(?:{'|'.join(names.split())})(?:\x20?[0-9]){{2}}(?:\x20?[A-Z0-9]){{{n - 4}}}(?![A-Z0-9])"
+                                          for n, names in ACCOUNT_LENGTHS.items())
+           + r"|[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Z0-9]))")
+
+
 def luhn_valid(number: Column) -> Column:
     """Whether a string of digits passes the Luhn check."""
     def digit(i: Column) -> Column:
@@ -45,7 +58,7 @@ BASE_RULES = [
 #: Bank accounts need no context. National phone numbers look like many other numbers, so only
 #: those with a telling word before them reach the threshold.
 CONTEXT_RULES = [
-    Rule("iban", r"(?<![A-Z0-9])[A-Z]{2}[0-9]{2}[A-Z0-9]{11,30}+(?![A-Z0-9])", test=iban_valid, score=0.9, context=r"(?i)\b(?:iban|account|konto|cuenta|compte)\b"),
+    Rule("iban", ACCOUNT, test=lambda v: iban_valid(F.replace(v, F.lit(" "), F.lit(""))), score=0.9, context=r"(?i)\b(?:iban|account|konto|cuenta|compte)\b"),
     Rule("local_phone", r"(?<![0-9+])0[0-9]{1,4}[ /-][0-9]{3,4}[ -]?[0-9]{3,5}(?![0-9])", test=lambda v: F.length(digits(v)).between(9, 12),
          score=0.2, context=r"(?i)\b(?:tel|phone|call|fax|mobile|telefon|teléfono|téléphone)\b"),
 ]
