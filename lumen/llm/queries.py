@@ -1,12 +1,13 @@
-"""The corpus operators applied to the stored tables ``documents`` and ``pages``."""
+"""The corpus operators applied to the stored tables ``documents``, ``labels``, ``pages`` and ``embeddings``."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lumen.llm import exact_dedup, packing, pages, personal_data, quality, secrets, similarity, tokens, url_filter
+from lumen.llm import exact_dedup, packing, pages, personal_data, quality, quality_model, secrets, similarity, tokens, url_filter, whitening
 from lumen.llm import training_order as order
+from lumen.llm import vector_codes as compression
 from lumen.llm.spans import of_kinds, span_list
 from lumen.session import scratch_path
 from lumen.sources.tables import load
@@ -72,3 +73,27 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of similar documents that each document belongs to."""
     return similarity.similar_groups(load(spark, data_dir, "documents"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding as one byte per part, with what the compression loses."""
+    coded, books = compression.compress_vectors(load(spark, data_dir, "embeddings"))
+    return compression.with_label_error(coded).select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+                                                      F.lit(compression.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is of good quality, learned from the labelled ones."""
+    return quality_model.quality_scores(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per embedding and principal component.
+
+    ``deviation`` is NULL where it does not fit 64 bits, which takes some ten million distinct vectors.
+    """
+    rows, model, error = whitening.whiten_vectors(load(spark, data_dir, "embeddings"), offset=1_000_000)
+    explained = F.lit(model.explained.tolist()).cast("array<double>")
+    return rows.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"))
