@@ -18,6 +18,7 @@ from lumen.session import cut_lineage
 #: White space that does not count when two texts are compared.
 BLANKS = " \t\n\x0b\f\r"
 KEYS = ["_text_id", "_text_digest", "_text_points"]
+WINNER = ["_winner_id", "_winner_digest", "_winner_points", "_winner_group"]
 
 
 def text_digest(text: Column) -> Column:
@@ -63,10 +64,19 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                           support: float = 0.001) -> DataFrame:
     """The rows of ``docs`` that stay, with the input's own columns.
 
-    Rows with the same id, text and length are repeats; one of them stays.
+    Rows with the same id, text and length are repeats; one of them stays. The
+    other copies of very frequent texts go before any text is shuffled.
     """
     groups = duplicate_groups(docs, id_col, text_col, support).where("kept")
-    winners = groups.select(F.col("doc_id").alias("w_id"), F.col("text_sha256").alias("w_digest"), F.col("n_points").alias("w_points"))
+    winners = cut_lineage(groups.select("doc_id", "text_sha256", "n_points", "group_size").toDF(*WINNER))
+    n_rows = winners.agg(F.sum(WINNER[3])).first()[0] or 0
+    # fewer than 1 / support rows
+    hot = winners.where(F.col(WINNER[3]) > support * n_rows).select(*[F.col(c).alias(f"{c}_hot") for c in WINNER[:3]])
     keyed = docs.select(*[docs[c] for c in docs.columns], *_keys(docs, id_col, text_col))
-    same = (F.col(KEYS[0]).eqNullSafe(F.col("w_id")) & (F.col(KEYS[1]) == F.col("w_digest")) & (F.col(KEYS[2]) == F.col("w_points")))
-    return keyed.join(winners, same, "left_semi").dropDuplicates(KEYS).drop(*KEYS)
+
+    def same(side: DataFrame) -> Column:
+        key, digest, points = (side[c] for c in side.columns[:3])
+        return F.col(KEYS[0]).eqNullSafe(key) & (F.col(KEYS[1]) == digest) & (F.col(KEYS[2]) == points)
+
+    rest = keyed.join(F.broadcast(hot), F.col(KEYS[1]) == hot[hot.columns[1]], "left").where(hot[hot.columns[1]].isNull() | same(hot)).drop(*hot.columns)
+    return rest.join(winners, same(winners), "left_semi").dropDuplicates(KEYS).drop(*KEYS)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lumen.operators.graph import connected_components
-from lumen.session import cut_lineage
+from lumen.session import cut_lineage, discard
 
 WORDS = 5
 PERCENT = 80
@@ -174,6 +174,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     late = _similar(_pairs_between_groups(postings, groups, percent), sets, percent)
     if not late.isEmpty():
         groups = cut_lineage(connected_components(links.unionByName(late), "a", "b"))
+    discard(sets, postings, links, late)
 
     first = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")
     rows = sketches.select("row", "doc_id", "text_key", "n", "digest")
@@ -188,7 +189,7 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = WORDS, percent: int = PERCENT) -> DataFrame:
     """One document of each group of similar ones, with the input's own columns. Rows with the same id and text are repeats, of which one stays."""
-    kept = similar_groups(docs, id_col, text_col, words, percent).where("kept").select(F.col("doc_id").alias("w_id"), F.col("text_key").alias("w_key"))
+    kept = similar_groups(docs, id_col, text_col, words, percent).where("kept").select(F.col("doc_id").alias("_kept_id"), F.col("text_key").alias("_kept_key"))
     keyed = docs.select(*[docs[c] for c in docs.columns], docs[id_col].alias("_near_id"), F.xxhash64(F.coalesce(docs[text_col], F.lit(""))).alias("_near_key"))
-    same = F.col("_near_id").eqNullSafe(F.col("w_id")) & (F.col("_near_key") == F.col("w_key"))
+    same = F.col("_near_id").eqNullSafe(F.col("_kept_id")) & (F.col("_near_key") == F.col("_kept_key"))
     return keyed.join(kept, same, "left_semi").dropDuplicates(["_near_id", "_near_key"]).drop("_near_id", "_near_key")

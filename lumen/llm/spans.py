@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SPAN = "array<struct<start:int,end:int,rank:int,kind:string,value:string,score:double>>"
+#: Sorting compares the fields in this order.
+SPAN = "array<struct<start:int,rank:int,end:int,kind:string,value:string,score:double>>"
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def _located(text: Column, matches: Column, rule: Rule, rank: int, min_score: fl
         if rule.context:
             near = F.substring(text, F.greatest(start - 39, F.lit(1)), F.least(start, F.lit(40)))
             score = score + F.when(near.rlike(rule.context), 0.4).otherwise(0.0)
-        return F.struct(start.cast("int").alias("start"), (start + F.length(value)).cast("int").alias("end"), F.lit(rank).alias("rank"),
+        return F.struct(start.cast("int").alias("start"), F.lit(rank).alias("rank"), (start + F.length(value)).cast("int").alias("end"),
                         F.lit(rule.kind).alias("kind"), value.alias("value"), score.cast("double").alias("score"))
 
     found = let(running_totals(steps), lambda starts: F.transform(matches, lambda value, i: span(value, starts[i])))

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -23,8 +23,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Distinct words kept per worker; beyond this the store starts afresh.
-STORED_WORDS = 600_000
+#: Bytes that a worker's store of distinct words may take, about; beyond this it starts afresh.
+STORED_BYTES = 80_000_000
+#: What a stored word takes besides its characters and ids.
+WORD_BYTES = 200
 #: Characters of text that are held as words at a time.
 SLICE_CHARS = 2_000_000
 WORDS_PER_CALL = 64
@@ -64,6 +66,16 @@ def slices(texts: list[str], limit: int = SLICE_CHARS) -> Iterator[list[str]]:
         yield part
 
 
+def stored_size(words: set[str] | set[bytes]) -> int:
+    return 3 * sum(map(len, words)) + WORD_BYTES * len(words)
+
+
+@lru_cache(maxsize=1)
+def worker_tool(kind: Callable[[bytes], object], vocabulary: bytes) -> object:
+    """``kind(vocabulary)``, kept for the next partition. A worker keeps one at a time, so that stages of a job don't add up."""
+    return kind(vocabulary)
+
+
 class ByteLevelCodec:
     """Encodes texts to little-endian 32-bit ids and back."""
 
@@ -80,6 +92,7 @@ class ByteLevelCodec:
         self.after_space = np.array([b[:1] == b" " for b in self.bytes_of])
         self.words: dict[str, bytes] = {}
         self.tails: dict[str, bytes] = {}
+        self.stored = 0
 
     def _whole(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
@@ -117,10 +130,11 @@ class ByteLevelCodec:
             heads = self._whole([words[0] for words in split])
             needed = set(chain.from_iterable(split))
             new = needed.difference(self.words)
-            if len(self.words) + len(new) > STORED_WORDS:
+            if self.stored + stored_size(new) > STORED_BYTES:
                 self.words.clear()
                 self.tails.clear()
-                new = needed
+                self.stored, new = 0, needed
+            self.stored += stored_size(new)
             self._learn(new)
             for text, words, head in zip(part, split, heads):
                 out.append(self._joined(text, words, head))
@@ -140,10 +154,9 @@ class ByteLevelCodec:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
 
 
-@lru_cache(maxsize=2)
 def codec(vocabulary: bytes) -> ByteLevelCodec:
-    """One codec per vocabulary and worker process."""
-    return ByteLevelCodec(vocabulary)
+    """The worker's codec for a vocabulary."""
+    return worker_tool(ByteLevelCodec, vocabulary)
 
 
 class RankEncoder:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.llm.tokens import RankEncoder, read_vocabulary, slices
-from lumen.session import cut_lineage
+from lumen.session import cut_lineage, short_lived_shuffles
 
 ROUNDS = 4
 #: Records are separated by one byte, which belongs to the stride.
@@ -84,11 +84,13 @@ def token_sequences(docs: DataFrame, text_col: str = "text", length: int = 1024,
     return docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).mapInPandas(cut, "packed binary, n_tokens long, ids_crc32 long")
 
 
-def write_in_order(sequences: DataFrame, path: str, length: int = 1024, key: int = 1, shard_rows: int = 16_384) -> DataFrame:
+def write_in_order(sequences: DataFrame, path: str, length: int = 1024, key: int = 1, shard_rows: int = 16_384, passes: int = 3) -> DataFrame:
     """Write the shards below ``path``, a new folder, and return the index: ``slot, shard, byte_offset, n_tokens, ids_crc32``.
 
     Shard k holds the slots from ``k * shard_rows`` on in one file below
-    ``shard=k``. An empty table writes no shard.
+    ``shard=k``. An empty table writes no shard. The shards are written in
+    ``passes`` parts, each of which shuffles only its own sequences: more parts
+    need less disk at a time, but read the stored sequences more often.
     """
     stored = cut_lineage(sequences.withColumn("row", F.monotonically_increasing_id()))
     # such a row id holds the partition above bit 33 and counts the partition's rows below
@@ -112,10 +114,14 @@ def write_in_order(sequences: DataFrame, path: str, length: int = 1024, key: int
         for frame in frames:
             yield pd.DataFrame({"ids": frame["packed"].map(unpack), "shard": frame["shard"]})
 
-    if n:
-        (placed.select("packed", "shard", "slot").repartitionByRange(-(-n // shard_rows), "shard").sortWithinPartitions("shard", "slot")
-         .mapInPandas(inflated, "ids binary, shard int").select(F.col("ids").cast("string").alias("value"), "shard")
-         .write.partitionBy("shard").option("lineSep", SEPARATOR).text(path))
+    n_shards = -(-n // shard_rows)
+    step = max(1, -(-n_shards // passes))
+    with short_lived_shuffles(stored.sparkSession):
+        for first in range(0, n_shards, step):
+            (placed.where(F.col("shard").between(first, first + step - 1)).select("packed", "shard", "slot")
+             .repartitionByRange(min(step, n_shards - first), "shard").sortWithinPartitions("shard", "slot")
+             .mapInPandas(inflated, "ids binary, shard int").select(F.col("ids").cast("string").alias("value"), "shard")
+             .write.partitionBy("shard").option("lineSep", SEPARATOR).mode("append" if first else "errorifexists").text(path))
     stride = 2 * length + len(SEPARATOR)
     return placed.select("slot", "shard", (F.col("slot") % shard_rows * stride).alias("byte_offset"), "n_tokens", "ids_crc32")
 
