@@ -12,7 +12,10 @@ from __future__ import annotations
 import os
 import re
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,22 +82,60 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+_lock = threading.Lock()
+#: Sessions that are inside ``short_lived_shuffles``: how often, and the setting to restore.
+_inside: dict[SparkSession, tuple[int, str]] = {}
+_stored: set[str] = set()
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes a query's shuffle files as soon as the query ends.
+
+    Threads may enter at the same time; the last one to leave restores the setting.
+    """
+    with _lock:
+        count, before = _inside.get(spark, (0, spark.conf.get(CLEANUP_CONF)))
+        _inside[spark] = count + 1, before
+        spark.conf.set(CLEANUP_CONF, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            count, before = _inside.pop(spark)
+            if count > 1:
+                _inside[spark] = count - 1, before
+            else:
+                spark.conf.set(CLEANUP_CONF, before)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` into reliable shared storage and return the re-read plan.
 
     Used by iterative jobs so that plans stay short and a lost executor only
     recomputes from the last written step. Once the step is written nothing reads
-    its shuffle files again, so Spark is told to remove them at the end of the write.
+    its shuffle files again, so Spark removes them at the end of the write.
     """
     spark = df.sparkSession
     path = scratch_path(spark, "stage")
-    cleanup = spark.conf.get(CLEANUP_CONF)
-    spark.conf.set(CLEANUP_CONF, "true")
-    try:
+    with short_lived_shuffles(spark):
         df.write.mode("errorifexists").parquet(path)
-    finally:
-        spark.conf.set(CLEANUP_CONF, cleanup)
-    return spark.read.parquet(path)
+    _stored.add(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def discard(*frames: DataFrame) -> None:
+    """Delete the copies that ``cut_lineage`` wrote for these frames. Nothing may read them any more.
+
+    Other frames, and files that this process did not write, are left alone.
+    """
+    for df in frames:
+        for file in df.inputFiles()[:1]:
+            path = next((p for p in _stored if f"/{os.path.basename(p)}/" in file), None)
+            if path:
+                where = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+                where.getFileSystem(df.sparkSession._jsc.hadoopConfiguration()).delete(where, True)
+                _stored.discard(path)
 
 
 def is_local_path(path: str) -> bool:
