@@ -6,7 +6,7 @@ is made from those counts by bin completion. Each step takes the largest length
 left, enumerates the undominated ways to fill the rest of its sequence, and
 applies the chosen filling as often as the counts allow. Branches whose waste
 shows that they cannot beat the best plan so far are cut; the first such plan
-comes from best fit. Spark then numbers the pieces of each length and looks up
+is best fit. Spark then numbers the pieces of each length and looks up
 each number's place in the plan.
 """
 
@@ -50,12 +50,10 @@ def least_bins(counts: dict[int, int], capacity: int) -> int:
 
 
 def fillings(counts: dict[int, int], room: int, keep: int = 3, steps: int = 2_000) -> list[Filling]:
-    """Ways to fill ``room``, least waste first, then with the larger pieces.
+    """The undominated ways to fill ``room``, least waste first, then with the larger pieces; ``keep`` at most.
 
     A single piece that fits exactly dominates every other filling. Otherwise the
-    search goes from large pieces to small and drops a branch once even a full
-    use of its remaining room would not improve on the ``keep`` best. It looks at
-    ``steps`` branches at most, of which the first is the best fit.
+    search goes from large pieces to small, through ``steps`` branches at most.
     """
     if counts.get(room):
         return [[(room, 1)]]
@@ -69,6 +67,8 @@ def fillings(counts: dict[int, int], room: int, keep: int = 3, steps: int = 2_00
         while i < len(sizes) and sizes[i] > left:
             i += 1
         if i == len(sizes) or left < suffix_least:
+            if found and is_dominated(used, left, counts):
+                continue
             found.append((left, used))
             found.sort(key=lambda x: x[0])
             del found[keep:]
@@ -82,25 +82,53 @@ def fillings(counts: dict[int, int], room: int, keep: int = 3, steps: int = 2_00
     return [used for _, used in found] or [[]]
 
 
-def plan_bins(counts: dict[int, int], capacity: int, effort: int = 20_000) -> Plan:
-    """A plan that places every piece, with as few sequences as the search finds.
+def best_fit(counts: dict[int, int], capacity: int) -> Plan:
+    """Each piece, from large to small, goes where it leaves the least room. Sequences with equal contents are one step."""
+    rooms: dict[int, Plan] = {}
+    for size in sorted(counts, reverse=True):
+        n = counts[size]
+        while n:
+            # a piece that was placed leaves less room, so the next one follows it until nothing fits
+            room = min((r for r in rooms if r >= size), default=None)
+            times, filling = rooms[room].pop() if room else (n, [])
+            if room and not rooms[room]:
+                del rooms[room]
+            room = room or capacity
+            each = min(room // size, n)
+            here = min(times, n // each)
+            n -= here * each
+            rooms.setdefault(room - each * size, []).append((here, [*filling, (size, each)]))
+            if filling and times > here:
+                rooms.setdefault(room, []).append((times - here, filling))
+    return [step for plans in rooms.values() for step in plans]
+
+
+def is_dominated(filling: Filling, left: int, counts: dict[int, int]) -> bool:
+    """Whether a larger piece could stand for one piece or for two of the filling. That never costs a sequence."""
+    sizes, used = [s for s, n in filling for _ in range(min(n, 2))], dict(filling)
+    ends = [(s, s + 1) for s in sizes] + [(a + b, a + b) for i, a in enumerate(sizes) for b in sizes[i + 1:]]
+    return any(counts.get(s, 0) > used.get(s, 0) for sum_, first in ends for s in range(first, sum_ + left + 1))
+
+
+def plan_bins(counts: dict[int, int], capacity: int, effort: int = 1_000) -> Plan:
+    """A plan that places every piece, with as few sequences as the search finds and never more than best fit.
 
     ``effort`` bounds the number of search steps, never the pieces: the search ends
     early when a plan reaches the lower bound, and otherwise returns its best plan.
     """
     goal, total = least_bins(counts, capacity), sum(s * n for s, n in counts.items())
-    best: Plan = []
-    best_bins = None
+    best = best_fit(counts, capacity)
+    best_bins = sum(times for times, _ in best)
     # each level: the counts before it, tokens left, sequences so far, fillings still to try
     left = {s: n for s, n in counts.items() if n}
     plan: Plan = []
     levels: list[tuple[dict[int, int], int, int, list[Filling]]] = []
     tokens, bins = total, 0
     while True:
-        dead = best_bins is not None and bins + -(-tokens // capacity) >= best_bins
+        dead = bins + -(-tokens // capacity) >= best_bins
         if not left and not dead:
             best, best_bins = list(plan), bins
-        if best_bins is not None and (best_bins <= goal or effort <= 0):
+        if best_bins <= goal or effort <= 0:
             return best
         if left and not dead:
             effort -= 1
@@ -162,7 +190,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, end
     return texts.mapInPandas(cut, f"doc_id {docs.schema[id_col].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long")
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 1024, effort: int = 20_000) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 1024, effort: int = 1_000) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with a ``length`` from 1 to ``capacity``.
 
     ``pieces`` must be a stored table, so that every read gives the same rows.

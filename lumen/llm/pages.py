@@ -26,13 +26,18 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|textarea|noscript|templ
                     r"""|<[!?][^>]*>|<(/?)([a-z][a-z0-9:-]*)((?:[^>"']|"[^"<]*"|'[^'<]*')*+>|[^>]*>)""", re.S | re.I)
 INLINE = set("a abbr b bdi bdo big cite code del dfn em font i ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-CLUTTER = set("head nav header footer aside form button select iframe object svg dialog figcaption menu".split())
+CLUTTER = set("head nav header footer aside form button select iframe object svg dialog menu".split())
 ARTICLE = {"article", "main"}
 NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+))""", re.I)
-CLUTTER_NAME = re.compile(r"""(?:^|[\s_-])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav|navigation|navbar
-    |menu|breadcrumbs?|sidebar|side|widget|footer|header|masthead|share|social|related|recommended|comments?|respond|replies|disqus|pagination|search|login|contentinfo|complementary)(?:$|[\s_-])""", re.I | re.X)
-#: The rest of a class like "no-sidebar" or "has-left-menu" tells about the page around the element, not what the element is.
-ABOUT_PAGE = re.compile(r"(?:^|(?<=[\s_-]))(?:no|has|with)[_-]\S*", re.I)
+#: Names of parts that are not article text, alone or with words that only say where on the page or what kind of box it is.
+PART = ("ads?|adverts?|advertisements?|advertising|sponsor(?:ed)?|promos?|banner|cookies?|consent|notice|popup|modal|newsletter|subscribe|nav|navigation|navbar|menu"
+        "|breadcrumbs?|sidebar|widget|footer|header|masthead|share|sharing|social|related|recommended|comments?|respond|replies|disqus|pagination|search|login"
+        "|contentinfo|complementary")
+PLACE = "site|page|main|top|bottom|left|right|global|primary|secondary|user|reader|sticky|mobile|desktop|google"
+BOX = "list|area|section|box|wrap|wrapper|container|bar|buttons?|links?|posts?|articles?|stories|form|block|inner|items?|panel|unit|slot|thread|[0-9]+"
+CLUTTER_NAME = re.compile(f"(?:(?:{PLACE}|{PART})[_-])*(?:{PART})(?:[_-](?:{BOX}|{PART}))*", re.I)
+COMMENT_NAME = re.compile(f"(?:(?:{PLACE})[_-])*(?:comments?|replies|reply)(?:[_-](?:{BOX}))*", re.I)
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 WINDOW = 3
 #: Characters in a window of lines that are always dense enough for prose, however long other paragraphs are.
 DENSE = 150
@@ -41,8 +46,10 @@ DENSE = 150
 def is_clutter(name: str, attributes: str) -> bool:
     if name in CLUTTER:
         return True
-    return name not in ARTICLE and name not in ("html", "body") and any(
-        CLUTTER_NAME.search(ABOUT_PAGE.sub(" ", "".join(m))) for m in NAMED.findall(attributes))
+    if name in HEADINGS or name in ("html", "body"):
+        return False
+    pattern = COMMENT_NAME if name in ARTICLE else CLUTTER_NAME
+    return any(pattern.fullmatch(part) for match in NAMED.findall(attributes) for part in "".join(match).split())
 
 
 def _closings(tags: list[re.Match]) -> dict[int, int]:
@@ -109,8 +116,8 @@ def _wrappers(html: str, tags: list[re.Match], closed: dict[int, int]) -> set[in
     return found
 
 
-def page_lines(html: str) -> list[tuple[str, int]]:
-    """The text of each block in page order, with the number of the article element around it (0: none).
+def page_lines(html: str) -> list[tuple[str, int, bool]]:
+    """The text of each block in page order, with the number of the article element around it (0: none), and whether it is a title.
 
     Clutter is left out, but never an element that holds the page's article. A clutter element that is never closed ends at the next
     tag, except that an unclosed ``header`` or the like cannot hide the rest of the page.
@@ -119,12 +126,12 @@ def page_lines(html: str) -> list[tuple[str, int]]:
     closed = _closings(tags)
     wrappers = _wrappers(html, tags, closed)
     lines, pieces = [], []
-    article, article_end, n_articles, hidden_until, at = 0, -1, 0, -1, 0
+    article, article_end, n_articles, hidden_until, at, title = 0, -1, 0, -1, 0, False
 
     def end_line() -> None:
         text = " ".join(html_lib.unescape("".join(pieces)).split())
         if text:
-            lines.append((text, article))
+            lines.append((text, article, title))
         pieces.clear()
 
     for i, tag in enumerate(tags):
@@ -136,6 +143,7 @@ def page_lines(html: str) -> list[tuple[str, int]]:
             continue
         if name not in INLINE:
             end_line()
+            title = name == "h1" and not tag[2]
         if i == article_end:
             article, article_end = 0, -1
         if not tag[2]:
@@ -170,14 +178,16 @@ def main_text(html: str | None) -> str:
     lines = page_lines(html or "")
     if not lines:
         return ""
-    first, last = text_region(np.array([len(text) for text, _ in lines], float))
+    first, last = text_region(np.array([len(text) for text, _, _ in lines], float))
+    # a title is too short to be dense itself
+    first = max((i for i in range(first) if lines[i][2]), default=first)
     weight: dict[int, int] = {}
-    for text, number in lines[first:last]:
+    for text, number, _ in lines[first:last]:
         weight[number] = weight.get(number, 0) + len(text)
     chosen = max(weight, key=weight.get)
     if chosen and 2 * weight[chosen] > sum(weight.values()):
-        return " ".join(text for text, number in lines if number == chosen)
-    return " ".join(text for text, _ in lines[first:last])
+        return " ".join(text for text, number, _ in lines if number == chosen)
+    return " ".join(text for text, _, _ in lines[first:last])
 
 
 @F.pandas_udf(StringType())

@@ -153,6 +153,7 @@ def largest_roots(polynomial: list[int], top: int, count: int) -> list[int]:
             low, high = (middle, high) if known[middle] >= i else (low, middle)
         # a root on its own is where the sign changes
         after = value(high) > 0
+        low = high - 1 if value(high) == 0 else low
         while high - low > 1:
             middle = (low + high) // 2
             at_middle = value(middle)
