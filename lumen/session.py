@@ -20,6 +20,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+BATCH_BYTES = str(4 << 20)
 CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -47,12 +48,14 @@ def build_session(master: str = "local[*]", app_name: str = "lumen",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings that results depend on.
+    """Pin the settings that results and memory depend on.
 
     All stored times are UTC, so the session zone must be UTC for date parts,
-    window boundaries and parsing to come out right.
+    window boundaries and parsing to come out right. Batches for Python are
+    limited by bytes, because ten thousand long texts would not fit a worker.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
     return spark
 
 
