@@ -43,6 +43,12 @@ def parse_number(c: str | Column) -> Column:
     return F.nullif(digits, F.lit("")).try_cast("double")
 
 
+def number_in(c: str | Column, pattern: str, type_: str = "double") -> Column:
+    """The number that stands at ``{}`` in a pattern ('#{}' finds 3 in '#3 of 40'), without thousands commas; NULL without a match."""
+    found = F.regexp_extract(_col(c), pattern.replace("{}", r"([0-9][0-9,]*(?:\.[0-9]+)?)"), 1)
+    return F.replace(found, F.lit(","), F.lit("")).try_cast(type_)
+
+
 def safe_divide(a: str | Column, b: str | Column) -> Column:
     """Division that gives NULL for a zero divisor instead of failing."""
     return F.try_divide(_col(a), _col(b))

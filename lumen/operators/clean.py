@@ -58,14 +58,9 @@ def filter_text(df: DataFrame, col: str, pattern: str, how: str = "contains") ->
     return df.where(cond)
 
 
-def filter_date_range(df: DataFrame, col: str, start=None, end=None) -> DataFrame:
-    """Rows whose date lies in [start, end], both ends inclusive; either bound may be open."""
-    c = F.col(col)
-    if start is not None:
-        df = df.where(c >= F.lit(start))
-    if end is not None:
-        df = df.where(c <= F.lit(end))
-    return df
+def in_date_range(c: Column, first=None, last=None) -> Column:
+    """Whether a date lies between two days, both included; either may be open. NULL for a missing date."""
+    return (c >= F.coalesce(F.lit(first).cast("date"), c)) & (c <= F.coalesce(F.lit(last).cast("date"), c))
 
 
 def filter_by_slots(df: DataFrame, slots: Mapping[str, str | None]) -> DataFrame:

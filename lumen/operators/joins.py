@@ -65,6 +65,13 @@ def count_children(parent: DataFrame, child: DataFrame, on: str, name: str = "ch
     return out
 
 
+def reconcile(left: DataFrame, right: DataFrame, on: str) -> DataFrame:
+    """Every key of two sides that have one row a key. ``found`` tells where: 'both', 'left' or 'right'."""
+    sides = [df.withColumn(mark, F.lit(True)) for df, mark in ((left, "_left"), (right, "_right"))]
+    found = F.when(F.col("_left") & F.col("_right"), "both").when(F.col("_left"), "left").otherwise("right")
+    return sides[0].join(sides[1], on, "full").withColumn("found", found).drop("_left", "_right")
+
+
 def align_series(a: DataFrame, b: DataFrame, on: str) -> DataFrame:
     """Inner-align two series on a key and keep only rows complete on both sides."""
     return a.join(b, on, "inner").dropna()

@@ -12,9 +12,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.functions.dates import parse_date, parse_timestamp, quarter_label, weekday_long, weekday_short
+from lumen.functions.numbers import to_long
 from lumen.functions.text import field, prefix_before, split_fields
-from lumen.operators.clean import drop_header_lines, parse_ragged_lines
+from lumen.operators.clean import drop_header_lines, in_date_range, map_values, parse_ragged_lines
+from lumen.operators.joins import reconcile
 from lumen.operators.ordering import top_k
+from lumen.operators.reshape import pivot_table, single_values
+from lumen.operators.stats import group_summary
 from lumen.operators.windows import cumulative_sum, fill_missing_dates, moving_sum
 from lumen.session import scratch_path
 from lumen.sources.files import replace_table
@@ -77,6 +81,32 @@ FROM emp JOIN exp ON emp.empid = exp.id
 """
 
 
+def expense_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Employee and expense files matched both ways: lines per id in each, and what was spent.
+
+    Each side is reduced to one row per id first, so an employee that is listed
+    twice does not double the expenses.
+    """
+    staff = parse_employees(feed_lines(spark, data_dir, "employees")).groupBy(F.col("empid").alias("id")).agg(F.count(F.lit(1)).alias("employee_lines"))
+    p = F.split("line", ",", -1)
+    spent = (feed_lines(spark, data_dir, "expenses").select(F.trim(field(p, 1)).alias("id"), to_long(field(p, 2)).alias("amount"))
+             .groupBy("id").agg(F.count(F.lit(1)).alias("expense_lines"), F.sum("amount").alias("total")))
+    names = map_values(reconcile(staff, spent, "id"), "found", {"both": "matched", "left": "no expenses", "right": "unknown employee"}, out="status")
+    return names.select("id", F.coalesce("employee_lines", F.lit(0)).alias("employee_lines"),
+                        F.coalesce("expense_lines", F.lit(0)).alias("expense_lines"), "total", "status")
+
+
+EXPENSE_RECONCILIATION_SQL = """
+WITH l AS (SELECT feed, string_split(line, ',') AS s FROM landing_lines),
+emp AS (SELECT trim(s[1], ' ') AS id, COUNT(*) AS n FROM l WHERE feed = 'employees' AND len(s) = 3 GROUP BY 1),
+exp AS (SELECT trim(s[1], ' ') AS id, COUNT(*) AS n, SUM(CASE WHEN regexp_full_match(trim(s[2], ' '), '-?[0-9]+') THEN trim(s[2], ' ')::BIGINT END) AS total
+        FROM l WHERE feed = 'expenses' GROUP BY 1)
+SELECT COALESCE(emp.id, exp.id) AS id, COALESCE(emp.n, 0)::BIGINT AS employee_lines, COALESCE(exp.n, 0)::BIGINT AS expense_lines, total::BIGINT AS total,
+       CASE WHEN emp.id IS NULL THEN 'unknown employee' WHEN exp.id IS NULL THEN 'no expenses' ELSE 'matched' END AS status
+FROM emp FULL JOIN exp ON emp.id = exp.id
+"""
+
+
 # ---------------------------------------------------------------- dispatch
 
 def parse_dispatch(lines: DataFrame) -> DataFrame:
@@ -106,6 +136,29 @@ FROM d WHERE dt IS NOT NULL AND trips IS NOT NULL GROUP BY 1, 2
 """
 
 
+DAYS = ["mon", "tue", "wed", "thu", "fri", "sat", "sun"]
+
+
+def dispatch_week_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of each base and week with a column per day; two lines for the same base and date fail the job."""
+    d = single_values(parse_dispatch(feed_lines(spark, data_dir, "dispatch")), ["dispatching_base_number", "date"], "trips")
+    d = d.select("dispatching_base_number", F.trunc("date", "week").alias("week_start"), F.lower(weekday_short("date")).alias("day"), "trips")
+    return pivot_table(d, ["dispatching_base_number", "week_start"], "day", DAYS, F.first("trips"))
+
+
+DISPATCH_WEEK_SHEET_SQL = """
+WITH d AS (
+  SELECT s[1] AS base, try_strptime(s[2], '%m/%d/%Y')::DATE AS dt, TRY_CAST(trim(s[4]) AS BIGINT) AS trips
+  FROM (SELECT string_split(line, ',') AS s FROM landing_lines
+        WHERE feed = 'dispatch' AND line <> 'dispatching_base_number,date,active_vehicles,trips'))
+SELECT base AS dispatching_base_number, date_trunc('week', dt)::DATE AS week_start,
+       MAX(trips) FILTER (WHERE isodow(dt) = 1) AS mon, MAX(trips) FILTER (WHERE isodow(dt) = 2) AS tue, MAX(trips) FILTER (WHERE isodow(dt) = 3) AS wed,
+       MAX(trips) FILTER (WHERE isodow(dt) = 4) AS thu, MAX(trips) FILTER (WHERE isodow(dt) = 5) AS fri, MAX(trips) FILTER (WHERE isodow(dt) = 6) AS sat,
+       MAX(trips) FILTER (WHERE isodow(dt) = 7) AS sun
+FROM d WHERE dt IS NOT NULL AND trips IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def dispatch_daily_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trips per base on a full calendar (missing days as 0) with a running total."""
     d = parse_dispatch(feed_lines(spark, data_dir, "dispatch"))
@@ -300,3 +353,32 @@ def publish_lines(spark: SparkSession, data_dir: str, output: str | None = None)
 PUBLISH_LINES_SQL = """
 SELECT feed AS topic, file_name, CAST(line_no AS VARCHAR) AS key, line AS value FROM landing_lines
 """
+
+
+# ---------------------------------------------------------------- booking prices
+
+PRODUCTS = {"1": "Air", "2": "Car", "3": "Air+Car", "4": "Hotel", "5": "Air+Hotel", "6": "Hotel+Car", "7": "Air+Hotel+Car"}
+
+
+def booking_price_periods(spark: SparkSession, data_dir: str, first_day: str = "2023-06-01", last_day: str = "2023-08-31") -> DataFrame:
+    """Bookings, destinations and prices by product, inside and outside a travel period (both days belong to it)."""
+    p = F.split("line", "\t", -1)
+    b = feed_lines(spark, data_dir, "bookings").select(
+        F.nullif(field(p, 3), F.lit("")).alias("destination"), field(p, 4).alias("product"),
+        in_date_range(parse_date(field(p, 10), "MM/dd/yyyy"), first_day, last_day).alias("in_period"),
+        F.when(field(p, 14).rlike(r"^[0-9]+(\.[0-9]+)?$"), field(p, 14)).try_cast("double").alias("price"))
+    return group_summary(map_values(b, "product", PRODUCTS), ["product", "in_period"], "price", "destination").toDF(
+        "product", "in_period", "bookings", "destinations", "mean_price", "median_price", "price_deviation")
+
+
+BOOKING_PRICE_PERIODS_SQL = """
+WITH b AS (
+  SELECT NULLIF(s[3], '') AS destination, CASE s[4] WHEN '1' THEN 'Air' WHEN '2' THEN 'Car' WHEN '3' THEN 'Air+Car' WHEN '4' THEN 'Hotel'
+         WHEN '5' THEN 'Air+Hotel' WHEN '6' THEN 'Hotel+Car' WHEN '7' THEN 'Air+Hotel+Car' END AS product,
+         try_strptime(s[10], '%m/%d/%Y')::DATE BETWEEN DATE '2023-06-01' AND DATE '2023-08-31' AS in_period,
+         CASE WHEN regexp_full_match(s[14], '[0-9]+(\\.[0-9]+)?') THEN s[14]::DOUBLE END AS price
+  FROM (SELECT string_split(line, chr(9)) AS s FROM landing_lines WHERE feed = 'bookings'))
+SELECT product, in_period, COUNT(*)::BIGINT AS bookings, COUNT(DISTINCT destination)::BIGINT AS destinations, AVG(price) AS mean_price,
+       MEDIAN(price) AS median_price, STDDEV_SAMP(price) AS price_deviation
+FROM b GROUP BY 1, 2
+"""

@@ -3,12 +3,20 @@ every per-movie figure is a partial aggregate before it meets the movie table.""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import numpy as np
+import pandas as pd
+from pyspark.ml.recommendation import ALS, ALSModel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lumen.ml.features import train_test
 from lumen.operators.joins import count_children
 from lumen.operators.stats import mean_with_error
 from lumen.operators.windows import empirical_cdf
+from lumen.session import cut_lineage
 from lumen.sources.tables import load
 
 
@@ -60,22 +68,29 @@ def rating_baselines(train: DataFrame, damping: float = 10.0):
     return mu, users, items
 
 
-def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:
-    """Biased matrix factorization: latest rating per (user, movie), a 70/30 split by a hash of the
-    pair, damped user and movie baselines, and ALS on the residuals. Predictions for test pairs whose
-    user and movie were both trained, clipped to the 0.5-5 rating scale, with titles attached."""
-    from pyspark.ml.recommendation import ALS
-    from lumen.ml.features import train_test
-
+def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One rating per user and movie: the latest, and of equally late ones the highest."""
     r = load(spark, data_dir, "movie_ratings")
-    latest = r.groupBy("user_id", "movie_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
-    train, test = train_test(latest, 0.7, ["user_id", "movie_id"])
-    train = train.cache()
+    return r.groupBy("user_id", "movie_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
+
+
+def fit_factors(train: DataFrame, iters: int, reg: float, rank: int) -> tuple[ALSModel, float, DataFrame, DataFrame]:
+    """ALS on what the damped user and movie baselines leave; returns the model, the mean rating and both baselines."""
     mu, users, items = rating_baselines(train)
+    users, items = cut_lineage(users), cut_lineage(items)
     resid = train.join(users, "user_id").join(items, "movie_id").withColumn(
         "residual", F.col("rating") - F.lit(mu) - F.col("b_user") - F.col("b_item"))
     model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="residual",
                 coldStartStrategy="drop", seed=42).fit(resid)
+    return model, mu, users, items
+
+
+def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:
+    """Biased matrix factorization: latest rating per (user, movie), a 70/30 split by a hash of the
+    pair, damped user and movie baselines, and ALS on the residuals. Predictions for test pairs whose
+    user and movie were both trained, clipped to the 0.5-5 rating scale, with titles attached."""
+    train, test = train_test(latest_ratings(spark, data_dir), 0.7, ["user_id", "movie_id"])
+    model, mu, users, items = fit_factors(cut_lineage(train), iters, reg, rank)
     warm = test.join(users, "user_id").join(items, "movie_id")
     cold = test.count() - warm.count()
     scored = model.transform(warm)
@@ -84,3 +99,49 @@ def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: f
     return scored.join(titles, "movie_id", "left").select(
         "user_id", "movie_id", "title", "rating", pred.cast("double").alias("prediction"),
         F.lit(cold).cast("bigint").alias("cold_start"))
+
+
+def top_unseen(users: DataFrame, items: DataFrame, k: int, block_rows: int = 100_000) -> DataFrame:
+    """The ``k`` items with the highest score that each user has not seen: ``user, item, score, rank`` with ranks from 1.
+
+    ``users`` has ``user, factors, base, seen`` and ``items`` has ``item, factors, base``; a score is the
+    product of the factors plus both bases, and equal scores go by item. Items are
+    taken in blocks, so a task never holds more than one block and a few users' scores for it.
+    """
+    n_blocks = -(-items.count() // block_rows) or 1
+    blocked = cut_lineage(items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks))))
+
+    def best_of(block: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+        names, base = block["item"].to_numpy(), block["base"].to_numpy()
+        factors = np.array(block["factors"].tolist(), float).reshape(len(block), -1)
+
+        def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for frame in frames:
+                rows = []
+                for user, own, offset, seen in zip(frame["user"], frame["factors"], frame["base"], frame["seen"]):
+                    score = factors @ own + base + offset
+                    score[np.searchsorted(names, np.intersect1d(seen, names))] = -np.inf
+                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
+                    close = np.flatnonzero((score >= least) & (score > -np.inf))
+                    rows += [(user, names[i], score[i]) for i in close[np.lexsort((names[close], -score[close]))][:k]]
+                yield pd.DataFrame(rows, columns=["user", "item", "score"])
+        return best
+
+    parts = [users.mapInPandas(best_of(blocked.where(F.col("block") == b).drop("block").orderBy("item").toPandas()), "user long, item long, score double")
+             for b in range(n_blocks)]
+    ranked = Window.partitionBy("user").orderBy(F.desc("score"), "item")
+    return reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+
+
+def movie_top_picks(spark: SparkSession, data_dir: str, k: int = 10, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:
+    """The ``k`` movies with the highest predicted rating that each user has not rated yet, among all rated movies."""
+    ratings = cut_lineage(latest_ratings(spark, data_dir))
+    model, mu, users, items = fit_factors(ratings, iters, reg, rank)
+    # at most as many movies per user as there are in the catalogue
+    seen = ratings.groupBy("user_id").agg(F.array_sort(F.collect_list("movie_id")).alias("seen"))
+    people = cut_lineage(seen.join(users, "user_id").join(model.userFactors, F.col("id") == F.col("user_id")).select(
+        F.col("user_id").alias("user"), F.col("features").alias("factors"), (F.col("b_user") + mu).alias("base"), "seen"))
+    films = items.join(model.itemFactors, F.col("id") == F.col("movie_id")).select(
+        F.col("movie_id").alias("item"), F.col("features").alias("factors"), F.col("b_item").alias("base"))
+    picks = top_unseen(people, films, k).select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"), F.col("score").alias("prediction"))
+    return picks.join(load(spark, data_dir, "movies").select("movie_id", "title"), "movie_id", "left").select("user_id", "rank", "movie_id", "title", "prediction")

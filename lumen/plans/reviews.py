@@ -59,6 +59,11 @@ def hash_split(df: DataFrame, key: str, train_share: float, seed: int = 42) -> t
 
 # ---------------------------------------------------------------- parsing
 
+def typed_reviews(r: DataFrame) -> DataFrame:
+    """The reviews with their date as ``review_day`` and their rating as ``stars``; NULL where unreadable."""
+    return r.withColumns({"review_day": parse_date("review_date", *REVIEW_DATE_FORMATS), "stars": rating_of_five("rating")})
+
+
 def review_fields_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed review dates and star ratings, and days since the venue's previous dated review.
 
@@ -67,9 +72,7 @@ def review_fields_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
     ones are 0 days from their predecessor. The look-back is a window over
     each venue's distinct dates, not over its reviews.
     """
-    r = reviews(spark, data_dir).select(
-        "review_id", "venue_name", parse_date("review_date", *REVIEW_DATE_FORMATS).alias("review_day"),
-        rating_of_five("rating").alias("stars"))
+    r = typed_reviews(reviews(spark, data_dir)).select("review_id", "venue_name", "review_day", "stars")
     days = r.where(F.col("review_day").isNotNull()).groupBy("venue_name", "review_day").agg(
         F.min("review_id").alias("first_id"))
     w = Window.partitionBy("venue_name").orderBy("review_day")
