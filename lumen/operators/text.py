@@ -316,8 +316,13 @@ def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles
     return ranked.where("_r = 1").select(*id_cols, F.col("lang").alias("predicted_lang"), "score")
 
 
-def normalize_words(tokens_df: DataFrame, forms: DataFrame, token: str = "token",
-                    form_col: str = "form", lemma_col: str = "lemma") -> DataFrame:
-    """Map tokens to lemma forms from a supplied dictionary table; unknown tokens map to themselves."""
-    d = forms.select(F.col(form_col).alias(token), F.col(lemma_col).alias("_lemma")).dropDuplicates([token])
-    return tokens_df.join(d, token, "left").withColumn(lemma_col, F.coalesce("_lemma", F.col(token))).drop("_lemma")
+def normalize_words(tokens_df: DataFrame, forms: DataFrame, token: str = "token", form_col: str = "word", lemma_col: str = "lemma") -> DataFrame:
+    """Map lower-cased tokens to their base form from a dictionary table; unknown tokens map to themselves.
+
+    Dictionary words are trimmed and lower-cased. Where that makes entries equal, the
+    one that was written so already counts, then the smallest base form.
+    """
+    word = F.lower(F.trim(F.col(form_col)))
+    choice = F.struct(F.col(form_col) != word, F.lower(F.trim(F.col(lemma_col))).alias("lemma"))
+    known = small_side(forms.groupBy(word.alias(token)).agg(F.min(choice)["lemma"].alias("_lemma")))
+    return tokens_df.join(known, token, "left").withColumn("lemma", F.coalesce("_lemma", F.col(token))).drop("_lemma")

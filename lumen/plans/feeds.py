@@ -382,3 +382,49 @@ SELECT product, in_period, COUNT(*)::BIGINT AS bookings, COUNT(DISTINCT destinat
        MEDIAN(price) AS median_price, STDDEV_SAMP(price) AS price_deviation
 FROM b GROUP BY 1, 2
 """
+
+
+# ---------------------------------------------------------------- profile
+
+HEADERS = {"calls": CALLS_HEADER, "dispatch": DISPATCH_HEADER}
+TAB_FEEDS = ["bookings", "videos"]
+
+
+def landing_feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type, gaps, range and most frequent value of every field of the raw feeds.
+
+    Equal values are counted first, so a field that is the same on most lines is
+    no burden for the task that sums it up.
+    """
+    lines = load(spark, data_dir, "landing_lines")
+    for feed, header in HEADERS.items():
+        lines = lines.where((F.col("feed") != feed) | (F.col("line") != header))
+    fields = F.when(F.col("feed").isin(TAB_FEEDS), F.split("line", "\t", -1)).otherwise(F.split("line", ",", -1))
+    values = lines.select("feed", F.posexplode(fields).alias("at", "value")).groupBy("feed", (F.col("at") + 1).alias("position"), F.trim("value").alias("value")).agg(
+        F.count(F.lit(1)).alias("n"))
+    filled = F.col("value") != ""
+    whole, number = (F.bool_and(F.when(filled, F.col("value").rlike(p))) for p in ("^-?[0-9]+$", r"^-?[0-9]+(\.[0-9]+)?$"))
+    size = F.when(filled & F.col("value").rlike(r"^-?[0-9]+(\.[0-9]+)?$"), F.col("value")).try_cast("double")
+    profile = values.groupBy("feed", "position").agg(
+        F.sum("n").alias("lines"), F.coalesce(F.sum(F.when(~filled, F.col("n"))), F.lit(0)).alias("missing"), F.count_if(filled).alias("distinct_values"),
+        F.when(whole, "integer").when(number, "decimal").when(~number, "text").alias("kind"), F.min(size).alias("low"), F.max(size).alias("high"),
+        F.min(F.when(filled, F.struct(-F.col("n"), "value")))["value"].alias("top_value"))
+    return profile.select("feed", "position", "lines", "missing", "distinct_values", "kind", F.when(F.col("kind") != "text", F.col("low")).alias("min_value"),
+                          F.when(F.col("kind") != "text", F.col("high")).alias("max_value"), "top_value")
+
+
+LANDING_FEED_PROFILE_SQL = r"""
+WITH l AS (SELECT feed, string_split(line, CASE WHEN feed IN ('bookings', 'videos') THEN chr(9) ELSE ',' END) AS s FROM landing_lines
+           WHERE NOT (feed = 'calls' AND line = 'lat,lng,desc,zip,title,timeStamp,twp,addr,e')
+             AND NOT (feed = 'dispatch' AND line = 'dispatching_base_number,date,active_vehicles,trips')),
+f AS (SELECT feed, unnest(range(1, len(s) + 1)) AS position, trim(unnest(s), ' ') AS value FROM l),
+v AS (SELECT feed, position, value, COUNT(*) AS n, regexp_full_match(value, '-?[0-9]+') AS whole, regexp_full_match(value, '-?[0-9]+(\.[0-9]+)?') AS number FROM f GROUP BY 1, 2, 3),
+p AS (SELECT feed, position, SUM(n) AS lines, COALESCE(SUM(n) FILTER (WHERE value = ''), 0) AS missing, COUNT(*) FILTER (WHERE value <> '') AS distinct_values,
+             CASE WHEN COUNT(*) FILTER (WHERE value <> '') = 0 THEN NULL WHEN bool_and(whole) FILTER (WHERE value <> '') THEN 'integer'
+                  WHEN bool_and(number) FILTER (WHERE value <> '') THEN 'decimal' ELSE 'text' END AS kind,
+             MIN(CASE WHEN number THEN value::DOUBLE END) AS lo, MAX(CASE WHEN number THEN value::DOUBLE END) AS hi,
+             arg_min(value, (-n, value)) FILTER (WHERE value <> '') AS top_value
+      FROM v GROUP BY 1, 2)
+SELECT feed, position::INTEGER AS position, lines::BIGINT AS lines, missing::BIGINT AS missing, distinct_values::BIGINT AS distinct_values, kind,
+       CASE WHEN kind <> 'text' THEN lo END AS min_value, CASE WHEN kind <> 'text' THEN hi END AS max_value, top_value FROM p
+"""

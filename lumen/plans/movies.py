@@ -127,10 +127,11 @@ def top_unseen(users: DataFrame, items: DataFrame, k: int, block_rows: int = 100
                 yield pd.DataFrame(rows, columns=["user", "item", "score"])
         return best
 
-    parts = [users.mapInPandas(best_of(blocked.where(F.col("block") == b).drop("block").orderBy("item").toPandas()), "user long, item long, score double")
-             for b in range(n_blocks)]
+    schema = "user long, item long, score double"
+    blocks = (blocked.where(F.col("block") == b).drop("block").orderBy("item").toPandas() for b in range(n_blocks))
+    parts = [users.mapInPandas(best_of(block), schema) for block in blocks if len(block)]
     ranked = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    return reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    return reduce(DataFrame.unionByName, parts, users.sparkSession.createDataFrame([], schema)).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
 
 def movie_top_picks(spark: SparkSession, data_dir: str, k: int = 10, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:

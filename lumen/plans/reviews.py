@@ -24,7 +24,7 @@ from lumen.operators import text as tx
 from lumen.operators.ordering import top_k, top_k_per_group
 from lumen.operators.windows import add_row_index
 from lumen.session import scratch_path
-from lumen.sources.files import replace_table
+from lumen.sources.files import from_records, replace_table, write_json
 from lumen.sources.tables import load
 
 log = logging.getLogger(__name__)
@@ -362,9 +362,10 @@ def tweet_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 EVERY_TERM = (1 << 31) - 1
 
 
-def tfidf_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def tfidf_text_classifier(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
     """TF-IDF features (vocabulary and IDF fitted on training reviews only) and an elastic-net
-    logistic model, applied to held-out reviews and to the tweet texts."""
+    logistic model, applied to held-out reviews and to the tweet texts. How many weights the
+    penalty set to zero is written to ``report`` as JSON."""
     data = labelled(spark, data_dir).select("review_id", F.col("review").alias("text"), F.col("label").cast("double").alias("y"))
     train, test = hash_split(data, "review_id", 0.7)
     pipe = Pipeline(stages=[
@@ -376,6 +377,7 @@ def tfidf_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = model.stages[-1].coefficients.toArray()
     zero_share = float((weights == 0).mean()) if len(weights) else 0.0
     log.info("tfidf classifier: %d weights, share exactly zero %.4f", len(weights), zero_share)
+    write_json(from_records(spark, [(len(weights), zero_share)], "weights int, zero_share double"), report or scratch_path(spark, "tfidf_weights"))
     rev = model.transform(test).select(
         F.lit("review").alias("source"), F.lit(None).cast("int").alias("partition"), F.col("review_id").alias("id"),
         vector_to_array("probability")[1].alias("probability_1"), F.col("prediction").cast("int").alias("predicted"))
@@ -389,6 +391,20 @@ def review_test_auc(scored: DataFrame) -> float | None:
     return auc_value(scored, "label", "probability_1")
 
 
+def normalize_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every word of every review with its base form from the lemma dictionary."""
+    words = tx.tokens(reviews(spark, data_dir), ["review_id"], "review")
+    return tx.normalize_words(words, load(spark, data_dir, "word_forms")).select("review_id", "pos", "token", "lemma")
+
+
+NORMALIZE_WORDS_SQL = r"""
+WITH d AS (SELECT lower(trim(word)) AS token, arg_min(lower(trim(lemma)), (word <> lower(trim(word)), lower(trim(lemma)))) AS lemma FROM word_forms GROUP BY 1),
+t AS (SELECT review_id, regexp_extract_all(lower(review), '\p{L}+') AS w FROM venue_reviews),
+tok AS (SELECT review_id, unnest(range(len(w))) AS pos, unnest(w) AS token FROM t)
+SELECT review_id, pos::INTEGER AS pos, token, COALESCE(lemma, token) AS lemma FROM tok LEFT JOIN d USING (token)
+"""
+
+
 # ---------------------------------------------------------------- spelling
 
 def review_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

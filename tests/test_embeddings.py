@@ -56,11 +56,43 @@ def test_density_clusters_small_case(spark):
     assert got3 == {1: (-1, False), 2: (-1, False), 3: (0, False), 4: (0, True), 5: (0, False), 6: (-1, False)}
 
 
-def test_density_clusters_on_embeddings(spark, data_dir):
-    out = em.embedding_density_clusters(spark, data_dir).collect()
+def plain_clusters(ids, x, eps, least):
+    """DBSCAN by its definition: core vectors, their connected groups, then the vectors near them."""
+    near = ((x[:, None] - x[None]) ** 2).sum(2) <= eps * eps
+    core, found = near.sum(1) >= least, {}
+    for start in np.flatnonzero(core):
+        if start not in found:
+            number, todo = len(set(found.values())), [start]
+            while todo:
+                i = todo.pop()
+                if i not in found:
+                    found[i] = number
+                    todo += np.flatnonzero(near[i] & core).tolist()
+    for i in np.flatnonzero(~core):
+        reached = [found[j] for j in np.flatnonzero(near[i] & core)]
+        if reached:
+            found[i] = min(reached)
+    return {int(v): (found.get(i, -1), bool(core[i])) for i, v in enumerate(ids)}
+
+
+@pytest.mark.parametrize("eps", [1.1, 1.2, 2.0])
+def test_density_clusters_against_the_definition(spark, data_dir, eps):
     ids, x, _ = _data(data_dir)
-    assert len(out) == len(ids)
-    assert {r.cluster for r in out} == {0} and all(r.is_core for r in out)
+    order = np.argsort(ids)
+    got = {r.vec_id: (r.cluster, r.is_core) for r in em.embedding_density_clusters(spark, data_dir, eps).collect()}
+    assert got == plain_clusters(ids[order], x[order], eps, 2)
+
+
+def test_rows_without_a_vector_keep_their_place(spark, odd_dir):
+    every = em.raw_embeddings(spark, odd_dir)
+    queries = every.where("vec_id % 5 = 0").count()
+    missing = {r.vec_id for r in every.where("vec is null").collect()}
+    assert missing
+    clusters = {r.vec_id: (r.cluster, r.is_core) for r in em.embedding_density_clusters(spark, odd_dir).collect()}
+    assert len(clusters) == every.count() and all(clusters[i] == (-1, False) for i in missing)
+    for job in (em.embedding_knn_classify, em.embedding_knn_regress, em.embedding_gaussian_nb):
+        rows = {r.vec_id: r[2] for r in job(spark, odd_dir).collect()}
+        assert len(rows) == queries and all(rows[i] is None for i in missing & rows.keys())
 
 
 def test_kmeans_fixed_point(spark, data_dir):
@@ -109,6 +141,14 @@ def test_baseline_weights_classifiers(spark, data_dir):
     # the embedding labels carry little signal, so accuracy near the majority baseline is expected;
     # the exact checks are the row set and the accuracy arithmetic
     assert all(r.test_rows == b.test_rows and r.accuracy == r.correct / r.test_rows for r in c.values())
+    assert all(c[m].train_accuracy > b.accuracy for m in c if m != "linear_svm")
+
+
+def test_random_features_approximate_the_kernel():
+    from lumen.ml.models import random_fourier_map
+    x = np.random.default_rng(0).normal(0, 0.4, (40, 5))
+    z = random_fourier_map(5, 20_000, gamma=0.7)(x)
+    assert np.abs(z @ z.T - np.exp(-0.7 * ((x[:, None] - x[None]) ** 2).sum(2))).max() < 0.05
 
 
 def test_kernel_svm_and_hierarchy(spark, data_dir):
