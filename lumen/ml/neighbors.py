@@ -1,39 +1,48 @@
 """Exact neighbour search and density clustering on vector columns.
 
-Both sides are hashed into blocks; every (left block, right block) pair meets
-in one task through a cogroup, where numpy computes the block's distances.
-A task emits only bounded results - the k nearest candidates per left row,
-neighbour counts, or a spanning forest of the within-eps graph - so no task
-ever writes out all pairs. Results are exact: the k nearest overall are
-among the union of each block's k nearest, and the union of per-block
-spanning forests connects exactly what the full graph connects.
+Vectors are grouped into cells around a bounded sample of pivots. The triangle
+inequality tells from a vector's distances to the pivots which cells can hold a
+neighbour, so a vector travels only to those, and the answer stays exact. A cell
+with many vectors or visitors is cut into parts of bounded size, and each part of
+the visitors meets each part of the members in one task.
+
+A task returns only bounded results: the k nearest candidates of each visitor,
+neighbour counts, or a spanning forest of the close pairs. All pairs are never
+listed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumen.operators.windows import add_row_index
 from lumen.operators.graph import connected_components
-from lumen.session import cut_lineage
+from lumen.operators.windows import add_row_index
+from lumen.session import cut_lineage, discard
 
 BLOCK_ROWS = 2000
+CELL_ROWS = 500
+#: The pivots and a few numbers for each go to every task.
+MOST_CELLS = 1000
+#: Rounding of distances, relative to the length of the vectors.
+SLACK = 1e-6
 
 
-def blocks_for(n: int, block_rows: int = BLOCK_ROWS) -> int:
-    return max(1, math.ceil(n / block_rows))
+class Cells(NamedTuple):
+    """Pivots, and how far from its pivot each cell's nearest members and its last member are."""
+
+    pivots: np.ndarray
+    nearest: np.ndarray
+    radius: np.ndarray
 
 
 def _matrix(col: pd.Series) -> np.ndarray:
-    if len(col) == 0:
-        return np.zeros((0, 0))
-    return np.vstack([np.asarray(v, dtype=np.float64) for v in col])
+    return np.array(col.tolist(), dtype=np.float64)
 
 
 def _sq_dists(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -41,48 +50,122 @@ def _sq_dists(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(d, 0.0)
 
 
-def block_join(left: DataFrame, right: DataFrame, vec: str, fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
-               schema: str, left_blocks: int, right_blocks: int, id_col: str = "vec_id") -> DataFrame:
-    """Run ``fn(left_block, right_block)`` once for every pair of blocks."""
-    # fresh aliases keep the two sides apart when both come from the same plan (a self cogroup)
-    right = right.select(*[F.col(c).alias(c) for c in right.columns])
-    lb = left.withColumn("_lb", F.pmod(F.xxhash64(id_col), F.lit(left_blocks))) \
-        .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(right_blocks - 1))))
-    rb = right.withColumn("_rb", F.pmod(F.xxhash64(id_col), F.lit(right_blocks))) \
-        .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(left_blocks - 1))))
-    return lb.groupBy("_lb", "_rb").cogroup(rb.groupBy("_lb", "_rb")).applyInPandas(fn, schema)
+def place_in_cells(members: DataFrame, k: int = 1, cell_rows: int = CELL_ROWS) -> tuple[DataFrame, Cells]:
+    """``members`` (``vec_id, vec, ...``) with the ``cell`` of their nearest pivot, stored, and what is known of the cells."""
+    wanted = min(MOST_CELLS, members.count() // cell_rows + 1)
+    sample = members.orderBy(F.xxhash64("vec_id"), "vec_id").limit(wanted).select("vec").toPandas()
+    if sample.empty:
+        return members.withColumn("cell", F.lit(0)), Cells(np.empty((0, 0)), np.empty((0, k)), np.empty(0))
+    pivots = _matrix(sample["vec"])
+
+    def placed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            if len(frame):
+                d = _sq_dists(_matrix(frame["vec"]), pivots)
+                yield frame.assign(cell=d.argmin(1).astype(np.int32), gap=np.sqrt(d.min(1)))
+
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in members.schema)
+    stored = cut_lineage(members.mapInPandas(placed, f"{fields}, cell int, gap double"))
+    # gaps of similar size are counted together, so a cell has a bounded number of rows here
+    steps = stored.groupBy("cell", F.ceil(8 * F.log2("gap")).alias("step")).agg(F.max("gap").alias("gap"), F.count(F.lit(1)).alias("n")).toPandas()
+    nearest, radius = np.full((len(pivots), k), np.inf), np.full(len(pivots), -np.inf)
+    for cell, rows in steps.sort_values("gap").groupby("cell"):
+        first = np.repeat(rows["gap"].to_numpy(), np.minimum(rows["n"], k))[:k]
+        nearest[cell, :len(first)] = first
+        radius[cell] = rows["gap"].max()
+    return stored.drop("gap"), Cells(pivots, nearest, radius)
+
+
+def cells_in_reach(x: np.ndarray, cells: Cells, within: float | None = None) -> np.ndarray:
+    """For each row of ``x``, which cells can hold a vector at most ``within`` away, or one of the k nearest vectors.
+
+    A member at distance g from its pivot is at most d + g away, if the pivot is d away. The k-th smallest
+    of these sums bounds the distance of the k-th neighbour.
+    """
+    d = np.sqrt(_sq_dists(x, cells.pivots))
+    if within is None:
+        k = cells.nearest.shape[1]
+        sums = (d[:, :, None] + cells.nearest).reshape(len(x), -1)
+        limit = np.partition(sums, k - 1, axis=1)[:, k - 1:k]
+    else:
+        limit = np.full((len(x), 1), within)
+    limit = limit + SLACK * (np.linalg.norm(x, axis=1)[:, None] + np.linalg.norm(cells.pivots, axis=1).max() + cells.radius.max())
+    home = d.argmin(1)
+    apart = np.sqrt(_sq_dists(cells.pivots, cells.pivots))[home]
+    # members of another cell lie beyond the plane halfway between its pivot and the nearest one
+    beyond = d * d - d.min(1)[:, None] ** 2 <= 2 * apart * limit + SLACK * d * d
+    return (d - cells.radius <= limit) & beyond
+
+
+def find_cells(vectors: DataFrame, cells: Cells, within: float | None = None) -> DataFrame:
+    """``vec_id, vec, cells``: the cells that each vector has to visit, stored."""
+    def visiting(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for start in range(0, len(frame), 500):
+                part = frame.iloc[start:start + 500]
+                reach = cells_in_reach(_matrix(part["vec"]), cells, within)
+                yield part.assign(cells=[np.flatnonzero(r).astype(np.int32) for r in reach])
+
+    return cut_lineage(vectors.select("vec_id", "vec").mapInPandas(visiting, "vec_id long, vec array<double>, cells array<int>"))
+
+
+def cell_join(visitors: DataFrame, members: DataFrame, fn: Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame],
+              schema: str, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Run ``fn`` once for each part of a cell's visitors with each part of its members."""
+    visits = visitors.withColumn("cell", F.explode("cells")).drop("cells")
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
+
+    # one row per cell
+    sizes = F.broadcast(parts(visits, "visitor_parts").join(parts(members, "member_parts"), "cell"))
+
+    def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
+        part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts"))
+        rows = df.join(sizes, "cell").withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)))
+        # new aliases keep the two sides apart, as both contain the sizes
+        return rows.select(*[F.col(c).alias(c) for c in [*df.columns, "visitor", "member"]]).groupBy("cell", "visitor", "member")
+
+    def met(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return fn(a, b) if len(a) and len(b) else pd.DataFrame()
+
+    return dealt(visits, "visitor", "member").cogroup(dealt(members, "member", "visitor")).applyInPandas(met, schema)
 
 
 def nearest(queries: DataFrame, train: DataFrame, k: int, vec: str = "vec", id_col: str = "vec_id",
-            value: str = "label", block_rows: int = BLOCK_ROWS) -> DataFrame:
+            value: str = "label", block_rows: int = BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """The k nearest training rows of every query (Euclidean; ties by training id ascending).
 
-    Returns ``(query_id, train_id, distance, value, rank)``.
+    Returns ``(query_id, train_id, distance, value, rank)``. Vectors must be complete. Without training rows
+    the result is empty.
     """
     q = queries.select(F.col(id_col).alias("vec_id"), F.col(vec).alias("vec"))
     t = train.select(F.col(id_col).alias("vec_id"), F.col(vec).alias("vec"), F.col(value).cast("double").alias("value"))
 
-    def local_top(lq: pd.DataFrame, rt: pd.DataFrame) -> pd.DataFrame:
-        if len(lq) == 0 or len(rt) == 0:
-            return pd.DataFrame({"query_id": [], "train_id": [], "distance": [], "value": []})
-        d = _sq_dists(_matrix(lq["vec"]), _matrix(rt["vec"]))
-        tid = rt["vec_id"].to_numpy()
-        out_q, out_t, out_d, out_v = [], [], [], []
-        kk = min(k, len(rt))
-        vals = rt["value"].to_numpy()
-        for i, qid in enumerate(lq["vec_id"].to_numpy()):
-            order = np.lexsort((tid, d[i]))[:kk]
-            out_q.extend([qid] * kk)
-            out_t.extend(tid[order])
-            out_d.extend(np.sqrt(d[i][order]))
-            out_v.extend(vals[order])
-        return pd.DataFrame({"query_id": out_q, "train_id": out_t, "distance": out_d, "value": out_v})
-
-    nq, nt = q.count(), t.count()
-    cand = block_join(q, t, "vec", local_top, "query_id long, train_id long, distance double, value double",
-                      blocks_for(nq, block_rows), blocks_for(nt, block_rows))
-    w = Window.partitionBy("query_id").orderBy("distance", "train_id")
-    return cand.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    def local_top(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        x, y = _matrix(a["vec"]), _matrix(b["vec"])
+        ids, values, top = b["vec_id"].to_numpy(), b["value"].to_numpy(), min(k, len(b))
+        rough = _sq_dists(x, y)
+        limits = np.partition(rough, top - 1, axis=1)[:, top - 1] + SLACK * ((x * x).sum(1) + (y * y).sum(1).max())
+        found = []
+        for i, query in enumerate(a["vec_id"]):
+            # plain differences give equal vectors equal distances in every task
+            close = np.flatnonzero(rough[i] <= limits[i])
+            exact = ((y[close] - x[i]) ** 2).sum(1)
+            best = np.lexsort((ids[close], exact))[:top]
+            found.append(pd.DataFrame({"query_id": query, "train_id": ids[close][best], "distance": np.sqrt(exact[best]), "value": values[close][best]}))
+        return pd.concat(found)
+
+    members, cells = place_in_cells(t, k, cell_rows)
+    schema = "query_id long, train_id long, distance double, value double"
+    if not len(cells.pivots):
+        return queries.sparkSession.createDataFrame([], f"{schema}, rank int")
+    visitors = find_cells(q, cells)
+    best = Window.partitionBy("query_id").orderBy("distance", "train_id")
+    ranked = cell_join(visitors, members, local_top, schema, block_rows).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    result = cut_lineage(ranked)
+    discard(members, visitors)
+    return result
 
 
 def knn_classify(neighbours: DataFrame) -> DataFrame:
@@ -99,82 +182,64 @@ def knn_regress(neighbours: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- density clustering
 
-def _components(n: int, adj: np.ndarray, ids: np.ndarray) -> np.ndarray:
-    """Smallest id of each node's connected component (label propagation on a dense adjacency)."""
-    labels = ids.astype(np.int64).copy()
-    big = np.iinfo(np.int64).max
-    while True:
-        nb = np.where(adj, labels[None, :], big).min(axis=1)
-        new = np.minimum(labels, nb)
-        if np.array_equal(new, labels):
-            return labels
-        labels = new
+def spanning_links(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+    """``src, dst``: every id of a connected group of close pairs with the group's smallest id."""
+    seen, links = np.zeros(len(left), bool), []
+    for start in range(len(left)):
+        if seen[start] or not close[start].any():
+            continue
+        rows, reached = np.array([start]), np.zeros(len(right), bool)
+        group = rows
+        seen[start] = True
+        while len(rows):
+            columns = close[rows].any(0) & ~reached
+            reached |= columns
+            rows = np.flatnonzero(close[:, columns].any(1) & ~seen)
+            seen[rows] = True
+            group = np.concatenate([group, rows])
+        ids = np.union1d(left[group], right[reached])
+        links.append(pd.DataFrame({"src": ids[1:], "dst": ids[0]}))
+    return pd.concat(links) if links else pd.DataFrame()
 
 
 def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2, vec: str = "vec",
-                     block_rows: int = BLOCK_ROWS) -> DataFrame:
+                     block_rows: int = BLOCK_ROWS, cell_rows: int = CELL_ROWS) -> DataFrame:
     """DBSCAN: core points have at least ``min_samples`` points (themselves included) within ``eps``;
     clusters are connected groups of core points; a border point joins the lowest-numbered cluster
     among its core neighbours; the rest are noise (-1). Clusters are numbered by their smallest core id.
+    Ids must be unique and vectors complete.
     """
-    p = points.select("vec_id", F.col(vec).alias("vec")).cache()
-    n = p.count()
-    nb = blocks_for(n, block_rows)
-    e2 = eps * eps
+    members, cells = place_in_cells(points.select("vec_id", F.col(vec).alias("vec")), cell_rows=cell_rows)
+    if not len(cells.pivots):
+        return members.select("vec_id", F.lit(-1).alias("cluster"), F.lit(False).alias("is_core"))
+    visitors = find_cells(members, cells, eps)
 
-    def count_within(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"vec_id": [], "cnt": []})
-        d = _sq_dists(_matrix(a["vec"]), _matrix(b["vec"]))
-        return pd.DataFrame({"vec_id": a["vec_id"].to_numpy(), "cnt": (d <= e2).sum(1)})
+    def within(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
+        return _sq_dists(_matrix(a["vec"]), _matrix(b["vec"])) <= eps * eps
 
-    counts = block_join(p, p, "vec", count_within, "vec_id long, cnt long", nb, nb).groupBy("vec_id").agg(F.sum("cnt").alias("cnt"))
-    flagged = cut_lineage(p.join(counts, "vec_id").withColumn("is_core", F.col("cnt") >= min_samples))
-    core = flagged.where("is_core").select("vec_id", "vec")
+    def count_within(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"vec_id": a["vec_id"], "n": within(a, b).sum(1)})
 
     def forest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"src": [], "dst": []})
-        ids = np.unique(np.concatenate([a["vec_id"].to_numpy(), b["vec_id"].to_numpy()]))
-        pos = {v: i for i, v in enumerate(ids)}
-        m = np.zeros((len(ids), len(np.asarray(a["vec"].iloc[0]))))
-        for frame in (a, b):
-            for v, x in zip(frame["vec_id"].to_numpy(), frame["vec"]):
-                m[pos[v]] = np.asarray(x, dtype=np.float64)
-        ia = np.array([pos[v] for v in a["vec_id"].to_numpy()])
-        ib = np.array([pos[v] for v in b["vec_id"].to_numpy()])
-        adj = np.zeros((len(ids), len(ids)), dtype=bool)
-        close = _sq_dists(m[ia], m[ib]) <= e2
-        adj[np.ix_(ia, ib)] |= close
-        adj[np.ix_(ib, ia)] |= close.T
-        touched = adj.any(1)
-        labels = _components(len(ids), adj, ids)
-        keep = touched & (labels != ids)
-        return pd.DataFrame({"src": ids[keep], "dst": labels[keep]})
-
-    edges = block_join(core, core, "vec", forest, "src long, dst long", nb, nb)
-    linked = cut_lineage(connected_components(edges))
-    comp = core.join(linked, F.col("vec_id") == F.col("node"), "left").select(
-        F.col("vec_id").alias("node"), F.coalesce("component", "vec_id").alias("label"))
-    roots = comp.select("label").distinct()
-    numbered = add_row_index(roots, [F.col("label")], "cluster")
-    core_cluster = comp.join(numbered, "label").select(F.col("node").alias("vec_id"), F.col("cluster").cast("int"))
-
-    border_pts = flagged.where(~F.col("is_core")).select("vec_id", "vec")
-    core_lab = core.join(core_cluster, "vec_id")
-
-    def nearest_cluster(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        if len(a) == 0 or len(b) == 0:
-            return pd.DataFrame({"vec_id": [], "cluster": []})
-        d = _sq_dists(_matrix(a["vec"]), _matrix(b["vec"]))
-        cl = b["cluster"].to_numpy().astype(np.int64)
-        big = np.iinfo(np.int64).max
-        best = np.where(d <= e2, cl[None, :], big).min(1)
-        ok = best != big
-        return pd.DataFrame({"vec_id": a["vec_id"].to_numpy()[ok], "cluster": best[ok]})
-
-    nbb = blocks_for(max(1, n), block_rows)
-    border = block_join(border_pts, core_lab, "vec", nearest_cluster, "vec_id long, cluster long", nbb, nbb) \
-        .groupBy("vec_id").agg(F.min("cluster").cast("int").alias("cluster"))
-    out = flagged.select("vec_id", "is_core").join(core_cluster.unionByName(border), "vec_id", "left")
-    return out.select("vec_id", F.coalesce("cluster", F.lit(-1)).cast("int").alias("cluster"), "is_core")
+        return spanning_links(within(a, b), a["vec_id"].to_numpy(), b["vec_id"].to_numpy())
+
+    def lowest_cluster(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        none = np.iinfo(np.int32).max
+        lowest = np.where(within(a, b), b["cluster"].to_numpy(np.int32), none).min(1)
+        return pd.DataFrame({"vec_id": a["vec_id"], "cluster": lowest})[lowest != none]
+
+    counts = cell_join(visitors, members, count_within, "vec_id long, n long", block_rows).groupBy("vec_id").agg(F.sum("n").alias("n"))
+    flagged = cut_lineage(counts.select("vec_id", (F.col("n") >= min_samples).alias("is_core")))
+    core = flagged.where("is_core").select("vec_id")
+    core_members = members.join(core, "vec_id", "left_semi")
+    links = cut_lineage(cell_join(visitors.join(core, "vec_id", "left_semi"), core_members, forest, "src long, dst long", block_rows))
+    groups = connected_components(links)
+    labelled = core.join(groups, F.col("vec_id") == F.col("node"), "left").select("vec_id", F.coalesce("component", "vec_id").alias("label"))
+    numbers = add_row_index(labelled.select("label").distinct(), [F.col("label")], "cluster")
+    clusters = cut_lineage(labelled.join(numbers, "label").select("vec_id", F.col("cluster").cast("int")))
+
+    border = cell_join(visitors.join(core, "vec_id", "left_anti"), members.join(clusters, "vec_id"), lowest_cluster, "vec_id long, cluster int", block_rows)
+    found = clusters.unionByName(border.groupBy("vec_id").agg(F.min("cluster").alias("cluster")))
+    result = cut_lineage(flagged.join(found, "vec_id", "left").select("vec_id", F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core"))
+    discard(members, visitors, flagged, links, groups, clusters)
+    return result

@@ -23,6 +23,9 @@ SHORT_STOP_WORDS = ["a", "an", "and", "the", "to", "of", "in", "is", "it", "was"
 # Sentence boundaries: after a run of '.', '!' or '?' that is followed by whitespace, and at a blank line.
 SENTENCE_BREAK = r"(?<=[.!?])(?=\s)|(?<=\n)(?=[ \t]*\n)"
 
+# Spelling: the longest word that is matched by deleting letters.
+SHORT_WORD = 20
+
 # Tokens that flip the polarity of the next lexicon word.
 NEGATIONS = ["not", "no", "never", "nor", "cannot"]
 
@@ -113,20 +116,26 @@ def term_occurrences(docs: DataFrame, id_col: str, text: str, term: str, case_se
 def split_sentences(docs: DataFrame, id_col: str, text: str) -> DataFrame:
     """One row per sentence with zero-based code-point start and exclusive end offsets.
 
-    The text is cut with zero-width boundaries, so the pieces concatenate back
-    to the original and each piece's offset is the running sum of the lengths
-    before it (a window over one document's pieces).
+    The text is cut with zero-width boundaries, so the pieces concatenate back to
+    the original, and a piece starts where the lengths before it add up to. The
+    sums are made within each text's array, so no row leaves its partition.
     """
-    pieces = docs.select(id_col, F.posexplode(F.split(F.col(text), SENTENCE_BREAK, -1)).alias("piece_no", "piece"))
-    w = Window.partitionBy(id_col).orderBy("piece_no").rowsBetween(Window.unboundedPreceding, -1)
-    p = pieces.withColumn("offset", F.coalesce(F.sum(F.char_length("piece")).over(w), F.lit(0)))
-    lead = F.char_length(F.regexp_extract("piece", r"^\s*", 0))
-    sentence = F.regexp_replace("piece", r"^\s+|\s+$", "")
-    p = p.select(id_col, "piece_no", (F.col("offset") + lead).cast("int").alias("start"), sentence.alias("sentence"))
-    p = p.where(F.col("sentence") != "")
-    seq = F.row_number().over(Window.partitionBy(id_col).orderBy("piece_no"))
-    return p.select(id_col, seq.cast("int").alias("seq"), "start",
-                    (F.col("start") + F.char_length("sentence")).cast("int").alias("end"), "sentence")
+    pieces = F.split(F.col(text), SENTENCE_BREAK, -1)
+    no_starts = F.array().cast("array<int>")
+    starts = F.aggregate(
+        F.transform(pieces, F.char_length), F.struct(F.lit(0).alias("next"), no_starts.alias("starts")),
+        lambda done, n: F.struct((done["next"] + n).alias("next"), F.concat(done["starts"], F.array(done["next"])).alias("starts")),
+        lambda done: done["starts"])
+    lead = r"^\s*"
+
+    def sentence(piece: Column, start: Column) -> Column:
+        return F.struct((start + F.char_length(F.regexp_extract(piece, lead, 0))).alias("start"),
+                        F.regexp_replace(piece, r"^\s+|\s+$", "").alias("sentence"))
+
+    found = F.filter(F.zip_with(pieces, starts, sentence), lambda x: x["sentence"] != "")
+    return docs.select(id_col, F.posexplode(found).alias("i", "found")).select(
+        id_col, (F.col("i") + 1).alias("seq"), "found.start",
+        (F.col("found.start") + F.char_length("found.sentence")).alias("end"), "found.sentence")
 
 
 def sentence_polarity(sentences: DataFrame, keys: Sequence[str], lexicon: DataFrame) -> DataFrame:
@@ -240,23 +249,41 @@ def deletion_variants(word: Column, max_deletes: int = 2) -> Column:
     return F.array_distinct(F.concat(F.array(word), one, two))
 
 
+def segment_keys(word: Column, shifts: int = 0) -> Column:
+    """The thirds of a long word, each with its number and the length of the word.
+
+    With ``shifts``, the strings of this word that could be a third of a word of a
+    length up to ``shifts`` away, moved by up to ``shifts`` places.
+    """
+    moves = [F.lit(i) for i in range(-shifts, shifts + 1)]
+    keys = []
+    for longer in moves:
+        length = F.char_length(word) + longer
+        for third in range(3):
+            start, end = F.floor(length * third / 3).cast("int"), F.floor(length * (third + 1) / 3).cast("int")
+            keys += [F.concat_ws(":", length, F.lit(third), F.substring(word, start + move + 1, end - start)) for move in moves]
+    return F.array_distinct(F.array(*keys))
+
+
 def spelling_suggestions(words: DataFrame, rare_max: int = 1, frequent_min: int = 5, min_length: int = 3) -> DataFrame:
     """For each rare word, the nearest frequent word within two edits, with a confidence.
 
-    ``words`` is ``(word, freq)``. Candidates are found exactly with the
-    symmetric-delete method: two words within Levenshtein distance 2 share a
-    string reachable by at most two deletions from each, so an equi-join on
-    deletion variants finds every candidate, which ``levenshtein`` then
-    verifies. The best candidate has the smallest distance, then the highest
-    frequency, then the smallest spelling; confidence is its frequency share
-    among the candidates at that distance.
+    ``words`` is ``(word, freq)``. Every candidate is found by an equi-join on
+    strings that two words within two edits must share, and ``levenshtein``
+    verifies it. For a frequent word of up to ``SHORT_WORD`` letters these are what
+    is left after at most two deletions. There would be too many of them for longer
+    words. Those are cut into thirds, one of which two edits leave unchanged. The best candidate has
+    the smallest distance, then the highest frequency, then the smallest spelling;
+    confidence is its frequency share among the candidates at that distance.
     """
-    rare = words.where((F.col("freq") <= rare_max) & (F.char_length("word") >= min_length))
-    freq = words.where(F.col("freq") >= frequent_min)
-    rv = rare.select(F.col("word").alias("rare"), F.explode(deletion_variants(F.col("word"))).alias("v"))
-    fv = freq.select(F.col("word").alias("candidate"), F.col("freq").alias("cand_freq"),
-                     F.explode(deletion_variants(F.col("word"))).alias("v"))
-    pairs = rv.join(fv, "v").select("rare", "candidate", "cand_freq").distinct()
+    rare = words.where((F.col("freq") <= rare_max) & (F.char_length("word") >= min_length)).select(F.col("word").alias("rare"))
+    freq = words.where(F.col("freq") >= frequent_min).select(F.col("word").alias("candidate"), F.col("freq").alias("cand_freq"))
+    length, rare_length = F.char_length("candidate"), F.char_length("rare")
+    short = (rare.where(rare_length <= SHORT_WORD + 2).withColumn("v", F.explode(deletion_variants(F.col("rare"))))
+             .join(freq.where(length <= SHORT_WORD).withColumn("v", F.explode(deletion_variants(F.col("candidate")))), "v"))
+    long = (rare.where(rare_length > SHORT_WORD - 2).withColumn("v", F.explode(segment_keys(F.col("rare"), 2)))
+            .join(freq.where(length > SHORT_WORD).withColumn("v", F.explode(segment_keys(F.col("candidate")))), "v"))
+    pairs = short.unionByName(long).select("rare", "candidate", "cand_freq").distinct()
     pairs = pairs.withColumn("distance", F.levenshtein("rare", "candidate")).where(F.col("distance") <= 2)
     best_d = Window.partitionBy("rare")
     pairs = pairs.withColumn("min_d", F.min("distance").over(best_d)).where(F.col("distance") == F.col("min_d"))

@@ -46,6 +46,42 @@ def test_knn_blocks_do_not_change_the_answer(spark, data_dir):
     assert a == b
 
 
+def apart_groups(spark, n=600, groups=12):
+    """Made-up vectors in groups far from each other, with repeated vectors."""
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(groups, 8))[rng.integers(0, groups, n)] * 20 + rng.normal(size=(n, 8))
+    x[n // 2::7] = x[0]
+    return x, spark.createDataFrame([(i, v.tolist(), i % 3) for i, v in enumerate(x)], "vec_id long, vec array<double>, label int")
+
+
+def test_vectors_visit_few_cells_and_miss_no_neighbour(spark):
+    x, rows = apart_groups(spark)
+    members, cells = nb.place_in_cells(rows.where("vec_id % 5 != 0"), 4, cell_rows=20)
+    visits = nb.find_cells(rows.where("vec_id % 5 = 0"), cells)
+    assert visits.selectExpr("avg(size(cells))").first()[0] < 0.5 * len(cells.pivots)
+    found = nb.nearest(rows.where("vec_id % 5 = 0"), rows.where("vec_id % 5 != 0"), 4, block_rows=30, cell_rows=20)
+    got = {(r.query_id, r["rank"]): r.train_id for r in found.collect()}
+    train = np.flatnonzero(np.arange(len(x)) % 5)
+    for q in range(0, len(x), 5):
+        order = np.lexsort((train, ((x[train] - x[q]) ** 2).sum(1)))[:4]
+        assert [got[q, i + 1] for i in range(4)] == train[order].tolist()
+
+
+@pytest.mark.parametrize("eps", [0.0, 2.5, 30.0])
+def test_density_clusters_over_many_cells(spark, eps):
+    x, rows = apart_groups(spark, 300)
+    got = {r.vec_id: (r.cluster, r.is_core) for r in nb.density_clusters(rows, eps, 3, block_rows=25, cell_rows=20).collect()}
+    assert got == plain_clusters(range(len(x)), x, eps, 3)
+
+
+def test_neighbours_without_vectors(spark):
+    x, rows = apart_groups(spark, 10)
+    assert nb.nearest(rows, rows.where("false"), 3).count() == 0
+    assert nb.nearest(rows.where("false"), rows, 3).count() == 0
+    assert nb.nearest(rows, rows.where("vec_id < 2"), 3).count() == 20
+    assert nb.density_clusters(rows.where("false")).count() == 0
+
+
 def test_density_clusters_small_case(spark):
     # made-up 2-d points: two dense groups, one border point and one isolated point
     pts = [(1, [0.0, 0.0]), (2, [0.5, 0.0]), (3, [10.0, 10.0]), (4, [10.4, 10.0]), (5, [11.1, 10.0]), (6, [50.0, 50.0])]

@@ -1,3 +1,4 @@
+import random
 import re
 
 import pytest
@@ -86,6 +87,36 @@ def test_spelling_suggestions_within_two_edits(spark):
     assert "zzzzzz" not in got
 
 
+def test_spelling_finds_every_word_within_two_edits(spark):
+    # made-up words of all lengths around the point where matching changes, each with up to three edits
+    rng = random.Random(5)
+    frequent = ["".join(rng.choices("abcde", k=n)) for n in [*range(1, 30), 18, 19, 20, 21, 22, 90]]
+    rare = set()
+    for word in frequent:
+        for edits in (1, 2, 2, 3):
+            letters = list(word)
+            for _ in range(edits):
+                at = rng.randrange(len(letters) + 1)
+                letters[at:at + rng.randrange(2)] = rng.choice(["", "x", "y"])
+            rare.add("".join(letters))
+    rare = {w for w in rare if len(w) >= 3} - set(frequent)
+    words = spark.createDataFrame([(w, 9) for w in set(frequent)] + [(w, 1) for w in rare], "word string, freq long")
+    got = {r["word"]: r["distance"] for r in tx.spelling_suggestions(words).collect()}
+    pairs = spark.createDataFrame([(r, f) for r in rare for f in frequent], "r string, f string")
+    want = pairs.groupBy("r").agg(F.min(F.levenshtein("r", "f")).alias("d")).where("d <= 2").collect()
+    assert got == {r["r"]: r["d"] for r in want}
+
+
+def test_sentences_of_empty_and_long_texts(spark):
+    # made-up texts
+    texts = [(1, None), (2, ""), (3, " \n \n "), (4, "One. " * 3000), (4, "  Again\n\nand é😀! so?")]
+    rows = tx.split_sentences(spark.createDataFrame(texts, "id long, text string"), "id", "text").collect()
+    long = [r for r in rows if r["sentence"] == "One."]
+    assert [(r["seq"], r["start"], r["end"]) for r in long] == [(i + 1, 5 * i, 5 * i + 4) for i in range(3000)]
+    assert [(r["id"], r["seq"], r["start"], r["end"], r["sentence"]) for r in rows if r["sentence"] != "One."] == [
+        (4, 1, 2, 7, "Again"), (4, 2, 9, 16, "and é😀!"), (4, 3, 17, 20, "so?")]
+
+
 def test_polarity_subjectivity_bounds(spark, data_dir):
     rows = rv.polarity_subjectivity(spark, data_dir).collect()
     assert rows and all(-1 <= r["polarity"] <= 1 and 0 <= r["subjectivity"] <= 1 for r in rows)
