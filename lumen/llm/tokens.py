@@ -24,11 +24,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes that a worker's store of distinct words may take, about; beyond this it starts afresh.
-STORED_BYTES = 80_000_000
+STORED_BYTES = 40_000_000
 #: What a stored word takes besides its characters and ids.
 WORD_BYTES = 200
 #: Characters of text that are held as words at a time.
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 1_000_000
 WORDS_PER_CALL = 64
 PUNCTUATION = ".,;:!?"
 #: How a rank file's vocabulary splits a text before merging.
