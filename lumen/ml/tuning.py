@@ -14,6 +14,7 @@ import statistics
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +28,15 @@ Score = Callable[[object, DataFrame], float]
 PARALLEL_FITS = 4
 
 
+def fit_cached(estimator: Estimator, rows: DataFrame) -> Model:
+    """Fit on ``rows``, which stay in memory only while the stages and iterations of the fit read them."""
+    rows = rows.cache()
+    try:
+        return estimator.fit(rows)
+    finally:
+        rows.unpersist()
+
+
 def run_concurrently(tasks: Sequence[Callable[[], object]], parallelism: int = PARALLEL_FITS) -> list:
     """Run independent Spark actions from a few driver threads; results keep the task order."""
     if parallelism <= 1 or len(tasks) <= 1:

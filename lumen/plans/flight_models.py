@@ -31,9 +31,8 @@ def labelled(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split(spark: SparkSession, data_dir: str):
-    """Repeatable 70/30 split of the cleaned, labelled flights (training rows cached)."""
-    train, test = train_test(labelled(spark, data_dir), 0.7, FLIGHT_COLUMNS)
-    return train.cache(), test
+    """Repeatable 70/30 split of the cleaned, labelled flights."""
+    return train_test(labelled(spark, data_dir), 0.7, FLIGHT_COLUMNS)
 
 
 def prob1(df: DataFrame, col: str = "probability") -> DataFrame:
@@ -62,7 +61,7 @@ def flight_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of late arrival; held-out confusion counts, precision, recall and AUC."""
     train, test = split(spark, data_dir)
-    model = logistic_pipeline().fit(train)
+    model = tuning.fit_cached(logistic_pipeline(), train)
     model.write().save(scratch_path(spark, "flight_classifier"))
     scored = prob1(model.transform(test))
     m = ev.binary_metrics(scored, "label", "prediction").first()
@@ -75,7 +74,7 @@ def flight_delay_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_threshold_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the classifier when the probability threshold is 0.5 and 0.35."""
     train, test = split(spark, data_dir)
-    scored = prob1(logistic_pipeline().fit(train).transform(test))
+    scored = prob1(tuning.fit_cached(logistic_pipeline(), train).transform(test))
     return ev.threshold_metrics(scored, "label", F.col("probability_1"), [0.5, 0.35]).select(
         "threshold", "tp", "fp", "tn", "fn", "precision", "recall")
 
@@ -89,7 +88,7 @@ def flight_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         "random_forest": Pipeline(stages=[asm, RandomForestClassifier(featuresCol="features", labelCol="label",
                                                                       numTrees=20, seed=42)]),
     }
-    rows = [(name, float(auc_of(p.fit(train).transform(test)))) for name, p in models.items()]
+    rows = [(name, float(auc_of(tuning.fit_cached(p, train).transform(test)))) for name, p in models.items()]
     ranked = sorted(rows, key=lambda r: -r[1])
     out = [(name, auc, ranked.index((name, auc)) + 1) for name, auc in rows]
     return spark.createDataFrame(out, "model string, auc double, rank int")
@@ -100,7 +99,7 @@ def flight_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
     train, _ = split(spark, data_dir)
     stages = index_and_one_hot("carrier", drop_last=False)
     pipe = Pipeline(stages=[*stages, VectorAssembler(inputCols=[*FEATURES, "carrier_vec"], outputCol="features"), logistic()])
-    model = pipe.fit(train)
+    model = tuning.fit_cached(pipe, train)
     labels = model.stages[0].labels
     names = FEATURES + [f"carrier={c}" for c in labels]
     w = model.stages[-1].coefficients.toArray().tolist()
@@ -114,7 +113,7 @@ def flight_coefficient_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def flight_decision_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class and probability of late arrival over a departure-delay by weekday mesh."""
     train = labelled(spark, data_dir)
-    model = logistic_pipeline(cols=["dep_delay", "day_of_week"]).fit(train)
+    model = tuning.fit_cached(logistic_pipeline(cols=["dep_delay", "day_of_week"]), train)
     mesh = spark.range(43 * 7).select((F.lit(-30) + 5 * F.floor(F.col("id") / 7)).cast("int").alias("dep_delay"),
                                       (F.lit(1) + F.col("id") % 7).cast("int").alias("day_of_week"))
     scored = prob1(model.transform(mesh))
@@ -145,7 +144,7 @@ def flight_tuning_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     auc = dict(scores)
     grid = [(r, i, t) for r in (0.3, 0.1, 0.01) for i in (10, 5) for t in (0.35, 0.30)]
     best = max(grid, key=lambda g: (auc[(g[0], g[1])], -grid.index(g)))
-    test_auc = float(auc_score(logistic_pipeline(best[0], best[1], threshold=best[2]).fit(train), test))
+    test_auc = float(auc_score(tuning.fit_cached(logistic_pipeline(best[0], best[1], threshold=best[2]), train), test))
     rows = [(r, i, t, auc[(r, i)], (r, i, t) == best, test_auc) for r, i, t in grid]
     return spark.createDataFrame(rows, "reg_param double, max_iter int, threshold double, validation_auc double, "
                                        "chosen boolean, test_auc double")
@@ -157,7 +156,7 @@ def flight_cross_validation(spark: SparkSession, data_dir: str, folds: int = 2)
     grid = [(r, i) for r in (0.3, 0.01) for i in (10, 5)]
     means, best = tuning.grid_search_cv(train, "label", grid, lambda g: logistic_pipeline(*g), auc_score, folds,
                                         FLIGHT_COLUMNS)
-    test_auc = float(auc_score(logistic_pipeline(*best).fit(train), test))
+    test_auc = float(auc_score(tuning.fit_cached(logistic_pipeline(*best), train), test))
     return spark.createDataFrame([(r, i, m, (r, i) == best, test_auc) for (r, i), m in means],
                                  "reg_param double, max_iter int, mean_auc double, chosen boolean, test_auc double")
 
@@ -201,7 +200,7 @@ def tree_pipeline() -> Pipeline:
 
 def fitted_tree(spark: SparkSession, data_dir: str):
     train, test = train_test(clean_flights(spark, data_dir), 0.7, FLIGHT_COLUMNS)
-    model = tree_pipeline().fit(train.cache())
+    model = tuning.fit_cached(tree_pipeline(), train)
     path = scratch_path(spark, "flight_tree")
     model.write().save(path)
     return PipelineModel.load(path), test
@@ -238,7 +237,7 @@ def linear(reg: float, l1: float = 0.0, iters: int = 100, features: str = "featu
 def flight_delay_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of arrival delay; held-out RMSE and R-squared and the departure-delay weight."""
     train, test = split(spark, data_dir)
-    model = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), linear(0.3, 0.0, 10)]).fit(train)
+    model = tuning.fit_cached(Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), linear(0.3, 0.0, 10)]), train)
     m = ev.regression_metrics(model.transform(test), "arr_delay", "prediction")
     coef = float(model.stages[-1].coefficients[FEATURES.index("dep_delay")])
     return m.select(F.col("rows").alias("test_rows"), "rmse", "r2", F.lit(coef).alias("dep_delay_coef"))
@@ -256,6 +255,7 @@ def flight_ridge_lasso_sweep(spark: SparkSession, data_dir: str, strengths=(0.01
             nonzero = sum(1 for w in model.coefficients.toArray() if abs(w) > 1e-6)
             rows.append((penalty, float(s), ev.r2_value(model.transform(tr), "arr_delay", "prediction"),
                          ev.r2_value(model.transform(te), "arr_delay", "prediction"), nonzero))
+    tr.unpersist()
     return spark.createDataFrame(rows, "penalty string, strength double, train_r2 double, test_r2 double, nonzero int")
 
 
@@ -266,7 +266,7 @@ def polynomial_regression(spark: SparkSession, data_dir: str, strength: float =
     pipe = Pipeline(stages=[VectorAssembler(inputCols=cols, outputCol="raw"),
                             PolynomialExpansion(inputCol="raw", outputCol="features", degree=2),
                             linear(strength, 0.0)])
-    model = pipe.fit(train)
+    model = tuning.fit_cached(pipe, train)
     terms = model.stages[-1].numFeatures
     return spark.createDataFrame([(int(terms), ev.r2_value(model.transform(train), "arr_delay", "prediction"),
                                    ev.r2_value(model.transform(test), "arr_delay", "prediction"))],

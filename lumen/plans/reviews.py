@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lumen.functions.dates import parse_date
 from lumen.functions.numbers import rating_of_five
 from lumen.ml.evaluation import auc_value
+from lumen.ml.tuning import fit_cached
 from lumen.operators import text as tx
 from lumen.operators.ordering import top_k, top_k_per_group
 from lumen.operators.windows import add_row_index
@@ -346,7 +347,7 @@ def hashed_text_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         StopWordsRemover(inputCol="words", outputCol="kept"),
         HashingTF(inputCol="kept", outputCol="features", numFeatures=1 << 18),
         LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=10)])
-    model = pipe.fit(train.cache())
+    model = fit_cached(pipe, train)
     out = model.transform(test)
     return out.select("review_id", F.col("y").cast("int").alias("label"),
                       vector_to_array("probability")[1].alias("probability_1"),
@@ -373,7 +374,7 @@ def tfidf_text_classifier(spark: SparkSession, data_dir: str, report: str | None
         CountVectorizer(inputCol="words", outputCol="tf", minDF=5.0, vocabSize=EVERY_TERM),
         IDF(inputCol="tf", outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="y", regParam=0.02, elasticNetParam=0.3)])
-    model = pipe.fit(train.cache())
+    model = fit_cached(pipe, train)
     weights = model.stages[-1].coefficients.toArray()
     zero_share = float((weights == 0).mean()) if len(weights) else 0.0
     log.info("tfidf classifier: %d weights, share exactly zero %.4f", len(weights), zero_share)

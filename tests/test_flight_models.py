@@ -78,3 +78,10 @@ def test_validation_curve_and_sensitivity(spark, d):
     assert all(b.train_mean >= a.train_mean - 0.01 for a, b in zip(v, v[1:]))
     s = fm.flight_split_sensitivity(spark, d).collect()
     assert len(s) == 4 and all(r.mean_accuracy >= 0.5 for r in s)
+
+
+def test_jobs_leave_nothing_in_memory(spark, data_dir):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    for job in (fm.flight_delay_classifier, fm.flight_ridge_lasso_sweep, fm.flight_tree_report):
+        job(spark, data_dir).collect()
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() <= before
