@@ -232,7 +232,7 @@ def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2,
     flagged = cut_lineage(counts.select("vec_id", (F.col("n") >= min_samples).alias("is_core")))
     core = flagged.where("is_core").select("vec_id")
     core_members = members.join(core, "vec_id", "left_semi")
-    links = cut_lineage(cell_join(visitors.join(core, "vec_id", "left_semi"), core_members, forest, "src long, dst long", block_rows))
+    links = cell_join(visitors.join(core, "vec_id", "left_semi"), core_members, forest, "src long, dst long", block_rows)
     groups = connected_components(links)
     labelled = core.join(groups, F.col("vec_id") == F.col("node"), "left").select("vec_id", F.coalesce("component", "vec_id").alias("label"))
     numbers = add_row_index(labelled.select("label").distinct(), [F.col("label")], "cluster")
@@ -241,5 +241,5 @@ def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2,
     border = cell_join(visitors.join(core, "vec_id", "left_anti"), members.join(clusters, "vec_id"), lowest_cluster, "vec_id long, cluster int", block_rows)
     found = clusters.unionByName(border.groupBy("vec_id").agg(F.min("cluster").alias("cluster")))
     result = cut_lineage(flagged.join(found, "vec_id", "left").select("vec_id", F.coalesce("cluster", F.lit(-1)).alias("cluster"), "is_core"))
-    discard(members, visitors, flagged, links, groups, clusters)
+    discard(members, visitors, flagged, groups, clusters)
     return result
