@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lumen.ml.features import train_test
 from lumen.operators.joins import count_children
 from lumen.operators.stats import mean_with_error
-from lumen.operators.windows import empirical_cdf
+from lumen.operators.windows import add_row_index, empirical_cdf
 from lumen.session import cut_lineage
 from lumen.sources.tables import load
 
@@ -75,12 +75,16 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_factors(train: DataFrame, iters: int, reg: float, rank: int) -> tuple[ALSModel, float, DataFrame, DataFrame]:
-    """ALS on what the damped user and movie baselines leave; returns the model, the mean rating and both baselines."""
+    """ALS on what the damped user and movie baselines leave; returns the model, the mean rating and both baselines.
+
+    ALS takes 32-bit ids only, so the model knows users and movies by their places ``user_index`` and
+    ``movie_index``, which the baselines hold beside the ids.
+    """
     mu, users, items = rating_baselines(train)
-    users, items = cut_lineage(users), cut_lineage(items)
+    users, items = (cut_lineage(add_row_index(df, [f"{name}_id"], f"{name}_index")) for df, name in ((users, "user"), (items, "movie")))
     resid = train.join(users, "user_id").join(items, "movie_id").withColumn(
         "residual", F.col("rating") - F.lit(mu) - F.col("b_user") - F.col("b_item"))
-    model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_id", itemCol="movie_id", ratingCol="residual",
+    model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_index", itemCol="movie_index", ratingCol="residual",
                 coldStartStrategy="drop", seed=42).fit(resid)
     return model, mu, users, items
 
@@ -140,9 +144,9 @@ def movie_top_picks(spark: SparkSession, data_dir: str, k: int = 10, iters: int
     model, mu, users, items = fit_factors(ratings, iters, reg, rank)
     # at most as many movies per user as there are in the catalogue
     seen = ratings.groupBy("user_id").agg(F.array_sort(F.collect_list("movie_id")).alias("seen"))
-    people = cut_lineage(seen.join(users, "user_id").join(model.userFactors, F.col("id") == F.col("user_id")).select(
+    people = cut_lineage(seen.join(users, "user_id").join(model.userFactors, F.col("id") == F.col("user_index")).select(
         F.col("user_id").alias("user"), F.col("features").alias("factors"), (F.col("b_user") + mu).alias("base"), "seen"))
-    films = items.join(model.itemFactors, F.col("id") == F.col("movie_id")).select(
+    films = items.join(model.itemFactors, F.col("id") == F.col("movie_index")).select(
         F.col("movie_id").alias("item"), F.col("features").alias("factors"), F.col("b_item").alias("base"))
     picks = top_unseen(people, films, k).select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"), F.col("score").alias("prediction"))
     return picks.join(load(spark, data_dir, "movies").select("movie_id", "title"), "movie_id", "left").select("user_id", "rank", "movie_id", "title", "prediction")

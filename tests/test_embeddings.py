@@ -1,3 +1,5 @@
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -202,6 +204,18 @@ def test_recommender(spark, mid_dir):
     assert rmse <= 2.0
 
 
+@pytest.mark.parametrize("job", [movies.movie_recommender])
+def test_recommender_accepts_ids_beyond_32_bits(spark, tmp_path, job):
+    far = 10 ** 12
+    rows = [(far + u, far * m, float(1 + (u * m) % 5), dt.datetime(2020, 1, 1)) for u in range(20) for m in range(1, 31) if (u + m) % 3]
+    spark.createDataFrame(rows, "user_id long, movie_id long, rating double, rated_at timestamp").write.parquet(f"{tmp_path}/movie_ratings.parquet")
+    spark.createDataFrame([(far, "One (2001)")], "movie_id long, title string").write.parquet(f"{tmp_path}/movies.parquet")
+    got = job(spark, str(tmp_path)).collect()
+    rated = {(u, m) for u, m, _, _ in rows}
+    assert got and all(np.isfinite(r.prediction) and ((r.user_id, r.movie_id) in rated) == (job is movies.movie_recommender) for r in got)
+    assert {r.title for r in got if r.movie_id == far} <= {"One (2001)"}
+
+
 @pytest.mark.parametrize("which", ["data_dir", "odd_dir"])
 def test_embedding_jobs_match_sql(spark, request, which):
     from tests.helpers import assert_matches_sql
