@@ -204,7 +204,7 @@ def test_recommender(spark, mid_dir):
     assert rmse <= 2.0
 
 
-@pytest.mark.parametrize("job", [movies.movie_recommender])
+@pytest.mark.parametrize("job", [movies.movie_recommender, movies.movie_top_picks])
 def test_recommender_accepts_ids_beyond_32_bits(spark, tmp_path, job):
     far = 10 ** 12
     rows = [(far + u, far * m, float(1 + (u * m) % 5), dt.datetime(2020, 1, 1)) for u in range(20) for m in range(1, 31) if (u + m) % 3]
