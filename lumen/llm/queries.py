@@ -39,8 +39,7 @@ def document_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, token measures and the verdict for each document."""
-    docs = load(spark, data_dir, "documents")
-    return quality.quality_measures(docs, bands=quality.fit_bands(docs, load(spark, data_dir, "labels")))
+    return quality.fitted_quality_measures(load(spark, data_dir, "documents"), load(spark, data_dir, "labels"))
 
 
 def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
