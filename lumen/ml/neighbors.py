@@ -4,7 +4,7 @@ Vectors are grouped into cells around a bounded sample of pivots. The triangle
 inequality tells from a vector's distances to the pivots which cells can hold a
 neighbour, so a vector travels only to those, and the answer stays exact. A cell
 with many vectors or visitors is cut into parts of bounded size, and each part of
-the visitors meets each part of the members in one task.
+the visitors meets each part of the members in one task, a strip of distances at a time.
 
 A task returns only bounded results: the k nearest candidates of each visitor,
 neighbour counts, or a spanning forest of the close pairs. All pairs are never
@@ -13,7 +13,8 @@ listed.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -25,10 +26,11 @@ from lumen.operators.graph import connected_components
 from lumen.operators.windows import add_row_index
 from lumen.session import cut_lineage, discard
 
-BLOCK_ROWS = 2000
+BLOCK_ROWS = 20_000
 CELL_ROWS = 500
-#: The pivots and a few numbers for each go to every task.
-MOST_CELLS = 1000
+#: A vector travels once to each cell in reach, which is every cell where vectors have no groups.
+MOST_CELLS = 32
+STRIP_DISTANCES = 2_000_000
 #: Rounding of distances, relative to the length of the vectors.
 SLACK = 1e-6
 
@@ -50,6 +52,13 @@ def _sq_dists(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.maximum(d, 0.0)
 
 
+def _strips(x: np.ndarray, y: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The squared distances of ``x`` to ``y`` in strips of bounded size, each with its first row."""
+    rows = max(1, STRIP_DISTANCES // len(y))
+    for start in range(0, len(x), rows):
+        yield start, _sq_dists(x[start:start + rows], y)
+
+
 def place_in_cells(members: DataFrame, k: int = 1, cell_rows: int = CELL_ROWS) -> tuple[DataFrame, Cells]:
     """``members`` (``vec_id, vec, ...``) with the ``cell`` of their nearest pivot, stored, and what is known of the cells."""
     wanted = min(MOST_CELLS, members.count() // cell_rows + 1)
@@ -145,16 +154,18 @@ def nearest(queries: DataFrame, train: DataFrame, k: int, vec: str = "vec", id_c
     def local_top(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         x, y = _matrix(a["vec"]), _matrix(b["vec"])
         ids, values, top = b["vec_id"].to_numpy(), b["value"].to_numpy(), min(k, len(b))
-        rough = _sq_dists(x, y)
-        limits = np.partition(rough, top - 1, axis=1)[:, top - 1] + SLACK * ((x * x).sum(1) + (y * y).sum(1).max())
-        found = []
-        for i, query in enumerate(a["vec_id"]):
-            # plain differences give equal vectors equal distances in every task
-            close = np.flatnonzero(rough[i] <= limits[i])
-            exact = ((y[close] - x[i]) ** 2).sum(1)
-            best = np.lexsort((ids[close], exact))[:top]
-            found.append(pd.DataFrame({"query_id": query, "train_id": ids[close][best], "distance": np.sqrt(exact[best]), "value": values[close][best]}))
-        return pd.concat(found)
+        slack = SLACK * ((x * x).sum(1) + (y * y).sum(1).max())
+        chosen, distances = np.empty((len(x), top), np.int64), np.empty((len(x), top))
+        for start, rough in _strips(x, y):
+            limits = np.partition(rough, top - 1, axis=1)[:, top - 1] + slack[start:start + len(rough)]
+            for i, row in enumerate(rough <= limits[:, None], start):
+                # plain differences give equal vectors equal distances in every task
+                close = np.flatnonzero(row)
+                exact = ((y[close] - x[i]) ** 2).sum(1)
+                best = np.lexsort((ids[close], exact))[:top]
+                chosen[i], distances[i] = close[best], np.sqrt(exact[best])
+        at = chosen.ravel()
+        return pd.DataFrame({"query_id": np.repeat(a["vec_id"].to_numpy(), top), "train_id": ids[at], "distance": distances.ravel(), "value": values[at]})
 
     members, cells = place_in_cells(t, k, cell_rows)
     schema = "query_id long, train_id long, distance double, value double"
@@ -182,24 +193,27 @@ def knn_regress(neighbours: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- density clustering
 
-def spanning_links(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
-    """``src, dst``: every id of a connected group of close pairs with the group's smallest id."""
-    seen, links = np.zeros(len(left), bool), []
-    for start in range(len(left)):
-        if seen[start] or not close[start].any():
-            continue
-        rows, reached = np.array([start]), np.zeros(len(right), bool)
-        group = rows
-        seen[start] = True
-        while len(rows):
-            columns = close[rows].any(0) & ~reached
-            reached |= columns
-            rows = np.flatnonzero(close[:, columns].any(1) & ~seen)
-            seen[rows] = True
-            group = np.concatenate([group, rows])
-        ids = np.union1d(left[group], right[reached])
-        links.append(pd.DataFrame({"src": ids[1:], "dst": ids[0]}))
-    return pd.concat(links) if links else pd.DataFrame()
+def spanning_links(close: Iterable[np.ndarray], left: np.ndarray, right: np.ndarray) -> pd.DataFrame:
+    """``src, dst``: every id of a connected group of close pairs with the group's smallest id.
+
+    ``close`` has one row for each id of ``left``, which tells the ids of ``right`` that are close to it.
+    """
+    group, joined = np.arange(len(right)), np.full(len(left), -1)
+    for i, row in enumerate(close):
+        columns = np.flatnonzero(row)
+        if len(columns):
+            joined[i] = columns[0]
+            first, *others = np.flatnonzero(np.bincount(group[columns]))
+            if others:
+                merged = np.arange(len(right))
+                merged[others] = first
+                group = merged[group]
+    linked = joined >= 0
+    src, of = np.concatenate([left[linked], right]), np.concatenate([group[joined[linked]], group])
+    smallest = np.full(len(right), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, of, src)
+    links = pd.DataFrame({"src": src, "dst": smallest[of]})
+    return links[links["src"] != links["dst"]].drop_duplicates()
 
 
 def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2, vec: str = "vec",
@@ -214,18 +228,18 @@ def density_clusters(points: DataFrame, eps: float = 2.0, min_samples: int = 2,
         return members.select("vec_id", F.lit(-1).alias("cluster"), F.lit(False).alias("is_core"))
     visitors = find_cells(members, cells, eps)
 
-    def within(a: pd.DataFrame, b: pd.DataFrame) -> np.ndarray:
-        return _sq_dists(_matrix(a["vec"]), _matrix(b["vec"])) <= eps * eps
+    def within(a: pd.DataFrame, b: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (d <= eps * eps for _, d in _strips(_matrix(a["vec"]), _matrix(b["vec"])))
 
     def count_within(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"vec_id": a["vec_id"], "n": within(a, b).sum(1)})
+        return pd.DataFrame({"vec_id": a["vec_id"], "n": np.concatenate([close.sum(1) for close in within(a, b)])})
 
     def forest(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        return spanning_links(within(a, b), a["vec_id"].to_numpy(), b["vec_id"].to_numpy())
+        return spanning_links(chain.from_iterable(within(a, b)), a["vec_id"].to_numpy(), b["vec_id"].to_numpy())
 
     def lowest_cluster(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
-        none = np.iinfo(np.int32).max
-        lowest = np.where(within(a, b), b["cluster"].to_numpy(np.int32), none).min(1)
+        none, clusters = np.iinfo(np.int32).max, b["cluster"].to_numpy(np.int32)
+        lowest = np.concatenate([np.where(close, clusters, none).min(1) for close in within(a, b)])
         return pd.DataFrame({"vec_id": a["vec_id"], "cluster": lowest})[lowest != none]
 
     counts = cell_join(visitors, members, count_within, "vec_id long, n long", block_rows).groupBy("vec_id").agg(F.sum("n").alias("n"))

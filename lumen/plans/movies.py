@@ -74,14 +74,20 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return r.groupBy("user_id", "movie_id").agg(F.max_by("rating", F.struct("rated_at", "rating")).alias("rating"))
 
 
+def short_ids(df: DataFrame, col: str, out: str) -> DataFrame:
+    """``df`` with an id of 32 bits for each row: ``col`` itself where all its values fit, else the row's place in its order."""
+    low, high = df.agg(F.min(col), F.max(col)).first()
+    return df.withColumn(out, F.col(col)) if low is None or -2 ** 31 <= low <= high < 2 ** 31 else add_row_index(df, [F.col(col)], out)
+
+
 def fit_factors(train: DataFrame, iters: int, reg: float, rank: int) -> tuple[ALSModel, float, DataFrame, DataFrame]:
     """ALS on what the damped user and movie baselines leave; returns the model, the mean rating and both baselines.
 
-    ALS takes 32-bit ids only, so the model knows users and movies by their places ``user_index`` and
-    ``movie_index``, which the baselines hold beside the ids.
+    ALS takes 32-bit ids only, so the model knows users and movies by ``user_index`` and ``movie_index``,
+    which the baselines hold beside the ids.
     """
     mu, users, items = rating_baselines(train)
-    users, items = (cut_lineage(add_row_index(df, [f"{name}_id"], f"{name}_index")) for df, name in ((users, "user"), (items, "movie")))
+    users, items = (cut_lineage(short_ids(df, f"{name}_id", f"{name}_index")) for df, name in ((users, "user"), (items, "movie")))
     resid = train.join(users, "user_id").join(items, "movie_id").withColumn(
         "residual", F.col("rating") - F.lit(mu) - F.col("b_user") - F.col("b_item"))
     model = ALS(rank=rank, maxIter=iters, regParam=reg, userCol="user_index", itemCol="movie_index", ratingCol="residual",

@@ -76,6 +76,12 @@ def test_density_clusters_over_many_cells(spark, eps):
     assert got == plain_clusters(range(len(x)), x, eps, 3)
 
 
+def test_copies_of_a_vector_do_not_grow_with_the_table(spark):
+    rows = apart_groups(spark)[1].drop("label")
+    members, cells = nb.place_in_cells(rows, cell_rows=5)
+    assert nb.find_cells(members, cells, 1e6).agg(F.max(F.size("cells"))).first()[0] <= 32
+
+
 def test_neighbours_without_vectors(spark):
     x, rows = apart_groups(spark, 10)
     assert nb.nearest(rows, rows.where("false"), 3).count() == 0
