@@ -322,25 +322,20 @@ def language_profiles(labelled: DataFrame, text: str, lang: str, n: int = 3) ->
 def detect_language(docs: DataFrame, id_cols: Sequence[str], text: str, profiles: DataFrame, n: int = 3) -> DataFrame:
     """Most likely language per document; unseen n-grams take each language's smoothing floor.
 
-    Each n-gram occurrence joins the profile table (broadcast after a size check) and scores
-    are summed per (document, language); the number of n-grams per document follows from its
-    length, so occurrences are never grouped per (document, n-gram).
+    Each n-gram occurrence meets one row with what the n-gram adds to every language's floor
+    (broadcast after a size check), and the sums of a document are its scores.
     """
     floors = {r["lang"]: r["unseen"] for r in profiles.groupBy("lang").agg(F.first("unseen").alias("unseen")).collect()}
     langs = sorted(floors)
-    padded = docs.select(*id_cols, padded_text(F.col(text)).alias("_t"))
-    total = padded.select(*id_cols, F.greatest(F.char_length("_t") - n + 1, F.lit(1)).alias("n_grams"))
-    grams = padded.select(*id_cols, F.explode(char_ngrams(F.col("_t"), n)).alias("gram"))
-    seen = grams.join(small_side(profiles.select("gram", "lang", "logp")), "gram").groupBy(*id_cols, "lang").agg(
-        F.sum("logp").alias("s_seen"), F.count(F.lit(1)).alias("k_seen"))
-    floor = F.create_map(*[x for lg in langs for x in (F.lit(lg), F.lit(floors[lg]))])
-    cand = (total.select(*id_cols, "n_grams", F.explode(F.array(*[F.lit(lg) for lg in langs])).alias("lang"))
-            .withColumn("unseen", floor[F.col("lang")])
-            .join(seen, [*id_cols, "lang"], "left"))
-    score = F.coalesce("s_seen", F.lit(0.0)) + (F.col("n_grams") - F.coalesce("k_seen", F.lit(0))) * F.col("unseen")
-    ranked = cand.withColumn("score", score).withColumn(
-        "_r", F.row_number().over(Window.partitionBy(*id_cols).orderBy(F.desc("score"), F.asc("lang"))))
-    return ranked.where("_r = 1").select(*id_cols, F.col("lang").alias("predicted_lang"), "score")
+    gains = profiles.groupBy("gram").agg(*[F.sum(F.when(F.col("lang") == lg, F.col("logp") - F.col("unseen")).otherwise(0.0)).alias(f"gain_{i}")
+                                           for i, lg in enumerate(langs)])
+    grams = docs.select(*id_cols, padded_text(F.col(text)).alias("_t")).select(*id_cols, F.explode(char_ngrams(F.col("_t"), n)).alias("gram"))
+    sums = grams.join(small_side(gains), "gram", "left").groupBy(*id_cols).agg(
+        F.count(F.lit(1)).alias("n_grams"), *[F.coalesce(F.sum(f"gain_{i}"), F.lit(0.0)).alias(f"gain_{i}") for i in range(len(langs))])
+    # the least cost, and of equal ones the first language
+    best = F.array_min(F.array(*[F.struct((-F.col(f"gain_{i}") - F.col("n_grams") * floors[lg]).alias("cost"), F.lit(lg).alias("lang"))
+                                 for i, lg in enumerate(langs)]))
+    return sums.select(*id_cols, best.alias("best")).select(*id_cols, F.col("best.lang").alias("predicted_lang"), (-F.col("best.cost")).alias("score"))
 
 
 def normalize_words(tokens_df: DataFrame, forms: DataFrame, token: str = "token", form_col: str = "word", lemma_col: str = "lemma") -> DataFrame:

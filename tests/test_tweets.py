@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lumen.operators import text as tx
 from lumen.plans import tweets as tw
 from tests.helpers import assert_matches_sql, duck
 
@@ -63,3 +64,12 @@ def test_approx_distinct_authors_within_bound(spark, mid_dir):
 def test_detect_language_mostly_right(spark, mid_dir):
     rows = tw.detect_language(spark, mid_dir).where("stated_lang is not null").collect()
     assert rows and sum(r["stated_lang"] == r["predicted_lang"] for r in rows) / len(rows) > 0.8
+
+
+def test_language_scores_are_summed_once_per_document(spark):
+    docs = spark.createDataFrame([(1, "the cat", "en"), (2, "die katze", "de"), (3, "the", None), (4, "", None)], "id int, text string, lang string")
+    found = tx.detect_language(docs, ["id"], "text", tx.language_profiles(docs.where("lang is not null"), "text", "lang"))
+    assert {r.id: r.predicted_lang for r in found.collect()} == {1: "en", 2: "de", 3: "en", 4: "en"}
+    # one join with the profiles and no ranking of languages
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join ") == 1 and "Window" not in plan
