@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 OUTPUT_SCHEMA = "word string, run_start timestamp, event_time timestamp, total bigint, expired boolean"
+EMIT_ROWS = 100_000
 STATE_SCHEMA = "waiting binary, run_start bigint, last bigint, total bigint"
 
 
@@ -60,11 +61,14 @@ def make_counter(idle_us: int):
     def count(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         settled = max(state.getCurrentWatermarkMs(), 0) * 1000
         waiting, start, last, total = state.get if state.exists else (b"", None, None, 0)
-        arrived = [] if state.hasTimedOut else [b["ts_us"].to_numpy(np.int64) for b in batches]
-        times = np.sort(np.concatenate([np.frombuffer(waiting, np.int64), *arrived]))
+        # copies, as a view of one column would keep its whole batch in memory
+        arrived = [] if state.hasTimedOut else [np.array(b["ts_us"], np.int64) for b in batches]
+        times = np.concatenate([np.frombuffer(waiting, np.int64), *arrived])
+        del arrived
+        times.sort()
         ready, later = np.split(times, [np.searchsorted(times, settled)])
-        if len(ready):
-            emitted, (start, last, total) = fold_occurrences(ready, idle_us, start, last, total)
+        for first in range(0, len(ready), EMIT_ROWS):
+            emitted, (start, last, total) = fold_occurrences(ready[first:first + EMIT_ROWS], idle_us, start, last, total)
             yield rows(key[0], *emitted)
         if total and last + idle_us <= settled:
             yield rows(key[0], [start], [last + idle_us], [total], [True])

@@ -1,3 +1,4 @@
+import pandas as pd
 import datetime as dt
 import itertools
 import random
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from lumen.plans import streams as st
 from lumen.sources.tables import load, topic
 from lumen.streaming.sinks import StreamRun
-from lumen.streaming.state import fold_occurrences
+from lumen.streaming.state import fold_occurrences, make_counter
 from tests.helpers import assert_matches_sql, assert_same_rows, duck
 
 CASES = [
@@ -102,3 +103,15 @@ def test_fold_goes_on_from_the_open_run():
         b, same_end = fold_occurrences(times[cut:], 30, *run)
         assert end == same_end
         assert sorted(zip(*whole)) == sorted([*zip(*a), *zip(*b)])
+
+
+def test_a_frequent_word_is_emitted_in_bounded_frames():
+    class State:
+        exists = hasTimedOut = False
+        getCurrentWatermarkMs = staticmethod(lambda: 10 ** 12)
+
+    times = pd.DataFrame({"ts_us": np.arange(250_000)})
+    frames = list(make_counter(30_000_000)(("word",), iter([times]), State()))
+    assert max(map(len, frames)) <= 100_000
+    rows = pd.concat(frames)
+    assert rows["total"].tolist() == [*range(1, 250_001), 250_000] and rows["expired"].sum() == 1
