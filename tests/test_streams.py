@@ -1,9 +1,9 @@
-import pandas as pd
 import datetime as dt
 import itertools
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 

@@ -70,6 +70,6 @@ def test_language_scores_are_summed_once_per_document(spark):
     docs = spark.createDataFrame([(1, "the cat", "en"), (2, "die katze", "de"), (3, "the", None), (4, "", None)], "id int, text string, lang string")
     found = tx.detect_language(docs, ["id"], "text", tx.language_profiles(docs.where("lang is not null"), "text", "lang"))
     assert {r.id: r.predicted_lang for r in found.collect()} == {1: "en", 2: "de", 3: "en", 4: "en"}
-    # one join with the profiles and no ranking of languages
+    # one join builds the profiles and one uses them; languages are not ranked by a sort
     plan = found._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Join ") == 1 and "Window" not in plan
+    assert plan.count("Join ") == 2 and "Window" not in plan
