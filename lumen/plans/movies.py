@@ -3,16 +3,14 @@ every per-movie figure is a partial aggregate before it meets the movie table.""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from functools import reduce
-
 import numpy as np
 import pandas as pd
 from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lumen.ml.features import train_test
+from lumen.ml.products import largest_products
 from lumen.operators.joins import count_children
 from lumen.operators.stats import mean_with_error
 from lumen.operators.windows import add_row_index, empirical_cdf
@@ -111,37 +109,38 @@ def movie_recommender(spark: SparkSession, data_dir: str, iters: int = 5, reg: f
         F.lit(cold).cast("bigint").alias("cold_start"))
 
 
-def top_unseen(users: DataFrame, items: DataFrame, k: int, block_rows: int = 100_000) -> DataFrame:
+def top_unseen(users: DataFrame, items: DataFrame, k: int, block_rows: int = 100_000, user_rows: int = 20_000) -> DataFrame:
     """The ``k`` items with the highest score that each user has not seen: ``user, item, score, rank`` with ranks from 1.
 
     ``users`` has ``user, factors, base, seen`` and ``items`` has ``item, factors, base``; a score is the
-    product of the factors plus both bases, and equal scores go by item. Items are
-    taken in blocks, so a task never holds more than one block and a few users' scores for it.
+    product of the factors plus both bases, and equal scores go by item. Each block of users meets each
+    block of items in one task.
     """
-    n_blocks = -(-items.count() // block_rows) or 1
-    blocked = cut_lineage(items.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(n_blocks))))
-
-    def best_of(block: pd.DataFrame) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-        names, base = block["item"].to_numpy(), block["base"].to_numpy()
-        factors = np.array(block["factors"].tolist(), float).reshape(len(block), -1)
-
-        def best(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for frame in frames:
-                rows = []
-                for user, own, offset, seen in zip(frame["user"], frame["factors"], frame["base"], frame["seen"]):
-                    score = factors @ own + base + offset
-                    score[np.searchsorted(names, np.intersect1d(seen, names))] = -np.inf
-                    least = np.partition(score, -k)[-k] if len(score) > k else -np.inf
-                    close = np.flatnonzero((score >= least) & (score > -np.inf))
-                    rows += [(user, names[i], score[i]) for i in close[np.lexsort((names[close], -score[close]))][:k]]
-                yield pd.DataFrame(rows, columns=["user", "item", "score"])
-        return best
-
-    schema = "user long, item long, score double"
-    blocks = (blocked.where(F.col("block") == b).drop("block").orderBy("item").toPandas() for b in range(n_blocks))
-    parts = [users.mapInPandas(best_of(block), schema) for block in blocks if len(block)]
+    users, items = cut_lineage(users), cut_lineage(items)
+    blocks = {"user": -(-users.count() // user_rows) or 1, "item": -(-items.count() // block_rows) or 1}
+
+    def dealt(df: DataFrame, own: str, other: str) -> GroupedData:
+        every = F.explode(F.sequence(F.lit(0), F.lit(blocks[other] - 1)))
+        return df.withColumn(f"{own}_block", F.pmod(F.xxhash64(own), F.lit(blocks[own])).cast("int")).withColumn(f"{other}_block", every).groupBy("user_block", "item_block")
+
+    def best(people: pd.DataFrame, films: pd.DataFrame) -> pd.DataFrame:
+        if people.empty or films.empty:
+            return pd.DataFrame({"user": [], "item": [], "score": []})
+        films = films.sort_values("item")
+        names, base, offset = films["item"].to_numpy(), films["base"].to_numpy(), people["base"].to_numpy()
+        own, factors = (np.array(df["factors"].tolist(), float).reshape(len(df), -1) for df in (people, films))
+        seen_by, seen = np.repeat(np.arange(len(people)), people["seen"].map(len)), np.concatenate(people["seen"].tolist()).astype(np.int64)
+        place = np.minimum(np.searchsorted(names, seen), len(names) - 1)
+        here = names[place] == seen
+        x, y = np.column_stack([own, np.ones(len(own))]), np.column_stack([factors, base])
+        row, column, score = largest_products(
+            x, y, k, 1e-12 * (np.linalg.norm(x, axis=1) * np.linalg.norm(y, axis=1).max() + np.abs(offset)),
+            lambda i, j: (own[i] * factors[j]).sum(1) + base[j] + offset[i], (seen_by[here], place[here]))
+        return pd.DataFrame({"user": people["user"].to_numpy()[row], "item": names[column], "score": score})
+
+    parts = dealt(users, "user", "item").cogroup(dealt(items, "item", "user"))
     ranked = Window.partitionBy("user").orderBy(F.desc("score"), "item")
-    return reduce(DataFrame.unionByName, parts, users.sparkSession.createDataFrame([], schema)).withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+    return parts.applyInPandas(best, "user long, item long, score double").withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
 
 
 def movie_top_picks(spark: SparkSession, data_dir: str, k: int = 10, iters: int = 5, reg: float = 0.01, rank: int = 10) -> DataFrame:
@@ -150,9 +149,10 @@ def movie_top_picks(spark: SparkSession, data_dir: str, k: int = 10, iters: int
     model, mu, users, items = fit_factors(ratings, iters, reg, rank)
     # at most as many movies per user as there are in the catalogue
     seen = ratings.groupBy("user_id").agg(F.array_sort(F.collect_list("movie_id")).alias("seen"))
-    people = cut_lineage(seen.join(users, "user_id").join(model.userFactors, F.col("id") == F.col("user_index")).select(
-        F.col("user_id").alias("user"), F.col("features").alias("factors"), (F.col("b_user") + mu).alias("base"), "seen"))
+    people = seen.join(users, "user_id").join(model.userFactors, F.col("id") == F.col("user_index")).select(
+        F.col("user_id").alias("user"), F.col("features").alias("factors"), (F.col("b_user") + mu).alias("base"), "seen")
     films = items.join(model.itemFactors, F.col("id") == F.col("movie_index")).select(
         F.col("movie_id").alias("item"), F.col("features").alias("factors"), F.col("b_item").alias("base"))
-    picks = top_unseen(people, films, k).select(F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"), F.col("score").alias("prediction"))
+    picks = cut_lineage(top_unseen(people, films, k).select(
+        F.col("user").alias("user_id"), "rank", F.col("item").alias("movie_id"), F.col("score").alias("prediction")))
     return picks.join(load(spark, data_dir, "movies").select("movie_id", "title"), "movie_id", "left").select("user_id", "rank", "movie_id", "title", "prediction")
