@@ -22,6 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lumen.ml.products import largest_products
 from lumen.operators.graph import connected_components
 from lumen.operators.windows import add_row_index
 from lumen.session import cut_lineage, discard
@@ -33,6 +34,8 @@ MOST_CELLS = 32
 STRIP_DISTANCES = 2_000_000
 #: Rounding of distances, relative to the length of the vectors.
 SLACK = 1e-6
+#: Rounding of products of vectors, relative to their squared length.
+ROUNDING = 1e-12
 
 
 class Cells(NamedTuple):
@@ -152,20 +155,16 @@ def nearest(queries: DataFrame, train: DataFrame, k: int, vec: str = "vec", id_c
     t = train.select(F.col(id_col).alias("vec_id"), F.col(vec).alias("vec"), F.col(value).cast("double").alias("value"))
 
     def local_top(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
+        b = b.sort_values("vec_id")
         x, y = _matrix(a["vec"]), _matrix(b["vec"])
-        ids, values, top = b["vec_id"].to_numpy(), b["value"].to_numpy(), min(k, len(b))
-        slack = SLACK * ((x * x).sum(1) + (y * y).sum(1).max())
-        chosen, distances = np.empty((len(x), top), np.int64), np.empty((len(x), top))
-        for start, rough in _strips(x, y):
-            limits = np.partition(rough, top - 1, axis=1)[:, top - 1] + slack[start:start + len(rough)]
-            for i, row in enumerate(rough <= limits[:, None], start):
-                # plain differences give equal vectors equal distances in every task
-                close = np.flatnonzero(row)
-                exact = ((y[close] - x[i]) ** 2).sum(1)
-                best = np.lexsort((ids[close], exact))[:top]
-                chosen[i], distances[i] = close[best], np.sqrt(exact[best])
-        at = chosen.ravel()
-        return pd.DataFrame({"query_id": np.repeat(a["vec_id"].to_numpy(), top), "train_id": ids[at], "distance": distances.ravel(), "value": values[at]})
+        # of equal vectors only the first k can be among the nearest
+        first = pd.DataFrame({"vec": [v.tobytes() for v in y]}).groupby("vec").cumcount().to_numpy() < k
+        y, ids, values = y[first], b["vec_id"].to_numpy()[first], b["value"].to_numpy()[first]
+        half = (y * y).sum(1) / 2
+        row, column, score = largest_products(
+            np.column_stack([x, np.ones(len(x))]), np.column_stack([y, -half]), k, ROUNDING * ((x * x).sum(1) + half.max()),
+            lambda i, j: -((y[j] - x[i]) ** 2).sum(1))
+        return pd.DataFrame({"query_id": a["vec_id"].to_numpy()[row], "train_id": ids[column], "distance": np.sqrt(-score), "value": values[column]})
 
     members, cells = place_in_cells(t, k, cell_rows)
     schema = "query_id long, train_id long, distance double, value double"
