@@ -1,9 +1,12 @@
 import datetime as dt
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
+from lumen.ml import clusters
 from lumen.ml import neighbors as nb
 from lumen.plans import embeddings as em
 from lumen.plans import movies
@@ -229,3 +232,20 @@ def test_embedding_jobs_match_sql(spark, request, which):
     for job, sql in [(em.embedding_class_weights, em.EMBEDDING_CLASS_WEIGHTS_SQL), (em.embedding_baseline, em.EMBEDDING_BASELINE_SQL),
                      (em.embedding_knn_classify, em.EMBEDDING_KNN_CLASSIFY_SQL), (em.embedding_knn_regress, em.EMBEDDING_KNN_REGRESS_SQL)]:
         assert_matches_sql(job(spark, d), d, sql)
+
+
+def test_slow_clusters_are_fitted_once(spark, monkeypatch):
+    fits = []
+
+    class Slow(clusters.KMeans):
+        """Says that it needed 400 steps, or as many as it may take."""
+
+        def fit(self, rows):
+            model = super().fit(rows)
+            fits.append(min(400, self.getMaxIter()))
+            return SimpleNamespace(summary=SimpleNamespace(numIter=fits[-1]), transform=model.transform, clusterCenters=model.clusterCenters)
+
+    monkeypatch.setattr(clusters, "KMeans", Slow)
+    rows = spark.range(20).select(F.array(F.col("id").cast("double")).alias("vec")).select(array_to_vector("vec").alias("features"))
+    assert clusters.settled_clusters(rows, 2)[0].count() == 20
+    assert fits == [400]
