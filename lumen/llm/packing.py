@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lumen.llm.tokens import codec, read_vocabulary, slices
+from lumen.llm.tokens import ENCODED_CHARS, codec, read_vocabulary, slices
 from lumen.session import cut_lineage
 
 Filling = list[tuple[int, int]]  # (length, how many), largest first
@@ -178,7 +178,7 @@ def token_pieces(docs: DataFrame, id_col: str, text_col: str, capacity: int, end
         coder = codec(data)
         for frame in frames:
             rows, names = [], iter(frame["doc_id"])
-            for part in slices(frame["text"].tolist()):
+            for part in slices(frame["text"].tolist(), ENCODED_CHARS):
                 for ids in coder.encode(part):
                     ids, name = ids + end, next(names)
                     n = len(ids) // 4

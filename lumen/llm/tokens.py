@@ -4,33 +4,52 @@ A byte-level vocabulary spells each of the 256 bytes as one printable character.
 Decoding maps the characters back to bytes and joins them before any text is
 formed, so a character that is split over several tokens comes out whole.
 
-Most words of a corpus occur again and again. The pre-tokenizer never joins what
-a single space separates, as long as neither side is white space, so each
-distinct word is encoded once per worker and texts are put together from the
-stored ids. Texts with other spacing are encoded whole.
+Most words of a text occur again and again. The pre-tokenizer never joins what a
+single space separates, as long as neither side is white space, so each distinct
+word of a few million characters is encoded once, and the texts are put together
+from its ids. Texts with other spacing are encoded whole.
+
+The pre-tokenizer takes as long as the merges. It keeps letters, digits and
+symbols apart. Where no token of the vocabulary joins two kinds, the merges
+keep them apart as well, and words of common characters go without it.
 """
 
 from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
+from typing import TYPE_CHECKING
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Bytes that a worker's store of distinct words may take, about; beyond this it starts afresh.
+if TYPE_CHECKING:
+    from tokenizers import Tokenizer
+
+#: Bytes that a worker's store of measured words may take, about; beyond this it starts afresh.
 STORED_BYTES = 40_000_000
 #: What a stored word takes besides its characters and ids.
 WORD_BYTES = 200
 #: Characters of text that are held as words at a time.
 SLICE_CHARS = 1_000_000
+#: Characters of text that are encoded at a time.
+ENCODED_CHARS = 4_000_000
 WORDS_PER_CALL = 64
-PUNCTUATION = ".,;:!?"
+#: Words whose ids are put together at a time.
+WORDS_JOINED = 1_000_000
+#: Words of Latin letters, digits, symbols other than the apostrophe, and single line ends.
+COMMON = "[!-&(-~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f]+"
+COMMON_WORD = re.compile(f"{COMMON}(?:\n{COMMON})*")
+#: Tokens that can occur in such words, and those of a single kind.
+COMMON_TOKEN = re.compile(rb"[\n -&(-~\x80-\xbf\xc3-\xc9]+")
+ONE_KIND = re.compile(rb" ?(?:[A-Za-z\x80-\xbf\xc3-\xc9]+|[0-9]+|[!-&(-/:-@\[-`{-~]+)|\s+")
 #: How a rank file's vocabulary splits a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -82,6 +101,7 @@ class ByteLevelCodec:
     def __init__(self, vocabulary: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self.tokenizer = Tokenizer.from_str(vocabulary.decode())
         self.tokenizer.encode_special_tokens = True
@@ -90,65 +110,60 @@ class ByteLevelCodec:
         spelled = [self.tokenizer.id_to_token(i) or "" for i in range(size)]
         self.bytes_of = [bytes(to_byte[c] for c in s) if all(c in to_byte for c in s) else s.encode() for s in spelled]
         self.after_space = np.array([b[:1] == b" " for b in self.bytes_of])
-        self.words: dict[str, bytes] = {}
-        self.tails: dict[str, bytes] = {}
-        self.stored = 0
-
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _after_space(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Each word's ids as it reads after a space. Only a word's first token begins with one."""
-        groups = [words[i:i + WORDS_PER_CALL] for i in range(0, len(words), WORDS_PER_CALL)]
-        for group, packed in zip(groups, self._whole([" " + " ".join(g) for g in groups])):
-            starts = np.flatnonzero(self.after_space[np.frombuffer(packed, "<u4")]) * 4
-            cuts = [*starts.tolist(), len(packed)]
-            yield from ((w, packed[a:b]) for w, a, b in zip(group, cuts[:-1], cuts[1:], strict=True))
-
-    def _learn(self, words: set[str]) -> None:
-        """Store the ids of new words. Punctuation at a word's end is always apart from its letters, so only the rest is encoded."""
-        ended, plain = [], set()
-        for word in words:
-            if not word or word[0].isspace() or word[-1].isspace():
-                continue
-            stem = word.rstrip(PUNCTUATION)
-            if stem and len(stem) < len(word) and stem[-1].isalnum():
-                ended.append((word, stem))
-                if stem not in self.words:
-                    plain.add(stem)
-            else:
-                plain.add(word)
-        self.words.update(self._after_space(list(plain)))
-        tails = list({word[len(stem):] for word, stem in ended} - self.tails.keys())
-        self.tails.update(zip(tails, self._whole(tails)))
-        self.words.update((word, self.words[stem] + self.tails[word[len(stem):]]) for word, stem in ended)
+        self.merger = self.tokenizer
+        added = self.tokenizer.get_added_tokens_decoder()  # no merge leads to these
+        merged = [b for i, b in enumerate(self.bytes_of) if i not in added]
+        if all(ONE_KIND.fullmatch(b) for b in merged if COMMON_TOKEN.fullmatch(b)):
+            self.merger = Tokenizer.from_str(vocabulary.decode())
+            self.merger.pre_tokenizer = ByteLevel(add_prefix_space=False, use_regex=False)
+            self.merger.encode_special_tokens = True
+
+    def _ids(self, texts: list[str], tokenizer: Tokenizer | None = None) -> list[np.ndarray]:
+        return [np.array(e.ids, "<u4") for e in (tokenizer or self.tokenizer).encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _after_space(self, words: list[str], tokenizer: Tokenizer) -> tuple[np.ndarray, np.ndarray]:
+        """The words' ids as they read after a space, and how many each word has. Only a word's first token begins with a space."""
+        groups = [" " + " ".join(words[i:i + WORDS_PER_CALL]) for i in range(0, len(words), WORDS_PER_CALL)]
+        ids = np.concatenate([np.empty(0, "<u4"), *self._ids(groups, tokenizer)])
+        return ids, np.diff(np.flatnonzero(self.after_space[ids]), append=len(ids))
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for part in slices(texts):
-            split = [t.split(" ") for t in part]
-            heads = self._whole([words[0] for words in split])
-            needed = set(chain.from_iterable(split))
-            new = needed.difference(self.words)
-            if self.stored + stored_size(new) > STORED_BYTES:
-                self.words.clear()
-                self.tails.clear()
-                self.stored, new = 0, needed
-            self.stored += stored_size(new)
-            self._learn(new)
-            for text, words, head in zip(part, split, heads):
-                out.append(self._joined(text, words, head))
-        return out
-
-    def _joined(self, text: str, words: list[str], head: bytes) -> bytes:
-        if len(words) == 1:
-            return head
-        if not words[0] or words[0][-1].isspace():
-            return self._whole([text])[0]
-        try:
-            return head + b"".join(map(self.words.__getitem__, words[1:]))
-        except KeyError:
-            return self._whole([text])[0]
+        return [ids for part in slices(texts, ENCODED_CHARS) for ids in self._encode(part)]
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.split_pattern(pa.array(texts, pa.string()), " ")
+        coded, first = split.flatten().dictionary_encode(), split.offsets.to_numpy()
+        words, at = coded.dictionary.to_pylist(), coded.indices.to_numpy().copy()
+        heads = [words[i] for i in at[first[:-1]]]
+        common, other, odd = [], [], np.zeros(len(words) + len(texts), bool)
+        for i, word in enumerate(words):
+            if COMMON_WORD.fullmatch(word):
+                common.append(i)
+            elif word and not word[0].isspace() and not word[-1].isspace():
+                other.append(i)
+            else:
+                odd[i] = True
+        # a text's first word has no space before it, so it gets a place of its own after the distinct words
+        at[first[:-1]] = np.arange(len(words), len(odd))
+        odd[len(words):] = [not head or head[-1].isspace() for head in heads]
+        head_ids = self._ids(heads)
+        parts = [self._after_space([words[i] for i in common], self.merger), self._after_space([words[i] for i in other], self.tokenizer),
+                 (np.concatenate(head_ids), np.array([len(ids) for ids in head_ids]))]
+        pool, sizes = np.concatenate([ids for ids, _ in parts]), np.zeros(len(odd), np.int64)
+        order = np.concatenate([common, other, np.arange(len(words), len(odd))]).astype(np.int64)
+        sizes[order] = np.concatenate([n for _, n in parts])
+        starts = np.zeros(len(odd), np.int64)
+        starts[order] = np.cumsum(sizes[order]) - sizes[order]
+
+        def joined(here: np.ndarray) -> bytes:
+            n = sizes[here]
+            return pool[np.repeat(starts[here] - np.cumsum(n) + n, n) + np.arange(n.sum())].tobytes()
+
+        for text, a, b in zip(texts, first[:-1], first[1:]):
+            if b - a > 1 and odd[at[a:b]].any():
+                yield self._ids([text])[0].tobytes()
+            else:
+                yield b"".join(joined(at[i:min(i + WORDS_JOINED, b)]) for i in range(a, b, WORDS_JOINED))
 
     def decode(self, ids: bytes) -> bytes:
         return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -193,7 +208,7 @@ def encode_and_decode(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
         coder = codec(data)
         for frame in frames:
             at = 0
-            for part in slices(frame["text"].tolist()):
+            for part in slices(frame["text"].tolist(), ENCODED_CHARS):
                 ids = coder.encode(part)
                 yield pd.DataFrame({"doc_id": frame["doc_id"].iloc[at:at + len(part)], "n_tokens": [len(i) // 4 for i in ids],
                                     "ids": ids, "decoded": [coder.decode(i) for i in ids]})
