@@ -31,6 +31,8 @@ BLOCK_ROWS = 20_000
 CELL_ROWS = 500
 #: A vector travels once to each cell in reach, which is every cell where vectors have no groups.
 MOST_CELLS = 32
+#: Tasks in which visitors meet members.
+MOST_TASKS = 2_000
 STRIP_DISTANCES = 2_000_000
 #: Rounding of distances, relative to the length of the vectors.
 SLACK = 1e-6
@@ -130,13 +132,18 @@ def cell_join(visitors: DataFrame, members: DataFrame, fn: Callable[[pd.DataFram
         return df.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / block_rows).alias(name))
 
     # one row per cell
-    sizes = F.broadcast(parts(visits, "visitor_parts").join(parts(members, "member_parts"), "cell"))
+    known = parts(visits, "visitor_parts").join(parts(members, "member_parts"), "cell")
+    counts = known.collect()
+    sizes = F.broadcast(visitors.sparkSession.createDataFrame(counts, known.schema))
+    # the work grows with the pairs and not with the bytes, so the number of tasks does too; twice as many spread more evenly
+    tasks = min(MOST_TASKS, 2 * sum(c["visitor_parts"] * c["member_parts"] for c in counts) or 1)
 
     def dealt(df: DataFrame, own: str, other: str) -> DataFrame:
         part = F.pmod(F.xxhash64("vec_id"), F.col(f"{own}_parts"))
         rows = df.join(sizes, "cell").withColumn(own, part).withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(f"{other}_parts") - 1)))
         # new aliases keep the two sides apart, as both contain the sizes
-        return rows.select(*[F.col(c).alias(c) for c in [*df.columns, "visitor", "member"]]).groupBy("cell", "visitor", "member")
+        rows = rows.select(*[F.col(c).alias(c) for c in [*df.columns, "visitor", "member"]])
+        return rows.repartition(tasks, "cell", "visitor", "member").groupBy("cell", "visitor", "member")
 
     def met(a: pd.DataFrame, b: pd.DataFrame) -> pd.DataFrame:
         return fn(a, b) if len(a) and len(b) else pd.DataFrame()

@@ -2,7 +2,9 @@ import datetime as dt
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -85,6 +87,18 @@ def test_copies_of_a_vector_do_not_grow_with_the_table(spark):
     assert nb.find_cells(members, cells, 1e6).agg(F.max(F.size("cells"))).first()[0] <= 32
 
 
+def test_small_vectors_are_compared_in_many_tasks(spark):
+    rows = apart_groups(spark)[1].drop("label")
+    members, cells = nb.place_in_cells(rows, cell_rows=20)
+
+    def task(a, b):
+        return pd.DataFrame({"task": [TaskContext.get().partitionId()], "pairs": [len(a) * len(b)]})
+
+    met = nb.cell_join(nb.find_cells(members, cells, 1e6), members, task, "task long, pairs long", block_rows=100)
+    count, pairs = met.agg(F.count_distinct("task"), F.sum("pairs")).first()
+    assert count > 50 and pairs == 600 * 600
+
+
 def test_neighbours_without_vectors(spark):
     x, rows = apart_groups(spark, 10)
     assert nb.nearest(rows, rows.where("false"), 3).count() == 0

@@ -18,3 +18,13 @@ def test_largest_products_equal_a_full_sort(monkeypatch, columns):
     for i in range(20):
         want = [j for j in np.lexsort((np.arange(columns), -every[i]))[:5] if every[i, j] > -np.inf]
         assert column[row == i].tolist() == want and score[row == i].tolist() == every[i, want].tolist()
+
+
+@pytest.mark.parametrize("scale", [1.0, 1e-20, 1e20])
+def test_largest_products_of_vectors_that_single_precision_cannot_tell_apart(scale):
+    rng = np.random.default_rng(4)
+    x, y = (scale * (1 + 1e-9 * rng.normal(size=(n, 8))) for n in (300, 3000))
+    size = 1e-14 * (x * x).sum(1)
+    row, column, _ = products.largest_products(x, y, 3, size, lambda i, j: (x[i] * y[j]).sum(1))
+    for i in range(0, 300, 50):
+        assert column[row == i].tolist() == np.lexsort((np.arange(3000), -(x[i] * y).sum(1)))[:3].tolist()
