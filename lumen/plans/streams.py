Sliding windows are summed and ranked after one shuffle (tweet_author_window_counts)

Symptom: Ranking authors in sliding windows shuffled 5.6 times as much as the tables hold.
Evidence: Every 5-second count was repeated for its twelve windows before a shuffle by window and author (80 MB), and the sums were shuffled again by window for the ranks (112 MB).
Fix: Counts go once to each block of four neighbouring windows, which sums and ranks its windows where they are. Partitions there are not merged by size, because rows multiply after the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 632 -> 638 s, shuffle 2.88 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 478 -> 114 MB; at 6 GB of input CPU 3425 -> 1796 s, shuffle 15.70 -> 6.91 GB, spill 3.74 -> 0.00 GB, read 2.71 -> 2.88 GB, longest task 163 -> 9 s, peak JVM execution memory of a task 1476 -> 336 MB; with hot keys, at 1 GB of input CPU 758 -> 593 s, shuffle 2.88 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 0.47 -> 0.51 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 478 -> 114 MB.

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lumen.functions.text import letter_tokens, space_tokens
@@ -31,6 +31,9 @@ from lumen.streaming.state import count_runs, number_emissions, open_runs, runni
 
 WATERMARK = "3 hours"
 DEFAULT_KEYWORD = "NASA"
+#: Neighbouring sliding windows that are summed in one task. They share most of their intervals,
+#: so fewer copies travel; a larger number would put more of a busy minute into one task.
+WINDOWS_TOGETHER = 4
 
 
 def records(spark: SparkSession, data_dir: str, topics: Sequence[str] | None = None) -> DataFrame:
@@ -42,7 +45,7 @@ def tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_tweets(records(spark, data_dir, ["tweets"]))
 
 
-def interval_start(ts: str, seconds: int):
+def interval_start(ts: str | Column, seconds: int):
     """Start of the epoch-aligned half-open interval of ``seconds`` holding ``ts``."""
     return F.timestamp_seconds(F.floor(F.unix_micros(ts) / F.lit(seconds * 1_000_000)) * seconds)
 
@@ -103,9 +106,12 @@ def stream_window_record_counts(spark: SparkSession, data_dir: str, run: StreamR
 
 
 def rank_authors(counts: DataFrame) -> DataFrame:
-    """Rank = 1 + number of authors of the window with a higher count (ties share a rank)."""
+    """Rank = 1 + number of authors of the window with a higher count (ties share a rank).
+
+    A window lies in one block; naming the block here ranks the rows where they were summed.
+    """
     from pyspark.sql import Window
-    w = Window.partitionBy("window_start").orderBy(F.desc("tweets"))
+    w = Window.partitionBy("block", "window_start").orderBy(F.desc("tweets"))
     return counts.withColumn("rank", F.rank().over(w).cast("int"))
 
 
@@ -118,7 +124,7 @@ def run_author_window_counts(stream: DataFrame, run: StreamRun) -> DataFrame:
     t = stream.where(F.col("author").isNotNull())
     iv = interval_aggregate(t, 5, ["author"], [F.count(F.lit(1)).alias("tweets")], run)
     w = slide_from_intervals(iv, 5, 60, "tweets", ["author"])
-    w = w.select("window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(60))).alias("window_end"),
+    w = w.select("block", "window_start", (F.col("window_start") + F.make_dt_interval(secs=F.lit(60))).alias("window_end"),
                  "author", F.col("tweets").cast("bigint"))
     return rank_authors(w).select("window_start", "window_end", "author", "tweets", "rank")
 
@@ -161,15 +167,27 @@ def interval_aggregate(stream: DataFrame, seconds: int, keys: Sequence[str], agg
 
 def slide_from_intervals(intervals: DataFrame, interval_seconds: int, length_seconds: int,
                          value: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Sums over sliding windows (slide = interval) from per-interval sums.
+    """Sums over sliding windows (slide = interval) from per-interval sums, with the ``block`` of each window.
 
-    A window starting at s covers the intervals s, s + slide, ...; each
-    interval row is sent to the ``length / slide`` windows that hold it.
+    A window starting at s covers the intervals s, s + slide, ...; each interval
+    row is sent to the blocks of neighbouring windows that hold it. A block has one
+    row per key with a sum for each of its windows, NULL where none of them has the key.
     """
-    n = length_seconds // interval_seconds
-    starts = F.array(*[F.col("interval_start") - F.make_dt_interval(secs=F.lit(interval_seconds * i)) for i in range(n)])
-    rows = intervals.select(*keys, value, F.explode(starts).alias("window_start"))
-    return rows.groupBy("window_start", *keys).agg(F.sum(value).alias(value))
+    def seconds(n: int):
+        return F.make_dt_interval(secs=F.lit(n))
+
+    length = interval_seconds * WINDOWS_TOGETHER
+    latest = F.col("interval_start")
+    earliest = latest - seconds(length_seconds - interval_seconds)
+    blocks = F.sequence(interval_start(earliest, length), interval_start(latest, length), seconds(length))
+    # a fixed number: rows multiply after this shuffle, so small partitions must not be merged by their size
+    partitions = int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = intervals.select("interval_start", *keys, value, F.explode(blocks).alias("block")).repartition(partitions, "block")
+    starts = [F.col("block") + seconds(interval_seconds * i) for i in range(WINDOWS_TOGETHER)]
+    sums = [F.sum(F.when(start.between(earliest, latest), F.col(value))) for start in starts]
+    summed = sent.groupBy("block", *keys).agg(F.array(*sums).alias("sums"))
+    rows = summed.select("block", *keys, F.posexplode("sums").alias("at", value)).where(F.col(value).isNotNull())
+    return rows.select("block", (F.col("block") + F.col("at") * seconds(interval_seconds)).alias("window_start"), *keys, value)
 
 
 def stream_union_metrics(spark: SparkSession, data_dir: str, run: StreamRun | None = None) -> DataFrame:

@@ -1,3 +1,4 @@
+import collections
 import datetime as dt
 import itertools
 import random
@@ -46,6 +47,25 @@ def test_keyword_windows_with_a_word_that_occurs(spark, data_dir):
     assert_matches_sql(out, data_dir, st.KEYWORD_WINDOW_LINES_SQL_TEMPLATE.format(keyword=word))
 
 
+def test_sliding_windows_are_summed_and_ranked_after_one_shuffle(spark):
+    rng = random.Random(2)
+    start = dt.datetime(1969, 12, 31, 23, 58, tzinfo=dt.timezone.utc)
+    rows = {(start + dt.timedelta(seconds=5 * rng.choice([0, 1, 2, 30, rng.randint(0, 60)])), rng.choice("aAbcdé")): rng.randint(1, 4)
+            for _ in range(150)}
+    intervals = spark.createDataFrame([(*k, n) for k, n in rows.items()], "interval_start timestamp, author string, tweets long")
+    ranked = st.rank_authors(st.slide_from_intervals(intervals, 5, 60, "tweets", ["author"]))
+    plan = ranked._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    want = collections.defaultdict(collections.Counter)
+    for (ts, author), n in rows.items():
+        for i in range(12):
+            want[ts - dt.timedelta(seconds=5 * i)][author] += n
+    got = ranked.select(F.unix_seconds("window_start"), "author", "tweets", "rank").collect()
+    assert_same_rows([tuple(r) for r in got], [
+        (int(w.timestamp()), author, n, 1 + sum(m > n for m in counts.values()))
+        for w, counts in want.items() for author, n in counts.items()])
+
+
 def count_in_a_loop(occurrences, idle=dt.timedelta(seconds=30)):
     """(word, seq, time, total, expired) for pairs of word and time, one occurrence after the other."""
     out = []
