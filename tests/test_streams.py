@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lumen.plans import streams as st
 from lumen.sources.tables import load, topic
+from lumen.streaming import sinks
 from lumen.streaming.sinks import StreamRun
 from lumen.streaming.state import fold_occurrences, make_counter
 from tests.helpers import assert_matches_sql, assert_same_rows, duck
@@ -66,6 +67,22 @@ def test_sliding_windows_are_summed_and_ranked_after_one_shuffle(spark):
         for w, counts in want.items() for author, n in counts.items()])
 
 
+def test_only_hours_of_several_batches_are_compared(spark, tmp_path):
+    def at(hour, minute=0):
+        return None if hour is None else dt.datetime(2024, 3, 1, hour, minute, tzinfo=dt.timezone.utc)
+
+    batches = [[(at(1), "a", 1), (at(2), "a", 2), (at(2, 30), None, 3), (at(None), "a", 4)],
+               [(at(2), "a", 5), (at(2, 59), "b", None), (at(3), "a", 6), (at(None), "a", None)], []]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, "t timestamp, word string, n long").write.parquet(f"{tmp_path}/batch_id={i}")
+    rows = spark.read.parquet(str(tmp_path))
+    compared = rows.where(sinks.in_shared_hours(rows, "t")).select("n").collect()
+    assert_same_rows([tuple(r) for r in compared], [(2,), (3,), (4,), (5,), (None,), (None,)])
+    got = sinks.latest_by_key(spark, str(tmp_path), ["t", "word"], ["n"]).select(F.unix_seconds("t"), "word", "n").collect()
+    want = [(at(1), "a", 1), (at(2), "a", 5), (at(2, 30), None, 3), (at(2, 59), "b", None), (at(3), "a", 6), (None, "a", None)]
+    assert_same_rows([tuple(r) for r in got], [(t and int(t.timestamp()), word, n) for t, word, n in want])
+
+
 def count_in_a_loop(occurrences, idle=dt.timedelta(seconds=30)):
     """(word, seq, time, total, expired) for pairs of word and time, one occurrence after the other."""
     out = []
@@ -98,7 +115,8 @@ def in_legs(spark, data_dir, folder, job):
 
 @pytest.mark.parametrize("job,sql", [
     (st.tweet_stream_parse, st.TWEET_STREAM_PARSE_SQL), (st.tweet_archive, st.TWEET_ARCHIVE_SQL),
-    (st.stream_to_cells, st.STREAM_TO_CELLS_SQL), (st.sensor_daily_stats, st.SENSOR_DAILY_STATS_SQL)],
+    (st.stream_to_cells, st.STREAM_TO_CELLS_SQL), (st.sensor_daily_stats, st.SENSOR_DAILY_STATS_SQL),
+    (st.stream_word_window_counts, st.STREAM_WORD_WINDOW_COUNTS_SQL)],
     ids=lambda x: getattr(x, "__name__", ""))
 def test_restarted_jobs_neither_lose_nor_repeat_rows(spark, data_dir, tmp_path, job, sql):
     assert_matches_sql(in_legs(spark, data_dir, tmp_path, job), data_dir, sql, digits=8)
