@@ -31,6 +31,7 @@ SLOTS, WIDTH = 1 << 15, 64
 ENTRIES = 2
 #: Slots that travel together when partial sums are added up.
 BLOCK = 64
+#: The sums of this many neighbouring tasks are added up first, then those of all such groups.
 SPREAD = 64
 STORED_WORDS = 200_000
 PIECE_CHARS = 1_000_000
@@ -108,7 +109,7 @@ def word_vectors(docs: DataFrame, text_col: str = "text", seed: int = 0) -> np.n
         yield pd.DataFrame({"block": used, "sums": [blocks[b].tobytes() for b in used]})
 
     partial = (docs.select(F.coalesce(docs[text_col], F.lit("")).alias("text")).mapInPandas(neighbours, "block long, sums binary")
-               .select("block", F.pmod(F.spark_partition_id(), F.lit(SPREAD)).cast("long").alias("spread"), "sums"))
+               .select("block", F.floor(F.spark_partition_id() / SPREAD).alias("spread"), "sums"))
     vectors = np.zeros((SLOTS // BLOCK, BLOCK * WIDTH))
     for row in _added(_added(partial, "block", "spread"), "block").collect():  # as many rows as blocks
         vectors[row["block"]] = np.frombuffer(row["sums"], np.int64)
